@@ -27,17 +27,23 @@ from __future__ import annotations
 
 import csv
 import functools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcensus.schema import COLUMNS, FIELDS
 
+# The batch function below runs on executors; ship it by value so they need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _BLOCK_FIELDS = [
     ("file_path", pa.string()),
     ("file_name", pa.string()),
