@@ -96,3 +96,16 @@ def test_staged_rows_are_invisible(spark, tmp_path):
     append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
     _write_staged(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
     assert read_table(spark, location).count() == 3
+
+
+def test_registered_table_answers_sql(spark, tmp_path):
+    from voltcensus.sources.table import register_table
+
+    location = _location(tmp_path)
+    register_table(spark, "registrations_under_test", location)
+    assert spark.sql("SELECT COUNT(*) FROM registrations_under_test").first()[0] == 0
+    append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
+    spark.sql("REFRESH TABLE registrations_under_test")
+    got = spark.sql("SELECT City, COUNT(*) FROM registrations_under_test GROUP BY City").collect()
+    assert sorted(tuple(r) for r in got) == [("Eugene", 1), ("San Diego", 1), ("Yakima", 1)]
+    spark.sql("DROP TABLE registrations_under_test")

@@ -1,6 +1,6 @@
 """The typed registration table as a directory of Parquet segments.
 
-Layout of a table location ``T``::
+Layout of a table location ``T`` (an empty directory is an empty table)::
 
     T/seg-<stamp>-<id>/part-*.parquet     committed rows, one directory per load
     T/_staging-<id>/                      a load being written (hidden)
@@ -79,15 +79,16 @@ def _write_staged(spark: SparkSession, location: str, rows: DataFrame) -> str:
 def create_table(spark: SparkSession, location: str) -> bool:
     """Create an empty table at ``location`` unless one is there already.
 
-    Returns True when a table was created. An existing location is left
-    exactly as it is, rows included, so creating twice changes nothing.
+    Returns True when a table was created. Creating is a directory, not a
+    Spark job: :func:`read_table` applies the declared schema, so an empty
+    location reads as zero rows with the table's columns. An existing
+    location is left exactly as it is, rows included, so creating twice
+    changes nothing.
     """
     fs = FileSystem(spark, location)
-    if fs.exists(location) and fs.list_names(location):
+    if fs.exists(location):
         return False
-    empty = spark.createDataFrame([], TABLE_SCHEMA).coalesce(1)
-    staging = _write_staged(spark, location, empty)
-    fs.rename(staging, f"{location.rstrip('/')}/{SEGMENT_PREFIX}{_new_id()}")
+    fs.mkdirs(location)
     return True
 
 
