@@ -170,3 +170,21 @@ def test_sample_file_reads_three_records(spark, tmp_path):
     folder = write_files(tmp_path / "sample", {"sample.csv": SAMPLE_CSV})
     records = read_records(spark, folder).collect()
     assert sorted(r["VIN"] for r in records) == sorted(row.split(",")[0] for row in SAMPLE_ROWS)
+
+
+def test_single_line_records_split_across_tasks(spark, tmp_path):
+    # Made-up file with quoted commas and doubled quotes but no quoted line breaks.
+    rows = [_record(HEADER, VIN=f"S{i:04d}", City=f"C{i % 7}", Electric_Utility='A "B", C') for i in range(300)]
+    content = BOM + HEADER + "\r\n" + "\r\n".join(rows) + "\r\n\r\n"
+    folder = write_files(tmp_path / "single", {"single.csv": content})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        files = scan_lines(spark, folder)
+        assert files.first()["continuation_lines"] == 0
+        records = read_records(spark, folder, files=files)
+        assert records.rdd.getNumPartitions() > 1
+        got = collections.Counter(tuple(r[c] for c in COLUMNS) for r in records.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == collections.Counter(brute_force_records(content.encode("utf-8")))

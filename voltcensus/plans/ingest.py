@@ -41,13 +41,13 @@ def scan_source(spark: SparkSession, source: str | list[str]) -> DataFrame:
 
 
 def conformed_rows(spark: SparkSession, source: str | list[str], files: DataFrame | None = None,
-                   multiline: bool = True) -> DataFrame:
+                   multiline: bool | None = None) -> DataFrame:
     """Typed table rows for every record under ``source``."""
     return conform(read_records(spark, source, files=files, multiline=multiline))
 
 
 def load(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
-         files: DataFrame | None = None, multiline: bool = True, load_id: str | None = None) -> None:
+         files: DataFrame | None = None, multiline: bool | None = None, load_id: str | None = None) -> None:
     """Write every record under ``source`` to ``table`` as one all-or-nothing step.
 
     ``mode`` is ``'append'`` or ``'replace'``. The table is created if absent.
@@ -86,14 +86,14 @@ def check_records(spark: SparkSession, files: DataFrame, table: str) -> Row:
 
 
 def per_file_check(spark: SparkSession, source: str | list[str], files: DataFrame,
-                   multiline: bool = True) -> DataFrame:
+                   multiline: bool | None = None) -> DataFrame:
     """Per file: source lines and records against the rows the file contributed."""
     contributed = rows_per_file(read_records(spark, source, files=files, multiline=multiline))
     return per_file_reconciliation(files, contributed)
 
 
 def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
-           by: str = "lines", multiline: bool = True) -> Row:
+           by: str = "lines", multiline: bool | None = None) -> Row:
     """Create ``table`` if absent, load ``source`` into it, then reconcile.
 
     ``by='lines'`` compares the whole table with the source's physical lines

@@ -16,7 +16,9 @@ Two passes, each a plain Spark scan:
    each file by its own header: files are grouped by their exact header line,
    each group is read with a positional schema, and fields are picked by exact,
    case-sensitive header name. A header that is missing or spelled differently
-   gives NULL; a value can never land under another header's column.
+   gives NULL; a value can never land under another header's column. Files
+   whose records never span lines are parsed line by line, so a large file
+   splits across tasks; only files with quoted line breaks are parsed whole.
 
 CSV dialect: comma separator, double quotes, doubled quotes inside quoted
 fields, quoted fields may span lines; blank lines are not records; a CR before
@@ -227,29 +229,33 @@ def _csv_reader(spark: SparkSession, width: int, multiline: bool):
 
 
 def read_records(
-    spark: SparkSession, path: str | list[str], *, files: DataFrame | None = None, multiline: bool = True
+    spark: SparkSession, path: str | list[str], *, files: DataFrame | None = None, multiline: bool | None = None
 ) -> DataFrame:
     """Every CSV record under ``path``, bound by its own file's header.
 
     Returns ``file_path`` plus the 17 table columns as raw text (NULL where
     the file has no such header or the row is short). ``files`` may pass the
-    result of :func:`scan_lines` to avoid a second scan. With
-    ``multiline=False`` large files split across tasks, but quoted fields must
-    then not contain line breaks.
+    result of :func:`scan_lines` to avoid a second scan.
+
+    ``multiline=None`` (the default) picks the parse mode per group of files:
+    files in which no record spans lines are read line by line, so large
+    files split across tasks; files with quoted line breaks are read whole,
+    one task per file. ``True`` or ``False`` force one mode for all files.
     """
     if files is None:
         files = scan_lines(spark, path)
     groups = (
         files.where(F.col("header").isNotNull())
-        .groupBy("header")
+        .groupBy("header", (F.col("continuation_lines") > 0).alias("spans_lines"))
         .agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
         .collect()
     )
     parts = []
-    for group in sorted(groups, key=lambda g: g["header"]):
+    for group in sorted(groups, key=lambda g: (g["header"], g["spans_lines"])):
         names = header_fields(group["header"])
         position = {name: i for i, name in enumerate(names)}  # the last duplicate wins
-        raw = _csv_reader(spark, len(names), multiline).csv(list(group["paths"]))
+        whole_files = group["spans_lines"] if multiline is None else multiline
+        raw = _csv_reader(spark, len(names), whole_files).csv(list(group["paths"]))
         parts.append(
             raw.select(
                 F.col("_metadata.file_path").alias("file_path"),
