@@ -188,3 +188,20 @@ def test_single_line_records_split_across_tasks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == collections.Counter(brute_force_records(content.encode("utf-8")))
+
+
+def test_duplicate_header_last_wins_and_zero_byte_file_adds_nothing(spark, tmp_path):
+    # Made-up file whose header names City twice.
+    header = HEADER + ",City"
+    content = header + "\n" + _record(HEADER, VIN="E1", City="first") + ",second\n"
+    folder = write_files(tmp_path / "dups", {"dup.csv": content, "zero.csv": b""})
+    records = read_records(spark, folder).collect()
+    assert [(r["VIN"], r["City"]) for r in records] == [("E1", "second")]
+    assert {r["file_name"] for r in scan_lines(spark, folder).collect()} == {"dup.csv"}
+
+
+def test_file_names_with_spaces(spark, tmp_path):
+    folder = write_files(tmp_path / "names", {"drop file 1.csv": SAMPLE_CSV})
+    stats = scan_lines(spark, folder).first()
+    assert stats["file_name"] == "drop file 1.csv" and stats["records"] == 3
+    assert read_records(spark, folder).count() == 3

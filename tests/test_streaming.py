@@ -51,3 +51,20 @@ def test_stream_ingest_and_aggregates_survive_restarts(spark, tmp_path):
     expected_years = _bag(reports.drop_null_year(reports.cars_per_model_year(table_rows)))
     assert _bag(read_year_partitions(spark, outputs["years"])) == expected_years
     assert _bag(spark.read.parquet(outputs["top"])) == _bag(reports.top_vehicle_per_postal_code(table_rows))
+
+
+def test_replayed_batch_loads_nothing_twice(spark, tmp_path):
+    import os
+
+    watch, table, checkpoint = str(tmp_path / "drop"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    write_files(watch, {"first.csv": SAMPLE_CSV})
+    start_ingest(spark, watch, table, checkpoint).awaitTermination()
+    # Forget that the last batch committed, as after a stop between the write
+    # and the commit record: the restart replays it with the same batch id.
+    commits = os.path.join(checkpoint, "commits")
+    last = max(os.listdir(commits), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    start_ingest(spark, watch, table, checkpoint).awaitTermination()
+    assert read_table(spark, table).count() == 3

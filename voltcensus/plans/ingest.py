@@ -29,6 +29,7 @@ from voltcensus.operators.reconcile import (
     source_line_count,
     source_record_total,
 )
+from voltcensus.session import shared_root
 from voltcensus.sources.csv_files import read_positional, read_records, scan_lines
 from voltcensus.sources.table import append, create_table, read_table, write
 
@@ -37,6 +38,7 @@ log = logging.getLogger(__name__)
 
 def scan_source(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """Per-file line statistics of ``source``, materialized in the shared folder."""
+    shared_root(spark)
     return scan_lines(spark, source).checkpoint()
 
 

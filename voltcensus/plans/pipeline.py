@@ -21,6 +21,7 @@ from voltcensus.operators.frequency import tie_break
 from voltcensus.operators.summary import summarize
 from voltcensus.plans import reports
 from voltcensus.plans.ingest import ingest
+from voltcensus.session import shared_root
 from voltcensus.sources.sinks import read_year_partitions, write_parquet, write_year_partitions
 from voltcensus.sources.table import read_table
 
@@ -53,6 +54,7 @@ def run_reports(spark: SparkSession, table: DataFrame, output_root: str) -> Data
         result = spark.read.parquet(path)
         _log_summary(result, name, [F.col(count_column).desc(), *tie_break(keys)])
         written[name] = result
+    shared_root(spark)
     year_counts = reports.cars_per_model_year(table).checkpoint()
     write_year_partitions(year_counts, f"{root}/{YEAR_OUTPUT}")
     _log_summary(year_counts, "cars_per_model_year", [F.col("num_cars").desc(), *tie_break(["Model_Year"])])

@@ -31,6 +31,7 @@ import csv
 import functools
 import sys
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -48,7 +49,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BLOCK_FIELDS = [
     ("file_path", pa.string()),
-    ("file_name", pa.string()),
     ("file_size", pa.int64()),
     ("block_start", pa.int64()),
     ("lines", pa.int64()),
@@ -61,7 +61,7 @@ _BLOCK_FIELDS = [
     ("first_line", pa.string()),
 ]
 _BLOCK_SCHEMA = (
-    "file_path string, file_name string, file_size bigint, block_start bigint, lines bigint, bytes bigint, "
+    "file_path string, file_size bigint, block_start bigint, lines bigint, bytes bigint, "
     "cr_lines bigint, quote_parity bigint, odd_lines bigint, blank_even bigint, blank_odd bigint, first_line string"
 )
 _ARROW_BLOCK_SCHEMA = pa.schema(_BLOCK_FIELDS)
@@ -118,7 +118,6 @@ def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             empty = blank[a:b]
             carry[key] = int((start_parity + int(par.sum())) & 1)
             out["file_path"].append(path)
-            out["file_name"].append(batch.column("file_name")[a].as_py())
             out["file_size"].append(batch.column("file_size")[a].as_py())
             out["block_start"].append(start)
             out["lines"].append(b - a)
@@ -153,7 +152,6 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     paths = [path] if isinstance(path, str) else list(path)
     text = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value"),
@@ -162,7 +160,6 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         text.mapInArrow(_summarize_blocks, _BLOCK_SCHEMA)
         .groupBy("file_path", "block_start")
         .agg(
-            F.first("file_name").alias("file_name"),
             F.max("file_size").alias("file_size"),
             F.sum("lines").alias("lines"),
             F.sum("bytes").alias("bytes"),
@@ -177,12 +174,11 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("quote_parity").over(earlier), F.lit(0)) % 2 == 1
     chained = blocks.select(
-        "file_path", "file_name", "file_size", "lines", "bytes", "cr_lines", "first_line",
+        "file_path", "file_size", "lines", "bytes", "cr_lines", "first_line",
         F.when(inside, F.col("lines") - F.col("odd_lines")).otherwise(F.col("odd_lines")).alias("continuation"),
         F.when(inside, F.col("blank_odd")).otherwise(F.col("blank_even")).alias("blank"),
     )
     files = chained.groupBy("file_path").agg(
-        F.first("file_name").alias("file_name"),
         F.max("file_size").alias("file_size"),
         F.sum("lines").alias("lines"),
         F.sum("bytes").alias("bytes"),
@@ -195,7 +191,7 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     blank_lines = F.col("blank_all") - header_blank
     return files.select(
         "file_path",
-        "file_name",
+        F.url_decode(F.regexp_extract("file_path", "[^/]*$", 0)).alias("file_name"),
         F.col("lines"),
         blank_lines.alias("blank_lines"),
         F.col("continuation_lines"),
@@ -255,7 +251,8 @@ def read_records(
         names = header_fields(group["header"])
         position = {name: i for i, name in enumerate(names)}  # the last duplicate wins
         whole_files = group["spans_lines"] if multiline is None else multiline
-        raw = _csv_reader(spark, len(names), whole_files).csv(list(group["paths"]))
+        # Metadata paths are URI-encoded; the reader expects plain paths.
+        raw = _csv_reader(spark, len(names), whole_files).csv([unquote(p) for p in group["paths"]])
         parts.append(
             raw.select(
                 F.col("_metadata.file_path").alias("file_path"),
