@@ -107,3 +107,11 @@ def test_per_file_check(spark, tmp_path):
     with pytest.raises(ReconciliationError):
         ingest(spark, source, str(tmp_path / "t1"), by="lines")
     assert ingest(spark, source, str(tmp_path / "t2"), by="files")["matches"]
+
+
+def test_missing_source_raises_file_not_found(spark, tmp_path):
+    missing = str(tmp_path / "absent.csv")
+    with pytest.raises(FileNotFoundError, match="does not exist"):
+        ingest(spark, missing, str(tmp_path / "table"))
+    with pytest.raises(FileNotFoundError):
+        bulk_load(spark, missing, str(tmp_path / "table"))

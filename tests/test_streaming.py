@@ -37,7 +37,7 @@ def test_stream_ingest_and_aggregates_survive_restarts(spark, tmp_path):
         for name, start in starters.items():
             start(spark, table, outputs[name], checkpoints[name]).awaitTermination()
 
-    write_files(watch, {"first.csv": SAMPLE_CSV})
+    write_files(watch, {"first drop.csv": SAMPLE_CSV})
     run_all()
     assert read_table(spark, table).count() == 3
     write_files(watch, {"second.csv": REORDERED_CSV, "third.csv": HEADER + "\n"})

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltcensus.schema import COLUMNS, FIELDS
+from voltcensus.sources.fs import FileSystem
 
 # The batch function below runs on executors; ship it by value so they need
 # not have this package installed.
@@ -131,6 +132,18 @@ def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_BLOCK_SCHEMA)
 
 
+def require_paths(spark: SparkSession, path: str | list[str]) -> list[str]:
+    """The source paths as a list; raise FileNotFoundError for one that is absent.
+
+    Glob patterns are passed through unchecked.
+    """
+    paths = [path] if isinstance(path, str) else list(path)
+    for p in paths:
+        if not any(ch in p for ch in "*?[{") and not FileSystem(spark, p).exists(p):
+            raise FileNotFoundError(f"The file {p} does not exist.")
+    return paths
+
+
 LINE_STATS_SCHEMA = (
     "file_path string, file_name string, lines bigint, blank_lines bigint, continuation_lines bigint, "
     "records bigint, crlf boolean, bom boolean, header string"
@@ -149,7 +162,7 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     Law: ``lines - 1 = records + blank_lines + continuation_lines`` for every
     file with a header line.
     """
-    paths = [path] if isinstance(path, str) else list(path)
+    paths = require_paths(spark, path)
     text = spark.read.option("lineSep", "\n").text(paths).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
@@ -275,7 +288,7 @@ def read_positional(spark: SparkSession, path: str | list[str], *, sep: str = ",
     Short rows pad with NULL and extra fields are dropped. Returns the 17
     columns as raw text.
     """
-    paths = [path] if isinstance(path, str) else list(path)
+    paths = require_paths(spark, path)
     raw = (
         _csv_reader(spark, len(COLUMNS), multiline)
         .option("header", header)
