@@ -8,6 +8,7 @@ from conftest import write_files
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED
 from voltcensus.operators.reconcile import ReconciliationError
 from voltcensus.plans.ingest import bulk_load, ingest, load, per_file_check, scan_source
+from voltcensus.schema import COLUMNS as SAMPLE_TYPED_COLUMNS
 from voltcensus.sources.table import read_table
 
 
@@ -102,7 +103,8 @@ def test_folder_binds_each_file_by_its_header(spark, tmp_path):
 def test_per_file_check(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": SAMPLE_CSV, "b.csv": SAMPLE_CSV + "\n", "c.csv": HEADER + "\n"})
     files = scan_source(spark, source)
-    got = {r["file_name"]: tuple(r)[1:] for r in per_file_check(spark, source, files).collect()}
+    segment = load(spark, source, str(tmp_path / "t0"), files=files)
+    got = {r["file_name"]: tuple(r)[1:] for r in per_file_check(spark, files, segment).collect()}
     assert got == {"a.csv": (3, 3, 3, True), "b.csv": (4, 3, 3, False), "c.csv": (0, 0, 0, True)}
     with pytest.raises(ReconciliationError):
         ingest(spark, source, str(tmp_path / "t1"), by="lines")
@@ -115,3 +117,12 @@ def test_missing_source_raises_file_not_found(spark, tmp_path):
         ingest(spark, missing, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         bulk_load(spark, missing, str(tmp_path / "table"))
+
+
+def test_table_reads_never_show_the_lineage_column(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"sample.csv": SAMPLE_CSV})
+    table = str(tmp_path / "table")
+    segment = load(spark, source, table)
+    assert read_table(spark, table).columns == list(SAMPLE_TYPED_COLUMNS)
+    lineage = spark.read.parquet(segment).select("_source_file").distinct().collect()
+    assert [r[0].endswith("sample.csv") for r in lineage] == [True]

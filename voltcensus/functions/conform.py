@@ -118,6 +118,17 @@ def parse_integers(df: DataFrame, *, strict: bool = False, columns: Iterable[str
     )
 
 
+def typed_columns(*, strict: bool = False) -> list[Column]:
+    """The 17 typed table columns, computed from text columns of the same names."""
+    parse = strict_integer if strict else lenient_integer
+    return [
+        (
+            parse(empty_to_null(F.col(c)), COLUMN_TYPES[c], c) if COLUMN_TYPES[c] != "string" else empty_to_null(F.col(c))
+        ).alias(c)
+        for c in COLUMNS
+    ]
+
+
 def conform(df: DataFrame, *, strict: bool = False) -> DataFrame:
     """Raw records to typed table rows: map by name, empty to NULL, parse integers.
 
@@ -125,16 +136,4 @@ def conform(df: DataFrame, *, strict: bool = False) -> DataFrame:
     ``strict=True`` an integer field that is not a whole number fails the job
     instead of becoming NULL.
     """
-    mapped = map_columns(df)
-    return mapped.select(
-        *[
-            (
-                (strict_integer if strict else lenient_integer)(
-                    empty_to_null(F.col(c)), COLUMN_TYPES[c], c
-                )
-                if COLUMN_TYPES[c] != "string"
-                else empty_to_null(F.col(c))
-            ).alias(c)
-            for c in COLUMNS
-        ]
-    )
+    return map_columns(df).select(*typed_columns(strict=strict))

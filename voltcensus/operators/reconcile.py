@@ -67,17 +67,13 @@ def require_match(result: DataFrame) -> Row:
     return row
 
 
-def rows_per_file(records: DataFrame) -> DataFrame:
-    """Rows contributed per source file, from records carrying ``file_path``."""
-    return records.groupBy("file_path").agg(F.count(F.lit(1)).alias("table_rows"))
-
-
 def per_file_reconciliation(files: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per file: source lines, source records and the rows it put in the table.
 
-    ``loaded`` holds ``file_path, table_rows`` (see :func:`rows_per_file`);
-    files that loaded nothing show 0. ``matches`` compares lines with rows.
-    Both inputs have one row per file, so the join is between two small sides.
+    ``loaded`` holds ``file_path, table_rows``, counted from the table's
+    lineage column; files that loaded nothing show 0. ``matches`` compares
+    lines with rows. Both inputs have one row per file, so the join is between
+    two small sides.
     """
     joined = files.join(loaded, on="file_path", how="left")
     table_rows = F.coalesce(F.col("table_rows"), F.lit(0)).cast("bigint")

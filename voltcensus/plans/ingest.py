@@ -10,7 +10,9 @@ reconcile the table against its source and raise on a mismatch.
 Cost per ingest, on a source of N bytes: one text scan of N for line counts
 and headers (its per-file result is checkpointed to the shared folder, so it
 is never recomputed), one CSV parse of N feeding the write, and one scan of
-the table's row count. A per-file reconciliation parses the source once more.
+the table's row count. Each written row carries the file it came from in a
+lineage column outside the declared schema, so a per-file reconciliation
+reads one column of the new segment instead of parsing the source again.
 """
 
 from __future__ import annotations
@@ -19,19 +21,21 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from voltcensus.functions.conform import conform
+from pyspark.sql import functions as F
+
+from voltcensus.functions.conform import typed_columns
 from voltcensus.operators.reconcile import (
     per_file_reconciliation,
     reconciliation,
     require_files_match,
     require_match,
-    rows_per_file,
     source_line_count,
     source_record_total,
 )
+from voltcensus.schema import SOURCE_FILE_COLUMN
 from voltcensus.session import shared_root
 from voltcensus.sources.csv_files import read_positional, read_records, scan_lines
-from voltcensus.sources.table import append, create_table, read_table, write
+from voltcensus.sources.table import create_table, read_table, rows_per_source_file, write
 
 log = logging.getLogger(__name__)
 
@@ -42,39 +46,43 @@ def scan_source(spark: SparkSession, source: str | list[str]) -> DataFrame:
     return scan_lines(spark, source).checkpoint()
 
 
+def _with_lineage(records: DataFrame, *, strict: bool = False) -> DataFrame:
+    return records.select(*typed_columns(strict=strict), F.col("file_path").alias(SOURCE_FILE_COLUMN))
+
+
 def conformed_rows(spark: SparkSession, source: str | list[str], files: DataFrame | None = None,
                    multiline: bool | None = None) -> DataFrame:
-    """Typed table rows for every record under ``source``."""
-    return conform(read_records(spark, source, files=files, multiline=multiline))
+    """Typed table rows for every record under ``source``, with their source file."""
+    return _with_lineage(read_records(spark, source, files=files, multiline=multiline))
 
 
 def load(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
-         files: DataFrame | None = None, multiline: bool | None = None, load_id: str | None = None) -> None:
+         files: DataFrame | None = None, multiline: bool | None = None, load_id: str | None = None) -> str | None:
     """Write every record under ``source`` to ``table`` as one all-or-nothing step.
 
     ``mode`` is ``'append'`` or ``'replace'``. The table is created if absent.
     A failure (for example an in-form integer out of range) re-raises and
-    leaves the table as it was.
+    leaves the table as it was. Returns the segment written (None when an
+    append with ``load_id`` was already committed).
     """
     create_table(spark, table)
     rows = conformed_rows(spark, source, files, multiline)
     if mode == "append":
-        append(spark, table, rows, load_id=load_id)
-    else:
-        write(spark, table, rows, mode)
+        return write(spark, table, rows, mode, load_id=load_id)
+    return write(spark, table, rows, mode)
 
 
 def bulk_load(spark: SparkSession, source: str | list[str], table: str, *, sep: str = ",",
-              header: bool = True) -> None:
+              header: bool = True) -> str | None:
     """Strictly append ``source`` to ``table``: columns by position, no junk allowed.
 
     Empty fields are NULL and short rows pad with NULL; any other integer
     field that is not a whole number in range fails the load and the table is
-    left unchanged.
+    left unchanged. Returns the segment written.
     """
     create_table(spark, table)
-    rows = conform(read_positional(spark, source, sep=sep, header=header), strict=True)
-    append(spark, table, rows)
+    rows = _with_lineage(read_positional(spark, source, sep=sep, header=header), strict=True)
+    return write(spark, table, rows, "append")
 
 
 def check_lines(spark: SparkSession, files: DataFrame, table: str) -> Row:
@@ -87,10 +95,16 @@ def check_records(spark: SparkSession, files: DataFrame, table: str) -> Row:
     return require_match(reconciliation(source_record_total(files), read_table(spark, table), "source_records"))
 
 
-def per_file_check(spark: SparkSession, source: str | list[str], files: DataFrame,
-                   multiline: bool | None = None) -> DataFrame:
-    """Per file: source lines and records against the rows the file contributed."""
-    contributed = rows_per_file(read_records(spark, source, files=files, multiline=multiline))
+def per_file_check(spark: SparkSession, files: DataFrame, segment: str | None) -> DataFrame:
+    """Per file: source lines and records against the rows it put in ``segment``.
+
+    The rows are counted from the table itself (the segment's lineage column),
+    so the check needs no second parse of the source.
+    """
+    if segment is None:
+        contributed = files.sparkSession.createDataFrame([], "file_path string, table_rows bigint")
+    else:
+        contributed = rows_per_source_file(spark, segment)
     return per_file_reconciliation(files, contributed)
 
 
@@ -105,14 +119,13 @@ def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: st
     committed. Returns the reconciliation row.
     """
     files = scan_source(spark, source)
-    load(spark, source, table, mode=mode, files=files, multiline=multiline)
+    segment = load(spark, source, table, mode=mode, files=files, multiline=multiline)
     if by == "lines":
         row = check_lines(spark, files, table)
     elif by == "records":
         row = check_records(spark, files, table)
     elif by == "files":
-        per_file = per_file_check(spark, source, files, multiline)
-        require_files_match(per_file)
+        require_files_match(per_file_check(spark, files, segment))
         row = check_records(spark, files, table)
     else:
         raise ValueError(f"by must be 'lines', 'records' or 'files', got {by!r}")

@@ -45,4 +45,9 @@ TABLE_SCHEMA = T.StructType(
 # The same columns before typing: every field is raw text.
 TEXT_SCHEMA = T.StructType([T.StructField(column, T.StringType(), True) for column in COLUMNS])
 
+# Written beside the 17 columns in every load: the file a row came from (NULL
+# for rows not loaded from a file). Not part of the declared schema, so table
+# reads never return it; per-file reconciliation counts it.
+SOURCE_FILE_COLUMN = "_source_file"
+
 TABLE_DDL = ", ".join(f"`{c}` {t.upper()}" for c, t in COLUMN_TYPES.items())

@@ -169,8 +169,13 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value"),
     )
+    # One exchange clusters the split summaries by file; the aggregate per
+    # split, the window over a file's splits and the aggregate per file all
+    # reuse it. A file contributes one row per split and batch, so even a
+    # single huge file sends only a few rows to one task.
     blocks = (
         text.mapInArrow(_summarize_blocks, _BLOCK_SCHEMA)
+        .repartition("file_path")
         .groupBy("file_path", "block_start")
         .agg(
             F.max("file_size").alias("file_size"),
@@ -285,8 +290,8 @@ def read_positional(spark: SparkSession, path: str | list[str], *, sep: str = ",
                     multiline: bool = True) -> DataFrame:
     """Records bound to the 17 table columns by position, whatever the header says.
 
-    Short rows pad with NULL and extra fields are dropped. Returns the 17
-    columns as raw text.
+    Short rows pad with NULL and extra fields are dropped. Returns
+    ``file_path`` and the 17 columns as raw text.
     """
     paths = require_paths(spark, path)
     raw = (
@@ -295,4 +300,6 @@ def read_positional(spark: SparkSession, path: str | list[str], *, sep: str = ",
         .option("sep", sep)
         .csv(paths)
     )
-    return raw.select(*[F.col(f"_c{i}").alias(c) for i, c in enumerate(COLUMNS)])
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_path"), *[F.col(f"_c{i}").alias(c) for i, c in enumerate(COLUMNS)]
+    )

@@ -33,7 +33,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcensus.schema import COLUMN_TYPES, COLUMNS, TABLE_DDL, TABLE_SCHEMA
+from voltcensus.schema import COLUMN_TYPES, COLUMNS, SOURCE_FILE_COLUMN, TABLE_DDL, TABLE_SCHEMA
 from voltcensus.sources.fs import FileSystem
 
 SEGMENT_PREFIX = "seg-"
@@ -46,11 +46,18 @@ def _new_id() -> str:
 
 
 def to_table_columns(df: DataFrame) -> DataFrame:
-    """Bind ``df`` to the table's columns by name and cast to their types."""
+    """Bind ``df`` to the table's columns by name, cast them, and add the lineage column.
+
+    The source-file column is kept when ``df`` has one and NULL otherwise.
+    """
     missing = [c for c in COLUMNS if c not in df.columns]
     if missing:
         raise ValueError(f"missing table columns: {missing}")
-    return df.select(*[F.col(f"`{c}`").cast(COLUMN_TYPES[c]).alias(c) for c in COLUMNS])
+    source = F.col(SOURCE_FILE_COLUMN) if SOURCE_FILE_COLUMN in df.columns else F.lit(None)
+    return df.select(
+        *[F.col(f"`{c}`").cast(COLUMN_TYPES[c]).alias(c) for c in COLUMNS],
+        source.cast("string").alias(SOURCE_FILE_COLUMN),
+    )
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
@@ -92,11 +99,11 @@ def create_table(spark: SparkSession, location: str) -> bool:
     return True
 
 
-def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str | None = None) -> bool:
-    """Add ``rows`` to the table as one all-or-nothing step.
+def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str | None = None) -> str | None:
+    """Add ``rows`` to the table as one all-or-nothing step; return the new segment.
 
     Any failure of the write job re-raises and leaves the table unchanged.
-    With ``load_id`` the append is idempotent; it returns False when a segment
+    With ``load_id`` the append is idempotent; it returns None when a segment
     for that id is already committed.
     """
     fs = FileSystem(spark, location)
@@ -105,36 +112,52 @@ def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str
             raise ValueError(f"load_id may hold only letters, digits, '_', '.', '-': {load_id!r}")
         target = f"{location.rstrip('/')}/{SEGMENT_PREFIX}load-{load_id}"
         if fs.exists(target):
-            return False
+            return None
     else:
         target = f"{location.rstrip('/')}/{SEGMENT_PREFIX}{_new_id()}"
     staging = _write_staged(spark, location, rows)
     fs.rename(staging, target)
-    return True
+    return target
 
 
-def replace(spark: SparkSession, location: str, rows: DataFrame) -> None:
-    """Make ``rows`` the table's only rows; on failure the old rows stay."""
+def replace(spark: SparkSession, location: str, rows: DataFrame) -> str:
+    """Make ``rows`` the table's only rows and return their segment.
+
+    On failure the old rows stay.
+    """
     fs = FileSystem(spark, location)
     base = location.rstrip("/")
     staging = _write_staged(spark, location, rows)
     previous = [n for n in fs.list_names(base) if not n.startswith(("_", "."))]
-    fs.rename(staging, f"{base}/{SEGMENT_PREFIX}{_new_id()}")
+    target = f"{base}/{SEGMENT_PREFIX}{_new_id()}"
+    fs.rename(staging, target)
     if previous:
         hidden = f"{base}/_replaced-{uuid.uuid4().hex}"
         fs.mkdirs(hidden)
         for name in previous:
             fs.rename(f"{base}/{name}", f"{hidden}/{name}")
+    return target
 
 
-def write(spark: SparkSession, location: str, rows: DataFrame, mode: str = "append", **kwargs) -> None:
-    """Append or replace, by ``mode``."""
+def write(spark: SparkSession, location: str, rows: DataFrame, mode: str = "append", **kwargs) -> str | None:
+    """Append or replace, by ``mode``; return the segment written."""
     if mode == "append":
-        append(spark, location, rows, **kwargs)
-    elif mode == "replace":
-        replace(spark, location, rows)
-    else:
-        raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
+        return append(spark, location, rows, **kwargs)
+    if mode == "replace":
+        return replace(spark, location, rows)
+    raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
+
+
+def rows_per_source_file(spark: SparkSession, segment: str) -> DataFrame:
+    """Rows per source file in one committed segment: ``file_path, table_rows``.
+
+    Reads only the lineage column.
+    """
+    return (
+        spark.read.schema(f"{SOURCE_FILE_COLUMN} string").parquet(segment)
+        .groupBy(F.col(SOURCE_FILE_COLUMN).alias("file_path"))
+        .agg(F.count(F.lit(1)).alias("table_rows"))
+    )
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> None:
