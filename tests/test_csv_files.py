@@ -201,7 +201,7 @@ def test_duplicate_header_last_wins_and_zero_byte_file_adds_nothing(spark, tmp_p
 
 
 def test_file_names_with_spaces(spark, tmp_path):
-    folder = write_files(tmp_path / "names", {"drop file 1.csv": SAMPLE_CSV})
-    stats = scan_lines(spark, folder).first()
-    assert stats["file_name"] == "drop file 1.csv" and stats["records"] == 3
-    assert read_records(spark, folder).count() == 3
+    folder = write_files(tmp_path / "names", {"drop file 1.csv": SAMPLE_CSV, "a+b%41.csv": SAMPLE_CSV})
+    stats = {r["file_name"]: r["records"] for r in scan_lines(spark, folder).collect()}
+    assert stats == {"drop file 1.csv": 3, "a+b%41.csv": 3}
+    assert read_records(spark, folder).count() == 6

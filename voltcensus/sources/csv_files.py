@@ -209,7 +209,8 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     blank_lines = F.col("blank_all") - header_blank
     return files.select(
         "file_path",
-        F.url_decode(F.regexp_extract("file_path", "[^/]*$", 0)).alias("file_name"),
+        # Paths are URI-encoded ('%20'), which leaves '+' literal.
+        F.url_decode(F.regexp_replace(F.regexp_extract("file_path", "[^/]*$", 0), r"\+", "%2B")).alias("file_name"),
         F.col("lines"),
         blank_lines.alias("blank_lines"),
         F.col("continuation_lines"),
