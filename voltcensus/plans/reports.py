@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 
 from voltcensus.operators.frequency import count_by, sorted_counts, top_k, top_per_group
 
-REPORT_NAMES = ("cars_per_city", "top_three_vehicles", "top_vehicle_per_postal_code", "cars_per_model_year")
-
 # Column layout of the stacked reports; a report fills only its own columns.
 STACKED_SCHEMA = (
     "report string, City string, Postal_Code string, Make string, Model string, Model_Year int, count bigint"

@@ -1,8 +1,8 @@
 """The typed registration table: its columns, types and source headers.
 
 Everything else derives from the single list below: the Spark schema of the
-table, the header-to-column map used when binding CSV files by name, and the
-set of integer columns that are parsed from text.
+table, the headers used when binding CSV files by name, and the set of
+integer columns that are parsed from text.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ FIELDS: tuple[tuple[str, str, str], ...] = (
 )
 
 COLUMNS: tuple[str, ...] = tuple(column for _, column, _ in FIELDS)
-HEADER_TO_COLUMN: dict[str, str] = {header: column for header, column, _ in FIELDS}
 COLUMN_TYPES: dict[str, str] = {column: sql_type for _, column, sql_type in FIELDS}
 INTEGER_COLUMNS: tuple[str, ...] = tuple(c for c, t in COLUMN_TYPES.items() if t != "string")
 
@@ -42,9 +41,6 @@ TABLE_SCHEMA = T.StructType(
     [T.StructField(column, _SPARK_TYPES[sql_type], True) for _, column, sql_type in FIELDS]
 )
 
-# The same columns before typing: every field is raw text.
-TEXT_SCHEMA = T.StructType([T.StructField(column, T.StringType(), True) for column in COLUMNS])
-
 # Written beside the 17 columns in every load: the file a row came from (NULL
 # for rows not loaded from a file). Not part of the declared schema, so table
 # reads never return it; per-file reconciliation counts it.

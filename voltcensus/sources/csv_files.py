@@ -144,12 +144,6 @@ def require_paths(spark: SparkSession, path: str | list[str]) -> list[str]:
     return paths
 
 
-LINE_STATS_SCHEMA = (
-    "file_path string, file_name string, lines bigint, blank_lines bigint, continuation_lines bigint, "
-    "records bigint, crlf boolean, bom boolean, header string"
-)
-
-
 def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per file under ``path`` with its line and record statistics.
 

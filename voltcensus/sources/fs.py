@@ -3,7 +3,8 @@
 Going through the session's Hadoop configuration means the same code works for
 ``file:``, ``hdfs:`` and object-store paths, exactly as Spark's own readers and
 writers see them. Only metadata operations live here (exists, list, rename,
-small marker files); data always moves through Spark jobs.
+removing a staging directory this process made); data always moves through
+Spark jobs.
 """
 
 from __future__ import annotations
@@ -30,9 +31,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs.exists(self._path(path)))
 
-    def is_dir(self, path: str) -> bool:
-        return bool(self._fs.isDirectory(self._path(path)))
-
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 
@@ -52,24 +50,3 @@ class FileSystem:
     def delete_own(self, path: str) -> None:
         """Remove a directory this process created in the same run (staging)."""
         self._fs.delete(self._path(path), True)
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small text file; fails if it already exists."""
-        stream = self._fs.create(self._path(path), False)
-        try:
-            stream.write(bytearray(text.encode("utf-8")))
-        finally:
-            stream.close()
-
-    def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
