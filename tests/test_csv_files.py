@@ -205,3 +205,13 @@ def test_file_names_with_spaces(spark, tmp_path):
     stats = {r["file_name"]: r["records"] for r in scan_lines(spark, folder).collect()}
     assert stats == {"drop file 1.csv": 3, "a+b%41.csv": 3}
     assert read_records(spark, folder).count() == 6
+
+
+def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):
+    # Made-up file with deliberately corrupted bytes in two fields.
+    data = b"VIN (1-10),County,City\n" + b'V1,C\xff\xfeX,"Q"""\n' + b"V2,\xc3,City\n"
+    folder = write_files(tmp_path / "bad", {"bad.csv": data})
+    stats = scan_lines(spark, folder).first()
+    assert (stats["lines"], stats["records"]) == (3, 2)
+    got = sorted((r["VIN"], r["County"], r["City"]) for r in read_records(spark, folder).collect())
+    assert got == [("V1", "C��X", 'Q"'), ("V2", "�", "City")]
