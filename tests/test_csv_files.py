@@ -215,3 +215,13 @@ def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):
     assert (stats["lines"], stats["records"]) == (3, 2)
     got = sorted((r["VIN"], r["County"], r["City"]) for r in read_records(spark, folder).collect())
     assert got == [("V1", "C��X", 'Q"'), ("V2", "�", "City")]
+
+
+def test_lines_of_only_spaces_are_records(spark, tmp_path):
+    # Made-up one-column file whose records are a space and a tab.
+    content = "VIN (1-10)\n \n\t\nV1\n\n"
+    folder = write_files(tmp_path / "spaces", {"spaces.csv": content})
+    stats = scan_lines(spark, folder).first()
+    assert (stats["records"], stats["blank_lines"], stats["space_lines"]) == (3, 1, 2)
+    got = sorted(r["VIN"] for r in read_records(spark, folder).collect())
+    assert got == sorted(r[0] for r in brute_force_records(content.encode("utf-8")))

@@ -8,8 +8,9 @@ optional ``+`` or ``-`` followed by ASCII digits. ``'007'`` is 7, ``'+5'`` is 5,
 ``' 12 '`` is 12. Anything else (``'12.0'``, ``'1e3'``, ``'1,000'``, ``'0x1F'``,
 ``'2_021'``, Arabic-Indic digits, a trailing U+2028) is not a whole number.
 A whole number that does not fit the column's type is an error that fails the
-job, whatever the session's ANSI setting: the range is checked on the digit
-string before casting, and ``raise_error`` stops the task.
+job, whatever the session's ANSI setting: the digits are matched once, cast
+with ``try_cast`` (NULL rather than an error beyond the bigint range), range
+checked, and ``raise_error`` stops the task.
 """
 
 from __future__ import annotations
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 
 from voltcensus.schema import COLUMN_TYPES, COLUMNS, INTEGER_COLUMNS
 
-# Optional sign, leading zeros, then the significant digits; \z rather than $
+# Optional sign and ASCII digits between ASCII white space; \z rather than $
 # so that a trailing Unicode line separator does not match.
-_WHOLE_NUMBER = r"^[ \t\n\x0B\f\r]*([+-]?)0*([0-9]+)[ \t\n\x0B\f\r]*\z"
+_WHOLE_NUMBER = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)[ \t\n\x0B\f\r]*\z"
 
-# Largest magnitude per integer type, as digit strings.
-_MAX_DIGITS = {"int": "2147483647", "bigint": "9223372036854775807"}
-_MIN_DIGITS = {"int": "2147483648", "bigint": "9223372036854775808"}
+# Value range per integer type.
+_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
 def empty_to_null(value: Column) -> Column:
@@ -35,21 +35,24 @@ def empty_to_null(value: Column) -> Column:
     return F.nullif(value, F.lit(""))
 
 
-def _parse_whole_number(text: Column, sql_type: str, column_name: str, *, strict: bool) -> Column:
-    if sql_type not in _MAX_DIGITS:
+def whole_number_text(text: Column) -> Column:
+    """The signed digits of a whole number, '' for other text, NULL for NULL."""
+    return F.regexp_extract(text, _WHOLE_NUMBER, 1)
+
+
+def _parse_whole_number(
+    text: Column, sql_type: str, column_name: str, *, strict: bool, number: Column | None = None
+) -> Column:
+    if sql_type not in _RANGES:
         raise ValueError(f"not an integer type: {sql_type}")
-    sign = F.regexp_extract(text, _WHOLE_NUMBER, 1)
-    digits = F.regexp_extract(text, _WHOLE_NUMBER, 2)
-    width = len(_MAX_DIGITS[sql_type])
-    length = F.length(digits)
-    fits = (length < width) | (
-        (length == width)
-        & (
-            (digits <= F.lit(_MAX_DIGITS[sql_type]))
-            | ((sign == F.lit("-")) & (digits == F.lit(_MIN_DIGITS[sql_type])))
-        )
-    )
-    signed = F.when(sign == F.lit("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    low, high = _RANGES[sql_type]
+    # ``number`` may be precomputed in an earlier projection so that the
+    # regular expression runs once per value.
+    if number is None:
+        number = whole_number_text(text)
+    # Exact for every whole number that fits a bigint; NULL beyond that.
+    value = number.try_cast("bigint")
+    fits = value.isNotNull() & (value >= F.lit(low)) & (value <= F.lit(high))
     out_of_range = F.raise_error(
         F.concat(
             F.lit(f"[OUT_OF_RANGE] value out of range for {column_name} {sql_type.upper()}: '"),
@@ -67,21 +70,25 @@ def _parse_whole_number(text: Column, sql_type: str, column_name: str, *, strict
             )
         )
     return (
-        F.when(text.isNull(), F.lit(None).cast(sql_type))
-        .when(digits == F.lit(""), not_a_number)
-        .when(fits, signed.cast(sql_type))
+        F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast(sql_type))
+        .when(number == F.lit(""), not_a_number)
+        .when(fits, value.cast(sql_type))
         .otherwise(out_of_range)
     )
 
 
-def lenient_integer(text: Column, sql_type: str = "int", column_name: str = "value") -> Column:
-    """Parse a whole number; text that is not one becomes NULL, out of range fails."""
-    return _parse_whole_number(text, sql_type, column_name, strict=False)
+def lenient_integer(
+    text: Column, sql_type: str = "int", column_name: str = "value", *, number: Column | None = None
+) -> Column:
+    """Parse a whole number; other text becomes NULL, out of range fails."""
+    return _parse_whole_number(text, sql_type, column_name, strict=False, number=number)
 
 
-def strict_integer(text: Column, sql_type: str = "int", column_name: str = "value") -> Column:
-    """Parse a whole number; any non-NULL text that is not one in range fails the job."""
-    return _parse_whole_number(text, sql_type, column_name, strict=True)
+def strict_integer(
+    text: Column, sql_type: str = "int", column_name: str = "value", *, number: Column | None = None
+) -> Column:
+    """Parse a whole number; empty text is NULL, anything else not in range fails."""
+    return _parse_whole_number(text, sql_type, column_name, strict=True, number=number)
 
 
 def map_columns(df: DataFrame, columns: Sequence[str] = COLUMNS) -> DataFrame:
@@ -110,23 +117,47 @@ def blank_to_null(df: DataFrame, columns: Iterable[str] = COLUMNS) -> DataFrame:
 
 
 def parse_integers(df: DataFrame, *, strict: bool = False, columns: Iterable[str] = INTEGER_COLUMNS) -> DataFrame:
-    """Type the integer columns of a text frame; the others pass through."""
-    wanted = set(columns)
+    """Type the integer columns of a text frame; the others pass through.
+
+    As in :func:`type_records`, each value is matched once in a first
+    projection and typed in a second.
+    """
+    wanted = [c for c in df.columns if c in set(columns)]
+    matched = df.select("*", *[whole_number_text(F.col(c)).alias(f"_number_{c}") for c in wanted])
     parse = strict_integer if strict else lenient_integer
-    return df.select(
-        *[parse(F.col(c), COLUMN_TYPES[c], c).alias(c) if c in wanted else F.col(c) for c in df.columns]
+    return matched.select(
+        *[
+            parse(F.col(c), COLUMN_TYPES[c], c, number=F.col(f"_number_{c}")).alias(c) if c in wanted else F.col(c)
+            for c in df.columns
+        ]
     )
 
 
-def typed_columns(*, strict: bool = False) -> list[Column]:
-    """The 17 typed table columns, computed from text columns of the same names."""
+def type_records(df: DataFrame, *, strict: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """The 17 typed table columns (plus ``keep``) from text columns of the same names.
+
+    Two projections: the first matches each integer field against the
+    whole-number pattern once, the second types every column from it. Spark
+    keeps the two apart because the match is used more than once, so the
+    regular expression runs once per value.
+    """
+    matched = df.select(
+        *[F.col(c) for c in COLUMNS],
+        *[whole_number_text(F.col(c)).alias(f"_number_{c}") for c in INTEGER_COLUMNS],
+        *[F.col(k) for k in keep],
+    )
     parse = strict_integer if strict else lenient_integer
-    return [
-        (
-            parse(empty_to_null(F.col(c)), COLUMN_TYPES[c], c) if COLUMN_TYPES[c] != "string" else empty_to_null(F.col(c))
-        ).alias(c)
-        for c in COLUMNS
-    ]
+    return matched.select(
+        *[
+            (
+                parse(F.col(c), COLUMN_TYPES[c], c, number=F.col(f"_number_{c}"))
+                if COLUMN_TYPES[c] != "string"
+                else empty_to_null(F.col(c))
+            ).alias(c)
+            for c in COLUMNS
+        ],
+        *[F.col(k) for k in keep],
+    )
 
 
 def conform(df: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -136,4 +167,4 @@ def conform(df: DataFrame, *, strict: bool = False) -> DataFrame:
     ``strict=True`` an integer field that is not a whole number fails the job
     instead of becoming NULL.
     """
-    return map_columns(df).select(*typed_columns(strict=strict))
+    return type_records(map_columns(df), strict=strict)

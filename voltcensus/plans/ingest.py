@@ -21,9 +21,8 @@ import logging
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from pyspark.sql import functions as F
 
-from voltcensus.functions.conform import typed_columns
+from voltcensus.functions.conform import type_records
 from voltcensus.operators.reconcile import (
     per_file_reconciliation,
     reconciliation,
@@ -47,7 +46,8 @@ def scan_source(spark: SparkSession, source: str | list[str]) -> DataFrame:
 
 
 def _with_lineage(records: DataFrame, *, strict: bool = False) -> DataFrame:
-    return records.select(*typed_columns(strict=strict), F.col("file_path").alias(SOURCE_FILE_COLUMN))
+    typed = type_records(records, strict=strict, keep=["file_path"])
+    return typed.withColumnRenamed("file_path", SOURCE_FILE_COLUMN)
 
 
 def conformed_rows(spark: SparkSession, source: str | list[str], files: DataFrame | None = None,

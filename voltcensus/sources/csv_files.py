@@ -59,16 +59,21 @@ _BLOCK_FIELDS = [
     ("odd_lines", pa.int64()),
     ("blank_even", pa.int64()),
     ("blank_odd", pa.int64()),
+    ("space_lines", pa.int64()),
     ("first_line", pa.string()),
 ]
 _BLOCK_SCHEMA = (
     "file_path string, file_size bigint, block_start bigint, lines bigint, bytes bigint, "
-    "cr_lines bigint, quote_parity bigint, odd_lines bigint, blank_even bigint, blank_odd bigint, first_line string"
+    "cr_lines bigint, quote_parity bigint, odd_lines bigint, blank_even bigint, blank_odd bigint, space_lines bigint, "
+    "first_line string"
 )
 _ARROW_BLOCK_SCHEMA = pa.schema(_BLOCK_FIELDS)
 
 UTF8_BOM_BYTES = 3
 
+# Characters a line-by-line CSV parse trims before treating a line as empty.
+_TRIMMED_CHARACTERS = "".join(chr(i) for i in range(0x21))
+
 
 def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per file split: line and byte counts and quote-state statistics.
@@ -93,6 +98,11 @@ def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             pc.or_(pc.equal(values, ""), pc.equal(values, "\r")).to_numpy(zero_copy_only=False), dtype=bool
         )
         ends_cr = np.asarray(pc.ends_with(values, "\r").to_numpy(zero_copy_only=False), dtype=bool)
+        # Lines of only control characters and spaces that are not blank: a
+        # line-by-line parse would drop them, so such files are parsed whole.
+        spaces_only = ~blank & np.asarray(
+            pc.equal(pc.ascii_trim(values, _TRIMMED_CHARACTERS), "").to_numpy(zero_copy_only=False), dtype=bool
+        )
         nbytes = np.asarray(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) + 1
         change = np.ones(n, dtype=bool)
         if n > 1:
@@ -128,6 +138,7 @@ def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             out["odd_lines"].append(int(odd.sum()))
             out["blank_even"].append(int((empty & ~odd).sum()))
             out["blank_odd"].append(int((empty & odd).sum()))
+            out["space_lines"].append(int(spaces_only[a:b].sum()))
             out["first_line"].append(first_line)
         yield pa.RecordBatch.from_pydict(out, schema=_ARROW_BLOCK_SCHEMA)
 
@@ -151,7 +162,8 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     blank_lines (empty or CR-only lines outside quotes), continuation_lines
     (lines that begin inside a quoted field), records (CSV records after the
     header), crlf (every line ends CR LF), bom (starts with a UTF-8 byte-order
-    mark) and header (the first line, without BOM and CR).
+    mark), header (the first line, without BOM and CR) and space_lines (lines
+    of only spaces and control characters that are not blank).
 
     Law: ``lines - 1 = records + blank_lines + continuation_lines`` for every
     file with a header line.
@@ -180,13 +192,14 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
             F.sum("odd_lines").alias("odd_lines"),
             F.sum("blank_even").alias("blank_even"),
             F.sum("blank_odd").alias("blank_odd"),
+            F.sum("space_lines").alias("space_lines"),
             F.max("first_line").alias("first_line"),
         )
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("quote_parity").over(earlier), F.lit(0)) % 2 == 1
     chained = blocks.select(
-        "file_path", "file_size", "lines", "bytes", "cr_lines", "first_line",
+        "file_path", "file_size", "lines", "bytes", "cr_lines", "space_lines", "first_line",
         F.when(inside, F.col("lines") - F.col("odd_lines")).otherwise(F.col("odd_lines")).alias("continuation"),
         F.when(inside, F.col("blank_odd")).otherwise(F.col("blank_even")).alias("blank"),
     )
@@ -197,6 +210,7 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.sum("cr_lines").alias("cr_lines"),
         F.sum("continuation").alias("continuation_lines"),
         F.sum("blank").alias("blank_all"),
+        F.sum("space_lines").alias("space_lines"),
         F.max("first_line").alias("first_line"),
     )
     header_blank = F.col("first_line").isin("", "\r").cast("bigint")
@@ -212,6 +226,7 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         ((F.col("cr_lines") == F.col("lines")) & (F.col("lines") > 0)).alias("crlf"),
         (F.col("file_size") - F.col("bytes")).isin(UTF8_BOM_BYTES, UTF8_BOM_BYTES - 1).alias("bom"),
         F.regexp_replace(F.col("first_line"), r"\r\z", "").alias("header"),
+        F.col("space_lines"),
     )
 
 
@@ -248,22 +263,23 @@ def read_records(
 
     ``multiline=None`` (the default) picks the parse mode per group of files:
     files in which no record spans lines are read line by line, so large
-    files split across tasks; files with quoted line breaks are read whole,
-    one task per file. ``True`` or ``False`` force one mode for all files.
+    files split across tasks; files with quoted line breaks, or with lines of
+    only spaces (which a line-by-line parse drops), are read whole, one task
+    per file. ``True`` or ``False`` force one mode for all files.
     """
     if files is None:
         files = scan_lines(spark, path)
     groups = (
         files.where(F.col("header").isNotNull())
-        .groupBy("header", (F.col("continuation_lines") > 0).alias("spans_lines"))
+        .groupBy("header", ((F.col("continuation_lines") > 0) | (F.col("space_lines") > 0)).alias("whole_files"))
         .agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
         .collect()
     )
     parts = []
-    for group in sorted(groups, key=lambda g: (g["header"], g["spans_lines"])):
+    for group in sorted(groups, key=lambda g: (g["header"], g["whole_files"])):
         names = header_fields(group["header"])
         position = {name: i for i, name in enumerate(names)}  # the last duplicate wins
-        whole_files = group["spans_lines"] if multiline is None else multiline
+        whole_files = group["whole_files"] if multiline is None else multiline
         # Metadata paths are URI-encoded; the reader expects plain paths.
         raw = _csv_reader(spark, len(names), whole_files).csv([unquote(p) for p in group["paths"]])
         parts.append(
