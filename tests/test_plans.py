@@ -45,3 +45,13 @@ def test_top_k_uses_take_ordered(spark, table_path, capsys):
 def test_winner_per_code_aggregates_partially(spark, table_path, capsys):
     plan = _plan(reports.top_vehicle_per_postal_code(spark.read.schema(TABLE_SCHEMA).parquet(table_path)), capsys)
     assert "partial_min_by" in plan and "Window" not in plan
+
+
+def test_conform_matches_each_integer_field_once(spark, capsys):
+    from voltcensus.functions.conform import conform
+    from voltcensus.schema import COLUMNS, INTEGER_COLUMNS
+
+    raw = spark.createDataFrame([tuple("1" for _ in COLUMNS)], ", ".join(f"{c} string" for c in COLUMNS))
+    plan = _plan(conform(raw), capsys)
+    physical = plan[plan.index("== Physical Plan =="):] if "== Physical Plan ==" in plan else plan
+    assert physical.count("regexp_extract(") == len(INTEGER_COLUMNS)
