@@ -126,3 +126,13 @@ def test_table_reads_never_show_the_lineage_column(spark, tmp_path):
     assert read_table(spark, table).columns == list(SAMPLE_TYPED_COLUMNS)
     lineage = spark.read.parquet(segment).select("_source_file").distinct().collect()
     assert [r[0].endswith("sample.csv") for r in lineage] == [True]
+
+
+def test_bad_arguments_fail_before_any_write(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"sample.csv": SAMPLE_CSV})
+    table = str(tmp_path / "table")
+    with pytest.raises(ValueError):
+        ingest(spark, source, table, by="rows")
+    with pytest.raises(ValueError):
+        ingest(spark, source, table, mode="upsert")
+    assert not (tmp_path / "table").exists()

@@ -118,16 +118,18 @@ def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: st
     A mismatch raises :class:`ReconciliationError` after the load has
     committed. Returns the reconciliation row.
     """
+    if by not in ("lines", "records", "files"):
+        raise ValueError(f"by must be 'lines', 'records' or 'files', got {by!r}")
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
     files = scan_source(spark, source)
     segment = load(spark, source, table, mode=mode, files=files, multiline=multiline)
     if by == "lines":
         row = check_lines(spark, files, table)
     elif by == "records":
         row = check_records(spark, files, table)
-    elif by == "files":
+    else:
         require_files_match(per_file_check(spark, files, segment))
         row = check_records(spark, files, table)
-    else:
-        raise ValueError(f"by must be 'lines', 'records' or 'files', got {by!r}")
     log.info("Load reconciled: %s", row.asDict())
     return row
