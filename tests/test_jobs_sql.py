@@ -29,6 +29,8 @@ CASES = [
     (jobs.snapshot_reports, jobs.SNAPSHOT_REPORTS_SQL),
     (jobs.partitioned_year_sink, jobs.YEAR_COUNTS_WITHOUT_NULL_SQL),
     (jobs.cars_in_year_range, jobs.CARS_IN_YEAR_RANGE_SQL),
+    (jobs.cars_per_city_and_state, jobs.CARS_PER_CITY_AND_STATE_SQL),
+    (jobs.repeated_table_rows, jobs.REPEATED_TABLE_ROWS_SQL),
 ]
 
 

@@ -107,3 +107,12 @@ def test_summary_counts_and_previews(tricky, spark):
 def test_drop_null_year(tricky):
     kept = rows(reports.drop_null_year(reports.cars_per_model_year(tricky)))
     assert None not in [y for y, _ in kept] and sum(n for _, n in kept) == tricky.count() - 2
+
+
+def test_city_and_state_and_repeated_rows(spark):
+    # Made-up rows: one city name in two states, and one row repeated three times.
+    data = [typed_row(City="Orton", State="WA")] * 3 + [typed_row(City="Orton", State="OR"), typed_row(City=None)]
+    table = spark.createDataFrame(data, TABLE_SCHEMA)
+    assert rows(reports.cars_per_city_and_state(table)) == [("Orton", "WA", 3), ("Orton", "OR", 1), (None, None, 1)]
+    repeated = rows(reports.repeated_rows(table))
+    assert repeated == [typed_row(City="Orton", State="WA") + (3,)]

@@ -147,6 +147,30 @@ WHERE rank = 1
 TOP_VEHICLE_PER_POSTAL_CODE_SQL = _top_vehicle_per_postal_code_sql("ev_table")
 
 
+def cars_per_city_and_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered cars per (City, State), largest count first."""
+    return reports.cars_per_city_and_state(registration_table(spark, data_dir))
+
+
+CARS_PER_CITY_AND_STATE_SQL = """
+SELECT City, State, COUNT(*) AS num_electric_cars
+FROM ev_table
+GROUP BY City, State
+ORDER BY num_electric_cars DESC, City ASC NULLS LAST, State ASC NULLS LAST
+"""
+
+
+def repeated_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the typed table that occur more than once, with their number of copies."""
+    return reports.repeated_rows(registration_table(spark, data_dir))
+
+
+REPEATED_TABLE_ROWS_SQL = (
+    "SELECT " + ", ".join(COLUMNS) + ", COUNT(*) AS copies FROM ev_table GROUP BY "
+    + ", ".join(COLUMNS) + " HAVING COUNT(*) > 1"
+)
+
+
 def drop_null_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-year counts without the NULL-year group."""
     return reports.drop_null_year(reports.cars_per_model_year(registration_table(spark, data_dir)))

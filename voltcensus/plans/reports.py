@@ -64,6 +64,28 @@ def top_vehicle_per_postal_code(table: DataFrame) -> DataFrame:
     return top_per_group(table, "Postal_Code", ["Make", "Model"], "popularity")
 
 
+def cars_per_city_and_state(table: DataFrame) -> DataFrame:
+    """Registered cars per (City, State), largest count first.
+
+    Separates same-named cities in different states, which the city report
+    counts as one group.
+    """
+    return sorted_counts(table, ["City", "State"], "num_electric_cars")
+
+
+def repeated_rows(table: DataFrame) -> DataFrame:
+    """Rows that occur more than once, exactly (NULLs equal), with their count.
+
+    Copies are combined in the partial aggregate before the shuffle, so a row
+    repeated millions of times sends one partial count per task.
+    """
+    return (
+        table.groupBy(*table.columns)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )
+
+
 def drop_null_year(year_counts: DataFrame) -> DataFrame:
     """Per-year counts without the NULL-year group, as written by year."""
     return year_counts.where(F.col("Model_Year").isNotNull())
