@@ -35,7 +35,7 @@ def test_stream_ingest_and_aggregates_survive_restarts(spark, tmp_path):
     def run_all():
         start_ingest(spark, watch, table, ingest_ckpt, max_files_per_batch=1).awaitTermination()
         for name, start in starters.items():
-            start(spark, table, outputs[name], checkpoints[name]).awaitTermination()
+            start(spark, table, outputs[name], checkpoints[name], state_partitions=3).awaitTermination()
 
     write_files(watch, {"first drop.csv": SAMPLE_CSV})
     run_all()
@@ -68,3 +68,13 @@ def test_replayed_batch_loads_nothing_twice(spark, tmp_path):
             os.remove(os.path.join(commits, name))
     start_ingest(spark, watch, table, checkpoint).awaitTermination()
     assert read_table(spark, table).count() == 3
+
+
+def test_state_partitions_leave_the_session_alone(spark, tmp_path):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table = str(tmp_path / "table")
+    write_files(str(tmp_path / "drop"), {"first.csv": SAMPLE_CSV})
+    start_ingest(spark, str(tmp_path / "drop"), table, str(tmp_path / "i")).awaitTermination()
+    start_city_counts(spark, table, str(tmp_path / "city"), str(tmp_path / "c"), state_partitions=2).awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.read.parquet(str(tmp_path / "city")).count() == 3

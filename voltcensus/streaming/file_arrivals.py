@@ -27,6 +27,9 @@ Two kinds of streaming query, chained through the typed table:
 
 All queries use ``availableNow`` by default: process what is there, then
 stop. Pass ``trigger={"processingTime": "1 minute"}`` to keep them running.
+``state_partitions`` sets the number of state-store partitions of an
+aggregate when it first starts (default: the session's shuffle partitions);
+size it to the state, not to the input.
 """
 
 from __future__ import annotations
@@ -68,15 +71,33 @@ def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: st
     return _trigger(writer, trigger).start()
 
 
+def _stateful_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to start a stateful query in.
+
+    The number of state partitions is fixed when a query first starts (and
+    kept in its checkpoint). A child session carries the chosen number, so the
+    caller's own settings are left alone.
+    """
+    if state_partitions is None:
+        return spark
+    if state_partitions < 1:
+        raise ValueError(f"state_partitions must be positive, got {state_partitions}")
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def table_stream(spark: SparkSession, table: str) -> DataFrame:
     """The table's committed segments as a stream of rows."""
     return spark.readStream.schema(TABLE_SCHEMA).parquet(f"{table.rstrip('/')}/{SEGMENT_PREFIX}*/")
 
 
 def start_city_counts(spark: SparkSession, table: str, output: str, checkpoint: str, *,
-                      trigger: dict | None = None) -> StreamingQuery:
+                      trigger: dict | None = None,
+                      state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``output`` holding cars per city over every row loaded so far."""
-    counts = table_stream(spark, table).groupBy("City").agg(F.count(F.lit(1)).alias("num_electric_cars"))
+    rows = table_stream(_stateful_session(spark, state_partitions), table)
+    counts = rows.groupBy("City").agg(F.count(F.lit(1)).alias("num_electric_cars"))
 
     def write_counts(batch: DataFrame, batch_id: int) -> None:
         write_parquet(batch, output)
@@ -88,9 +109,11 @@ def start_city_counts(spark: SparkSession, table: str, output: str, checkpoint:
 
 
 def start_year_partitions(spark: SparkSession, table: str, output: str, checkpoint: str, *,
-                          trigger: dict | None = None) -> StreamingQuery:
+                          trigger: dict | None = None,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``output`` partitioned by model year, rewriting only touched years."""
-    counts = table_stream(spark, table).groupBy("Model_Year").agg(F.count(F.lit(1)).alias("num_cars"))
+    rows = table_stream(_stateful_session(spark, state_partitions), table)
+    counts = rows.groupBy("Model_Year").agg(F.count(F.lit(1)).alias("num_cars"))
 
     def write_years(batch: DataFrame, batch_id: int) -> None:
         write_year_partitions(batch, output)
@@ -100,10 +123,12 @@ def start_year_partitions(spark: SparkSession, table: str, output: str, checkpoi
 
 
 def start_top_vehicle_per_postal_code(spark: SparkSession, table: str, output: str, checkpoint: str, *,
-                                      trigger: dict | None = None) -> StreamingQuery:
+                                      trigger: dict | None = None,
+                                      state_partitions: int | None = None) -> StreamingQuery:
     """Keep ``output`` holding the most registered make and model per postal code."""
     keys = ["Make", "Model"]
-    pairs = table_stream(spark, table).groupBy("Postal_Code", *keys).agg(F.count(F.lit(1)).alias("popularity"))
+    rows = table_stream(_stateful_session(spark, state_partitions), table)
+    pairs = rows.groupBy("Postal_Code", *keys).agg(F.count(F.lit(1)).alias("popularity"))
 
     def write_winners(batch: DataFrame, batch_id: int) -> None:
         write_parquet(pick_best(batch, "Postal_Code", keys, "popularity"), output)
