@@ -35,3 +35,19 @@ def test_failed_check_stops_reports(spark, tmp_path):
     with pytest.raises(ReconciliationError):
         run(spark, source, str(tmp_path / "table"), out)
     assert not os.path.exists(out)
+
+
+def test_report_job_logs_a_summary_per_report(spark, tmp_path, caplog):
+    import logging
+
+    from voltcensus.plans.pipeline import run_reports
+    from voltcensus.schema import TABLE_SCHEMA
+    from fixtures import SAMPLE_TYPED
+
+    table = spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA)
+    with caplog.at_level(logging.INFO, logger="voltcensus.plans.pipeline"):
+        run_reports(spark, table, str(tmp_path / "out")).count()
+    lines = [r.getMessage() for r in caplog.records if r.name == "voltcensus.plans.pipeline"]
+    assert len(lines) == 4
+    assert any(line.startswith("cars_per_city: 3 rows, 2 columns") for line in lines)
+    assert any(line.startswith("top_three_vehicles: 2 rows, 3 columns, first rows ['TESLA|MODEL 3|2'") for line in lines)

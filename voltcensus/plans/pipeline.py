@@ -12,6 +12,7 @@ computed from the small written results, never from the table.
 
 from __future__ import annotations
 
+import functools
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,15 +35,21 @@ PER_POSTAL_OUTPUT = "popular_vehicle_by_postal_code"
 YEAR_OUTPUT = "cars_by_model_year"
 
 
-def _log_summary(result: DataFrame, name: str, order: list) -> None:
-    row = summarize(result, name, order).first()
-    log.info("%s: %d rows, %d columns, first rows %s", name, row["row_count"], row["column_count"], row["preview"])
+def _log_summaries(summaries: list[DataFrame]) -> None:
+    """Compute the summaries in one job and log one line per result."""
+    stacked = functools.reduce(DataFrame.unionByName, summaries)
+    for row in stacked.collect():
+        log.info(
+            "%s: %d rows, %d columns, first rows %s",
+            row["report"], row["row_count"], row["column_count"], row["preview"],
+        )
 
 
 def run_reports(spark: SparkSession, table: DataFrame, output_root: str) -> DataFrame:
     """Write the four reports of ``table`` under ``output_root``; return them stacked."""
     root = output_root.rstrip("/")
     written = {}
+    summaries = []
     for name, report, output, count_column, keys in (
         ("cars_per_city", reports.cars_per_city, CITY_OUTPUT, "num_electric_cars", ["City"]),
         ("top_three_vehicles", reports.top_three_vehicles, TOP_THREE_OUTPUT, "popularity", ["Make", "Model"]),
@@ -52,12 +59,15 @@ def run_reports(spark: SparkSession, table: DataFrame, output_root: str) -> Data
         path = f"{root}/{output}"
         write_parquet(report(table), path)
         result = spark.read.parquet(path)
-        _log_summary(result, name, [F.col(count_column).desc(), *tie_break(keys)])
+        summaries.append(summarize(result, name, [F.col(count_column).desc(), *tie_break(keys)]))
         written[name] = result
     shared_root(spark)
     year_counts = reports.cars_per_model_year(table).checkpoint()
     write_year_partitions(year_counts, f"{root}/{YEAR_OUTPUT}")
-    _log_summary(year_counts, "cars_per_model_year", [F.col("num_cars").desc(), *tie_break(["Model_Year"])])
+    summaries.append(
+        summarize(year_counts, "cars_per_model_year", [F.col("num_cars").desc(), *tie_break(["Model_Year"])])
+    )
+    _log_summaries(summaries)
     return reports.stack_reports(
         written["cars_per_city"], written["top_three_vehicles"], written["top_vehicle_per_postal_code"], year_counts
     )
