@@ -41,3 +41,10 @@ def test_year_range_reads_only_matching_partitions(spark, tmp_path, capsys):
     plan = capsys.readouterr().out
     assert "PartitionFilters: [isnotnull(model_year" in plan and "(model_year#" in plan
     assert read_year_partitions(spark, path, 1990, 1995).count() == 0
+
+
+def test_only_null_years_read_back_as_empty(spark, tmp_path):
+    path = str(tmp_path / "years_null")
+    write_year_partitions(spark.createDataFrame([(None, 4)], "Model_Year int, num_cars bigint"), path)
+    back = read_year_partitions(spark, path, 2000, 2030)
+    assert back.count() == 0 and back.columns == ["Model_Year", "num_cars"]
