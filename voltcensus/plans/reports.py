@@ -91,36 +91,30 @@ def drop_null_year(year_counts: DataFrame) -> DataFrame:
     return year_counts.where(F.col("Model_Year").isNotNull())
 
 
+# Key columns of the stacked layout, with their types.
+_STACKED_KEYS = (("City", "string"), ("Postal_Code", "string"), ("Make", "string"), ("Model", "string"),
+                 ("Model_Year", "int"))
+
+
+def _stacked_part(result: DataFrame, label: str, count_column: str) -> DataFrame:
+    present = set(result.columns)
+    return result.select(
+        F.lit(label).alias("report"),
+        *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in _STACKED_KEYS],
+        F.col(count_column).cast("bigint").alias("count"),
+    )
+
+
 def stack_reports(
     city: DataFrame, top_three: DataFrame, per_postal: DataFrame, per_year: DataFrame
 ) -> DataFrame:
     """Stack the four report results into one frame labelled by report."""
-    null_string = F.lit(None).cast("string")
-    null_year = F.lit(None).cast("int")
-    parts = [
-        city.select(
-            F.lit("cars_per_city").alias("report"), F.col("City"), null_string.alias("Postal_Code"),
-            null_string.alias("Make"), null_string.alias("Model"), null_year.alias("Model_Year"),
-            F.col("num_electric_cars").cast("bigint").alias("count"),
-        ),
-        top_three.select(
-            F.lit("top_three_vehicles").alias("report"), null_string.alias("City"), null_string.alias("Postal_Code"),
-            F.col("Make"), F.col("Model"), null_year.alias("Model_Year"), F.col("popularity").cast("bigint").alias("count"),
-        ),
-        per_postal.select(
-            F.lit("top_vehicle_per_postal_code").alias("report"), null_string.alias("City"), F.col("Postal_Code"),
-            F.col("Make"), F.col("Model"), null_year.alias("Model_Year"), F.col("popularity").cast("bigint").alias("count"),
-        ),
-        per_year.select(
-            F.lit("cars_per_model_year").alias("report"), null_string.alias("City"), null_string.alias("Postal_Code"),
-            null_string.alias("Make"), null_string.alias("Model"), F.col("Model_Year").cast("int"),
-            F.col("num_cars").cast("bigint").alias("count"),
-        ),
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    return stacked
+    return (
+        _stacked_part(city, "cars_per_city", "num_electric_cars")
+        .unionByName(_stacked_part(top_three, "top_three_vehicles", "popularity"))
+        .unionByName(_stacked_part(per_postal, "top_vehicle_per_postal_code", "popularity"))
+        .unionByName(_stacked_part(per_year, "cars_per_model_year", "num_cars"))
+    )
 
 
 def all_reports(table: DataFrame) -> DataFrame:

@@ -292,7 +292,8 @@ def read_records(
             )
         )
     if not parts:
-        empty = T.StructType([T.StructField("file_path", T.StringType())] + [T.StructField(c, T.StringType()) for c in COLUMNS])
+        names = ["file_path", *COLUMNS]
+        empty = T.StructType([T.StructField(n, T.StringType()) for n in names])
         return spark.createDataFrame([], empty)
     return functools.reduce(DataFrame.unionByName, parts)
 
