@@ -136,3 +136,15 @@ def test_bad_arguments_fail_before_any_write(spark, tmp_path):
     with pytest.raises(ValueError):
         ingest(spark, source, table, mode="upsert")
     assert not (tmp_path / "table").exists()
+
+
+def test_bulk_load_each_keeps_only_clean_files(spark, tmp_path):
+    from voltcensus.plans.ingest import bulk_load_each
+
+    # Made-up second file with text in Model Year; the first file is clean.
+    junk = SAMPLE_ROWS[2].replace(",2021,", ",not a year,")
+    source = write_files(tmp_path / "in", {"good.csv": SAMPLE_CSV, "bad.csv": SAMPLE_CSV + junk + "\n"})
+    table = str(tmp_path / "table")
+    verdict = {r["file_path"].rsplit("/", 1)[-1]: r["loaded"] for r in bulk_load_each(spark, source, table).collect()}
+    assert verdict == {"good.csv": True, "bad.csv": False}
+    assert _bag(read_table(spark, table)) == sorted(SAMPLE_TYPED)

@@ -77,6 +77,17 @@ def _parse_whole_number(
     )
 
 
+def converts(text: Column, sql_type: str) -> Column:
+    """True when ``text`` is NULL, empty, or a whole number within ``sql_type``."""
+    low, high = _RANGES[sql_type]
+    value = whole_number_text(text).try_cast("bigint")
+    return (
+        text.isNull()
+        | (text == F.lit(""))
+        | (value.isNotNull() & (value >= F.lit(low)) & (value <= F.lit(high)))
+    )
+
+
 def lenient_integer(
     text: Column, sql_type: str = "int", column_name: str = "value", *, number: Column | None = None
 ) -> Column:

@@ -18,11 +18,12 @@ reads one column of the new segment instead of parsing the source again.
 from __future__ import annotations
 
 import logging
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-
-from voltcensus.functions.conform import type_records
+from voltcensus.functions.conform import converts, type_records
 from voltcensus.operators.reconcile import (
     per_file_reconciliation,
     reconciliation,
@@ -31,7 +32,7 @@ from voltcensus.operators.reconcile import (
     source_line_count,
     source_record_total,
 )
-from voltcensus.schema import SOURCE_FILE_COLUMN
+from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS, SOURCE_FILE_COLUMN
 from voltcensus.session import shared_root
 from voltcensus.sources.csv_files import read_positional, read_records, scan_lines
 from voltcensus.sources.table import create_table, read_table, rows_per_source_file, write
@@ -85,6 +86,34 @@ def bulk_load(spark: SparkSession, source: str | list[str], table: str, *, sep:
     return write(spark, table, rows, "append")
 
 
+def bulk_load_each(spark: SparkSession, source: str | list[str], table: str, *, sep: str = ",",
+                   header: bool = True) -> DataFrame:
+    """Strictly load every file under ``source`` on its own terms, in two jobs.
+
+    A file loads only if every integer field in it converts, as with
+    :func:`bulk_load` per file; the files that pass are appended together in
+    one all-or-nothing step. The first job checks all files at once (one
+    boolean per file, aggregated before the shuffle), the second parses and
+    writes only the clean files. Returns ``file_path, loaded`` per file.
+    """
+    create_table(spark, table)
+    shared_root(spark)
+    raw = read_positional(spark, source, sep=sep, header=header)
+    clean_row = F.lit(True)
+    for column in INTEGER_COLUMNS:
+        clean_row = clean_row & converts(F.col(column), COLUMN_TYPES[column])
+    verdict = (
+        raw.groupBy("file_path")
+        .agg(F.bool_and(clean_row).alias("loaded"))
+        .checkpoint()
+    )
+    clean = [unquote(r["file_path"]) for r in verdict.where(F.col("loaded")).select("file_path").collect()]
+    if clean:
+        rows = _with_lineage(read_positional(spark, clean, sep=sep, header=header), strict=True)
+        write(spark, table, rows, "append")
+    return verdict
+
+
 def check_lines(spark: SparkSession, files: DataFrame, table: str) -> Row:
     """Compare the table's rows with the source's physical lines; raise on mismatch."""
     return require_match(reconciliation(source_line_count(files), read_table(spark, table)))
