@@ -197,8 +197,13 @@ def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
         )
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    inside = F.coalesce(F.sum("quote_parity").over(earlier), F.lit(0)) % 2 == 1
-    chained = blocks.select(
+    # Whether each split starts inside a quoted field: the parity of the quotes
+    # in all earlier splits of its file.
+    with_state = blocks.withColumn(
+        "inside", F.coalesce(F.sum("quote_parity").over(earlier), F.lit(0)) % 2 == 1
+    )
+    inside = F.col("inside")
+    chained = with_state.select(
         "file_path", "file_size", "lines", "bytes", "cr_lines", "space_lines", "first_line",
         F.when(inside, F.col("lines") - F.col("odd_lines")).otherwise(F.col("odd_lines")).alias("continuation"),
         F.when(inside, F.col("blank_odd")).otherwise(F.col("blank_even")).alias("blank"),
