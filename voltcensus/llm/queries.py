@@ -5,11 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcensus.llm.language_id import identify, train_models
 from voltcensus.llm.mixing import mix_sources
+from voltcensus.llm.near_duplicates import near_duplicates
 from voltcensus.llm.sharding import assign_shards, number_slots
 from voltcensus.llm.tables import table
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document by models trained on three quarters of them.
+
+    The quarter with ``held_out`` is never learned from, so its predictions
+    measure the models' accuracy.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    found = identify(docs.select("doc_id", "held_out"), train_models(docs.filter("not held_out")), docs["text"])
+    return found.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "accepted")
+
+
+def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 85%, each named by the document to keep."""
+    return near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes of each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")
