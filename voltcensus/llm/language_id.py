@@ -15,8 +15,9 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltcensus.llm.tables import materialized, with_summary
 from voltcensus.llm.word_arrays import RangeHash, chunks
@@ -26,8 +27,9 @@ TRAINING_TEXTS = 1000
 """About this many texts of each language, at random, train its model, and half as many calibrate it."""
 UNKNOWN_LETTERS = 200
 """Letters that a model is taken not to have seen, sharing the weight of unseen ones."""
-SPREAD = 8.0
-"""A text is rejected beyond this many standard deviations of its language's cross-entropy at its length."""
+TOLERANCE, SPREAD = 0.5, 6.0
+"""A text is rejected this many nats per character, plus this many standard deviations of texts of its length,
+above the mean cross-entropy of its language's calibration texts."""
 DECISIVE_LETTERS = 20
 """A prediction's score is its probability after this many characters of average likelihood."""
 
@@ -205,7 +207,7 @@ def train_models(labelled: DataFrame) -> dict[str, Model]:
         parts = [*model.grams, *model.logs, *model.rests, np.array([mean, deviation])]
         return pa.table({"lang": [lang] * len(parts), "part": range(len(parts)), "data": [p.tobytes() for p in parts]})
 
-    rows = chosen.groupBy("lang").applyInArrow(learn, "lang string, part int, data binary").collect()
+    rows = chosen.groupBy("lang").applyInArrow(learn, "lang string, part long, data binary").collect()
     models = {}
     for lang in sorted({row.lang for row in rows}):
         parts = [bytes(r.data) for r in sorted((r for r in rows if r.lang == lang), key=lambda r: r.part)]
@@ -221,42 +223,43 @@ def _spell_all(texts: pa.ChunkedArray) -> Spellings:
     return spell(b"".join(encoded), np.concatenate([[0], np.cumsum([len(t) for t in encoded])]).astype(np.int64))
 
 
-def identify(docs: DataFrame, models: dict[str, Model], text: Column | None = None) -> DataFrame:
+def identify(docs: DataFrame, models: dict[str, Model], keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (0 to 1), ``cross_entropy`` and ``accepted``.
 
     Whole texts are scored. ``lang_pred`` is ``und``, with score 0 and not
     accepted, for null texts, texts without a letter, and if there are no
-    models; equal cross-entropies go to the first language by name. Columns of
-    ``docs`` with these names are replaced.
+    models; equal cross-entropies go to the first language by name. ``keep``
+    names the columns of ``docs`` to return, all if not given. Columns of
+    ``docs`` named like the new ones are replaced.
     """
     added = ["lang_pred", "score", "cross_entropy", "accepted"]
-    rest = docs.drop(*added)
+    rest = docs.select(*[c for c in keep or docs.columns if c not in added])
+    sent = docs.select(*rest.columns, *([] if "text" in rest.columns else ["text"]))
+    at, width, names = sent.columns.index("text"), len(rest.columns), [*rest.columns, *added]
     langs = np.array([*models, "und"], dtype=object)
-    sent = docs.sparkSession.sparkContext.broadcast(list(models.values()))
+    shared = docs.sparkSession.sparkContext.broadcast(list(models.values()))
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = sent.value
+        fitted = shared.value
         mean, deviation = (np.array([getattr(m, name) for m in fitted]) for name in ("mean", "deviation"))
         for batch in batches:
-            for start, end, data, offsets in chunks(batch.column(batch.num_columns - 1)):
+            for start, end, data, offsets in chunks(batch.column(at)):
                 entropy, size = cross_entropies(fitted, spell(data, offsets))
-                rows = np.arange(end - start)
-                best = np.where(size > 0, entropy.argmin(axis=1) if fitted else 0, len(fitted)) if fitted else rows * 0
-                known = best < len(fitted)
-                score, least = np.zeros(len(rows)), np.full(len(rows), np.nan)
-                accepted = np.zeros(len(rows), dtype=bool)
+                known = (size > 0) & bool(fitted)
+                best = np.full(len(size), len(fitted))
+                score, least = np.zeros(len(size)), np.full(len(size), np.nan)
+                accepted = np.zeros(len(size), dtype=bool)
                 if known.any():
-                    chosen = best[known]
+                    best[known] = chosen = entropy[known].argmin(axis=1)
                     least[known] = entropy[known, chosen]
-                    ahead = np.exp(DECISIVE_LETTERS * (least[known, None] - entropy[known]))
-                    score[known] = 1 / ahead.sum(axis=1)
-                    limit = mean[chosen] + SPREAD * deviation[chosen] / np.sqrt(size[known])
-                    accepted[known] = least[known] <= limit
+                    score[known] = 1 / np.exp(DECISIVE_LETTERS * (least[known, None] - entropy[known])).sum(axis=1)
+                    margin = TOLERANCE + SPREAD * deviation[chosen] / np.sqrt(size[known])
+                    accepted[known] = least[known] <= mean[chosen] + margin
                 made = [pa.array(langs[best], pa.string()), pa.array(score), pa.array(least, mask=~known), pa.array(accepted)]
-                left = [column.slice(start, end - start) for column in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*left, *made], names=[*rest.columns, *added])
+                left = [column.slice(start, end - start) for column in batch.columns[:width]]
+                yield pa.RecordBatch.from_arrays([*left, *made], names=names)
 
-    schema = rest.withColumns(dict(zip(added, [F.lit(""), F.lit(0.0), F.lit(0.0), F.lit(True)], strict=True))).schema
-    for field in schema.fields[-4:]:
-        field.nullable = True
-    return rest.select("*", (F.col("text") if text is None else text).alias("_text")).mapInArrow(predict, schema)
+    schema = StructType(list(rest.schema.fields))
+    for name, kind in zip(added, ["string", "double", "double", "boolean"], strict=True):
+        schema = schema.add(name, kind)
+    return sent.mapInArrow(predict, schema)

@@ -20,8 +20,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
-    found = identify(docs.select("doc_id", "held_out"), train_models(docs.filter("not held_out")), docs["text"])
-    return found.select("doc_id", "held_out", "lang_pred", "score", "cross_entropy", "accepted")
+    return identify(docs, train_models(docs.filter("not held_out")), keep=["doc_id", "held_out"])
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
