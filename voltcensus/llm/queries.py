@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from voltcensus.llm.language_id import identify, train_models
 from voltcensus.llm.mixing import mix_sources
 from voltcensus.llm.near_duplicates import near_duplicates
+from voltcensus.llm.quality_rules import judge, learn_ratios
 from voltcensus.llm.sharding import assign_shards, number_slots
 from voltcensus.llm.tables import table
 
@@ -23,6 +24,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify(docs, train_models(docs.filter("not held_out")), keep=["doc_id", "held_out"])
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents the quality rules keep, trusting those that are labelled as good."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    ratios = learn_ratios(docs, table(spark, folder, "labels").filter("quality = 1"))
+    order = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "ratio"]
+    return judge(docs, ratios, ["doc_id"]).select("doc_id", *order)
+
+
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 85%, each named by the document to keep."""
     return near_duplicates(table(spark, folder, "documents").select("doc_id", "text"))
