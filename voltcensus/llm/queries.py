@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.llm.language_id import identify, train_models
+from voltcensus.llm.lm_scoring import score_texts
 from voltcensus.llm.mixing import mix_sources
 from voltcensus.llm.near_duplicates import near_duplicates
 from voltcensus.llm.quality_rules import judge, learn_ratios
 from voltcensus.llm.sharding import assign_shards, number_slots
+from voltcensus.llm.subwords import Vocabulary, load_vocabulary
 from voltcensus.llm.tables import table
 
 
+def piece_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The 32,000-piece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document by models trained on three quarters of them.
 
@@ -43,6 +52,13 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document by models trained on six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    docs = table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    return score_texts(docs, ~F.col("held_out"), piece_vocabulary(), ["doc_id", "held_out"])
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard out of 16, its place in it and its shard once there are 17."""
     docs = table(spark, folder, "documents").select(

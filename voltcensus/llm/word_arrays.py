@@ -73,8 +73,15 @@ class RangeHash:
         return (self.sums[ends] - self.sums[starts]) * RangeHash._down[starts]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
-    """Runs of texts as (first text, end, bytes, offsets in them); null texts are empty."""
+def gather(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges of ``data`` copied one after another, and where each begins, with the total length last."""
+    size = ends - starts
+    bounds = np.concatenate([[0], np.cumsum(size)])
+    return data[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], size)], bounds
+
+
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
+    """Runs of texts of about ``limit`` bytes as (first text, end, bytes, offsets in them); null texts are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
     if not len(texts):
         return
@@ -82,7 +89,7 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, int, bytes, np.ndarray]]:
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, side="right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + limit, side="right")) - 1)
         low, high = int(offsets[start]), int(offsets[end])
         data = buffers[2].slice(low, high - low).to_pybytes() if high > low else b""
         yield start, end, data, offsets[start : end + 1] - low
