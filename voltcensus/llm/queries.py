@@ -15,6 +15,7 @@ from voltcensus.llm.quality_rules import judge, learn_ratios
 from voltcensus.llm.sharding import assign_shards, number_slots
 from voltcensus.llm.subwords import Vocabulary, load_vocabulary
 from voltcensus.llm.tables import table
+from voltcensus.llm.token_counts import count_tokens
 
 
 def piece_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -52,6 +53,11 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How many greedy longest-match tokens every document has."""
+    return count_tokens(table(spark, folder, "documents").select("doc_id", "text"), piece_vocabulary())
+
+
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of every document by models trained on six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
