@@ -99,6 +99,18 @@ def score_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return words.mapInArrow(score, "key long, n long, log10 double")
 
 
+def _most_frequent(scored: DataFrame) -> DataFrame:
+    """Up to ``FREQUENT_WORDS`` of the words with the highest counts, by a count that a histogram of few rows gives."""
+    level = F.floor(8 * F.log2(F.col("n") + 1.0))
+    room, least = FREQUENT_WORDS, math.inf
+    for row in scored.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        room -= row["count"]
+        if room < 0:
+            break
+        least = row.level
+    return scored.filter(level >= least)
+
+
 def score_texts(docs: DataFrame, training: Column, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``docs`` with ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
@@ -114,7 +126,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: Vocabulary, keep:
     counted, kinds = scored.filter("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens = counted + texts
     floor = math.log10(tokens + kinds + (texts > 0) + 1)
-    frequent = scored.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow().sort_by("key")
+    frequent = _most_frequent(scored).toArrow().sort_by("key")
     shared = docs.sparkSession.sparkContext.broadcast([frequent.column(i).to_numpy() for i in range(3)])
     closing = (1 if texts else 0, math.log10(texts + 1) - floor, end / math.log(10))
     width = len(keep)
@@ -133,15 +145,15 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: Vocabulary, keep:
                 found = keys[at] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
                 known = found & (counts[at] > 0) if len(keys) else found
                 text = np.repeat(rows, n)
+                values = [1, base[at], logs[at]] if len(keys) else [0, 0, 0]
                 sums = [
                     np.bincount(text, weights=np.where(ok, value, 0)[which], minlength=len(rows)) + last
-                    for ok, value, last in zip([known, found, found], [1, base[at] if len(keys) else 0, logs[at] if len(keys) else 0], closing)
+                    for ok, value, last in zip([known, found, found], values, closing, strict=True)
                 ]
                 rare = np.flatnonzero(~found[which])
                 whole = [numbers[start:end], numbers[start:end], rows * 0, n + 1, sums[0].astype(np.int64), *sums[1:]]
-                none = np.zeros(len(rare))
-                single = [numbers[start:end][text[rare]], hashes[which[rare]], *[none.astype(np.int64)] * 3, none, none]
-                single[2] = single[2] + 1
+                none = np.zeros(len(rare), dtype=np.int64)
+                single = [numbers[start:end][text[rare]], hashes[which[rare]], none + 1, none, none, none * 0.0, none * 0.0]
                 order = pa.array(np.concatenate([rows, text[rare]]))
                 left = [column.slice(start, end - start).take(order) for column in batch.columns[:width]]
                 made = [pa.array(np.concatenate(pair)) for pair in zip(whole, single, strict=True)]

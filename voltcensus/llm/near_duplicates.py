@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltcensus.llm.components import connected_components
+from voltcensus.llm.row_groups import whole_groups
 from voltcensus.llm.tables import materialized, with_summary
 from voltcensus.llm.word_arrays import chunks, mix, split_words
 
@@ -140,35 +141,10 @@ def _cells(blocks: Column, key: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), blocks - 1), lambda o: F.least(own, o) * blocks + F.greatest(own, o))
 
 
-def _runs(
-    batches: Iterable[pa.RecordBatch], work: Callable[[pa.Table, np.ndarray], tuple[np.ndarray, np.ndarray]]
-) -> Iterator[pa.RecordBatch]:
-    """Hand sorted rows to ``work`` in whole groups (equal in the first two columns); yield the edges it returns."""
-    held: list[pa.RecordBatch] = []
-
-    def edges(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = pa.Table.from_batches(rows).combine_chunks()
-        keys = np.stack([whole.column(i).to_numpy() for i in (0, 1)])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        a, b = work(whole, np.concatenate([[0], cuts, [len(whole)]]))
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.stack([batch.column(i).to_numpy() for i in (0, 1)])
-        last = int(np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))[-1])
-        if held and last == 0:
-            before = [held[-1].column(i)[-1].as_py() for i in (0, 1)]
-            if before != keys[:, 0].tolist():
-                yield from edges(held)
-                held = []
-        elif last:
-            yield from edges([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield from edges(held)
+def _edges(batches: Iterable[pa.RecordBatch], work: Callable[[pa.Table, np.ndarray], tuple]) -> Iterator[pa.RecordBatch]:
+    """The edges that ``work`` finds in whole groups of sorted rows, equal in their first two columns."""
+    for rows, bounds in whole_groups(batches, 2):
+        yield pa.RecordBatch.from_arrays([pa.array(ends) for ends in work(rows, bounds)], names=["a", "b"])
 
 
 def _estimated_links(least: float) -> Callable:
@@ -261,6 +237,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     )
 
 
+def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
+    """The rows of ``docs`` to keep, unchanged: one of each component, and one of rows that repeat a doc_id."""
+    found = near_duplicates(docs, percent, width).groupBy(F.col("doc_id").alias("_id"))
+    found = materialized(found.agg(F.first("kept").alias("kept"), F.count("*").alias("rows")))
+    same = F.col("doc_id") == F.col("_id")
+    left = with_summary(docs, materialized(found.filter("not kept").select("_id")), same, "left_anti")
+    repeated = materialized(found.filter("kept and rows > 1 and _id is not null").select("_id"))
+    if repeated.isEmpty():
+        return left
+    several = with_summary(left, repeated, same, "left_semi").dropDuplicates(["doc_id"])
+    return with_summary(left, repeated, same, "left_anti").union(several)
+
+
 def _clusters(classes: DataFrame, least: float) -> DataFrame:
     """Clusters (``node``, ``component``) of sets connected by candidate pairs estimated at ``least`` or more."""
     keyed = classes.select(F.explode("bands").alias("key"), "rep")
@@ -270,7 +259,7 @@ def _clusters(classes: DataFrame, least: float) -> DataFrame:
     rows = dealt.join(classes.select("rep", "bits"), "rep").select("key", "cell", "rep", "bits")
     rows = rows.repartition("key", "cell").sortWithinPartitions("key", "cell", "rep")
     work = _estimated_links(least)
-    return connected_components(rows.mapInArrow(lambda batches: _runs(batches, work), "a long, b long"))
+    return connected_components(rows.mapInArrow(lambda batches: _edges(batches, work), "a long, b long"))
 
 
 def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent: int, width: int) -> DataFrame:
@@ -297,4 +286,4 @@ def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent
     rows = full.select("component", F.explode(_cells(F.col("blocks"), F.col("rep"))).alias("cell"), "rep", "shingles")
     rows = rows.repartition("component", "cell").sortWithinPartitions("component", "cell", "rep")
     work = _exact_links(percent)
-    return rows.mapInArrow(lambda batches: _runs(batches, work), "a long, b long")
+    return rows.mapInArrow(lambda batches: _edges(batches, work), "a long, b long")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltcensus.llm.tables import WORD, materialized
+from voltcensus.llm.tables import WORD, materialized, with_summary
 
 BUCKETS = 1 << 20
 """One row each in the table of ratios, which is small enough to send to every executor."""
@@ -107,3 +107,12 @@ def judge(docs: DataFrame, ratios: DataFrame, keep: list[str]) -> DataFrame:
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     kept = ~failed & (F.col("ratio") >= LEAST_RATIO)
     return scored.select(*keep, *MEASURES, failed.alias("base_failed"), "ratio", kept.alias("kept"))
+
+
+def keep_good(docs: DataFrame, ratios: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text the rules keep, unchanged."""
+    keyed = docs.withColumn("_text", F.xxhash64("text"))
+    rejected = judge(keyed, ratios, ["doc_id", "_text"]).filter(~F.col("kept"))
+    rejected = materialized(rejected.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    return with_summary(keyed, rejected, same, "left_anti").drop("_text")

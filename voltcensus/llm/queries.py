@@ -11,7 +11,9 @@ from voltcensus.llm.language_id import identify, train_models
 from voltcensus.llm.lm_scoring import score_texts
 from voltcensus.llm.mixing import mix_sources
 from voltcensus.llm.near_duplicates import near_duplicates
+from voltcensus.llm.nearest_vectors import nearest
 from voltcensus.llm.quality_rules import judge, learn_ratios
+from voltcensus.llm.segmentation import decode, encode
 from voltcensus.llm.sharding import assign_shards, number_slots
 from voltcensus.llm.subwords import Vocabulary, load_vocabulary
 from voltcensus.llm.tables import table
@@ -53,6 +55,21 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one by inner product."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two sampled encodings of every document, each with the checksum of the text decoded from it."""
+    vocabulary = piece_vocabulary()
+    encoded = encode(table(spark, folder, "documents").select("doc_id", "text"), vocabulary, "doc_id")
+    restored = decode(encoded.withColumn("pieces", F.col("ids")), vocabulary)
+    checksum = F.crc32(F.col("text").cast("binary")).alias("decoded_crc32")
+    return restored.select("doc_id", "sample", F.col("pieces").alias("ids"), "log_prob", "log_inclusion", checksum)
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many greedy longest-match tokens every document has."""
     return count_tokens(table(spark, folder, "documents").select("doc_id", "text"), piece_vocabulary())

@@ -28,10 +28,9 @@ SAMPLE_BYTES = 2 << 20
 
 def uniform(*parts: np.ndarray | int) -> np.ndarray:
     """Numbers between 0 and 1, both excluded, that depend on all ``parts`` alone."""
-    state = np.uint64(0)
+    state = np.zeros(1, dtype=np.uint64)
     for i, part in enumerate(parts):
-        part = np.asarray(part).astype(np.uint64)
-        state = mix(np.atleast_1d((state ^ part) * BASE + BYTE_CODES[i]))
+        state = mix((state ^ np.asarray(part).astype(np.uint64)) * BASE + BYTE_CODES[i])
     return ((state >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
@@ -188,7 +187,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2,
     ``log_inclusion``: the log-probabilities that one draw gives this
     segmentation, and that it is among the samples given the best value left
     out; weights of exp(log_prob - log_inclusion) make unbiased estimates. A
-    text with fewer segmentations gives all of them. Null and empty texts give
+    text with fewer segmentations gives all of them, but for any whose chances
+    together are below one in 10**12. Null and empty texts give
     one without pieces. Rows with equal keys and texts give equal samples.
     Columns of ``docs`` named like the new ones are replaced.
     """
@@ -236,9 +236,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2,
                 ]
                 yield pa.RecordBatch.from_arrays([*left, *made], names=names)
 
-    schema = StructType(list(rest.schema.fields))
-    for name, kind in zip(added, ["int", "array<int>", "double", "double"], strict=True):
-        schema = schema.add(name, kind)
+    made = StructType.fromDDL("sample int, ids array<int>, log_prob double, log_inclusion double")
+    schema = StructType([*rest.schema.fields, *made.fields])
     keyed = docs.select(*rest.columns, F.xxhash64(F.lit(seed), F.col(key)).alias("_key"), "text")
     return keyed.mapInArrow(sample, schema)
 

@@ -40,7 +40,8 @@ def load_vocabulary(path: str) -> Vocabulary:
 
     Scores of unigram models are log-probabilities. Those of merge-based models
     only rank the pieces; a piece's probability then follows its rank by Zipf's
-    law. Control and unknown pieces get none and are never matched.
+    law, with characters that no merge made in the last rank. Control and
+    unknown pieces get none and are never matched.
     """
     model = SentencePieceProcessor(model_file=path)
     ids = range(model.get_piece_size())
@@ -61,7 +62,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     plain = np.array([bool(p) for p in pieces])
     plain[byte_ids] = False
     if np.array_equal(scores[plain], np.round(scores[plain])):
-        scores = -np.log(ZIPF_SHIFT - scores)
+        scores = -np.log(ZIPF_SHIFT + np.minimum(-scores, len(scores)))
     scores[byte_ids] = scores[plain].min()
     plain[byte_ids] = True
     scores[~plain] = -np.inf
