@@ -11,6 +11,7 @@ on the seed and the row's key, never on how rows are spread over tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,83 +22,140 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from voltcensus.llm.subwords import Lattice, Matcher, Vocabulary, build_lattice, split_units
-from voltcensus.llm.word_arrays import BASE, BYTE_CODES, chunks, gather, mix
+from voltcensus.llm.word_arrays import BASE, BYTE_CODES, chunks, gather, mix, stable_order
 
-SAMPLE_BYTES = 2 << 20
+SAMPLE_BYTES = 1 << 19
+NEGLIGIBLE = 50.0
+"""Segmentations that leave a known one after words of a chance of e**-50 together are not searched."""
 
 
-def uniform(*parts: np.ndarray | int) -> np.ndarray:
-    """Numbers between 0 and 1, both excluded, that depend on all ``parts`` alone."""
-    state = np.zeros(1, dtype=np.uint64)
-    for i, part in enumerate(parts):
-        state = mix((state ^ np.asarray(part).astype(np.uint64)) * BASE + BYTE_CODES[i])
+def _unit_interval(state: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1, both excluded, from mixed 64-bit values."""
     return ((state >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
+def _draws(key: np.uint64, number: int, n: int) -> np.ndarray:
+    """``n`` numbers between 0 and 1 that depend on a text's key and the series' number alone."""
+    series = np.array([number + 1], dtype=np.uint64) * BYTE_CODES[100]
+    return _unit_interval(mix((key ^ series) + np.arange(1, n + 1, dtype=np.uint64) * BASE))
+
+
 class Choices:
-    """The lattice's edges by the place where they end, with the chance that a segmentation arrives by each."""
+    """The lattice's edges by the place where they end, with the chance that a segmentation arrives by each.
+
+    ``likely`` holds one segmentation of each unit, by the best edge into every
+    place from its end; most draws need no more than a look at its chance.
+    """
 
     def __init__(self, lattice: Lattice) -> None:
-        order = np.argsort(lattice.ends, kind="stable")
+        order = stable_order(lattice.ends)
         self.starts, self.ids = lattice.starts[order], lattice.ids[order]
         ends = lattice.ends[order]
         heads = np.flatnonzero(np.append(True, ends[1:] != ends[:-1])[: len(ends)])
         size = np.diff(np.append(heads, len(ends)))
-        weight = lattice.before[self.starts] + lattice.logs[order]
-        weight = np.exp(weight - np.repeat(lattice.before[ends[heads]], size))
-        self.chance = weight / np.repeat(np.add.reduceat(weight, heads), size) if len(heads) else weight
+        self.chance = np.exp(lattice.before[self.starts] + lattice.logs[order] - lattice.before[ends])
         self.sums = np.cumsum(self.chance)
-        self.first = np.zeros(len(lattice.before) + 1, dtype=np.int64)
-        self.size = np.zeros(len(lattice.before) + 1, dtype=np.int64)
+        self.first, self.size, self.best = np.zeros((3, len(lattice.before)), dtype=np.int64)
         self.first[ends[heads]], self.size[ends[heads]] = heads, size
         self.origins, self.finals = lattice.origins, lattice.finals
+        if len(heads):
+            top = np.flatnonzero(self.chance == np.repeat(np.maximum.reduceat(self.chance, heads), size))
+            self.best[ends[top]] = top
+        self.likely, self.rest = self._likely()
+
+    def _likely(self) -> tuple[Sample, np.ndarray]:
+        """Each unit's likely segmentation, and at its places the chance of what remains of it."""
+        at, left, steps = self.finals, np.arange(len(self.finals)), []
+        rest = np.zeros(len(self.first))
+        rest[self.origins] = 1.0
+        while len(left):
+            edge = self.best[at]
+            steps.append((left, at, edge))
+            going = self.starts[edge] > self.origins[left]
+            at, left = self.starts[edge[going]], left[going]
+        for _, at, edge in reversed(steps):
+            rest[at] = self.chance[edge] * rest[self.starts[edge]]
+        count, logs = np.zeros(len(self.finals), dtype=np.int64), np.zeros(len(self.finals))
+        for left, _, edge in steps:
+            count[left] += 1
+            logs[left] += np.log(self.chance[edge])
+        bounds = np.concatenate([[0], np.cumsum(count)])
+        ids = np.empty(bounds[-1], dtype=np.int32)
+        for step, (left, _, edge) in enumerate(steps):
+            ids[bounds[left + 1] - 1 - step] = self.ids[edge]
+        return Sample(ids, bounds, logs), rest
 
     def draw(self, units: np.ndarray, keys: np.ndarray, places: np.ndarray, sample: int) -> Sample:
-        """One segmentation for each use of a unit, drawn backwards from the unit's end."""
-        count, log = np.zeros(len(units), dtype=np.int64), np.zeros(len(units))
-        at, left = self.finals[units], np.arange(len(units))
-        steps = []
+        """One segmentation for each use of a unit.
+
+        It is the likely one by that one's chance, and else drawn backwards
+        from the unit's end with the likely one left out: as long as the draw
+        follows it, the chance of its remainder is cut from the range.
+        """
+        state = mix(keys + places.astype(np.uint64) * BASE + BYTE_CODES[sample])
+        usual = _unit_interval(state) < self.rest[self.finals[units]]
+        count = np.where(usual, np.diff(self.likely.bounds)[units], 0)
+        log = np.where(usual, self.likely.logs[units], 0.0)
+        left, steps = np.flatnonzero(~usual), []
+        at, along = self.finals[units[left]], np.ones(len(left), dtype=bool)
         while len(left):
-            first = self.first[at]
-            target = self.sums[first] - self.chance[first] + uniform(keys[left], places[left], len(steps), sample)
-            edge = np.clip(np.searchsorted(self.sums, target), first, first + self.size[at] - 1)
+            best, first = self.best[at], self.first[at]
+            low = self.sums[first] - self.chance[first]
+            draw = _unit_interval(mix(state[left] + np.array([len(steps) + 1], dtype=np.uint64) * BASE))
+            shifted = (self.sums[best] - low + draw * (1 - self.rest[at])) % 1.0
+            edge = np.searchsorted(self.sums, low + np.where(along, shifted, draw))
+            edge = np.clip(edge, first, first + self.size[at] - 1)
             steps.append((left, self.ids[edge]))
             count[left] += 1
             log[left] += np.log(self.chance[edge])
             at = self.starts[edge]
             going = at > self.origins[units[left]]
-            at, left = at[going], left[going]
+            at, left, along = at[going], left[going], (along & (edge == best))[going]
         bounds = np.concatenate([[0], np.cumsum(count)])
         ids = np.empty(bounds[-1], dtype=np.int32)
+        size = count[usual]
+        inside = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        from_ = np.repeat(self.likely.bounds[units[usual]], size) + inside
+        ids[np.repeat(bounds[:-1][usual], size) + inside] = self.likely.ids[from_]
         for step, (which, pieces) in enumerate(steps):
             ids[bounds[which + 1] - 1 - step] = pieces
         return Sample(ids, bounds, log)
 
+    def _into(self, at: int) -> tuple[list[int], list[float], list[int]]:
+        """The few edges into a place, as plain lists: piece ids, chances and where they start."""
+        edges = slice(int(self.first[at]), int(self.first[at] + self.size[at]))
+        return self.ids[edges].tolist(), self.chance[edges].tolist(), self.starts[edges].tolist()
+
     def trace(self, unit: int, ids: np.ndarray) -> Known:
         """A segmentation of ``unit`` backwards, with the chance of what remains of it after each step."""
-        at, back, chances = self.finals[unit], ids[::-1].tolist(), []
+        at, back, rest = self.finals[unit], ids[::-1].tolist(), [1.0]
+        chances = []
         for piece in back:
-            edge = self.first[at] + np.flatnonzero(self.ids[self.first[at] : self.first[at] + self.size[at]] == piece)[0]
-            chances.append(self.chance[edge])
-            at = self.starts[edge]
-        return Known(back, np.append(np.cumprod(chances[::-1])[::-1], 1.0))
+            pieces, chance, starts = self._into(at)
+            edge = pieces.index(piece)
+            chances.append(chance[edge])
+            at = starts[edge]
+        for chance in reversed(chances):
+            rest.append(rest[-1] * chance)
+        return Known(back, rest[::-1])
 
     def draw_other(self, unit: int, known: list[Known], draws: np.ndarray) -> tuple[np.ndarray, float]:
         """A segmentation of ``unit`` that is not among ``known``, and its log-probability."""
         at, ids, log = self.finals[unit], [], 0.0
         while at > self.origins[unit]:
-            depth = len(ids)
-            edges = np.arange(self.first[at], self.first[at] + self.size[at])
-            weight = self.chance[edges].copy()
+            pieces, chance, starts = self._into(at)
+            weight = list(chance)
             for other in known:
-                here = np.flatnonzero(self.ids[edges] == other.back[depth])
-                weight[here] -= self.chance[edges[here]] * other.rest[depth + 1]
-            sums = np.cumsum(np.maximum(weight, 0.0))
-            edge = edges[min(np.searchsorted(sums, draws[depth] * sums[-1]), len(edges) - 1)]
-            ids.append(self.ids[edge])
-            log += float(np.log(self.chance[edge]))
-            known = [o for o in known if o.back[depth] == ids[-1]]
-            at = self.starts[edge]
+                edge = pieces.index(other.back[len(ids)])
+                weight[edge] = max(weight[edge] - chance[edge] * other.rest[len(ids) + 1], 0.0)
+            left, edge = draws[len(ids)] * sum(weight), 0
+            while edge < len(weight) - 1 and left >= weight[edge]:
+                left -= weight[edge]
+                edge += 1
+            known = [o for o in known if o.back[len(ids)] == pieces[edge]]
+            ids.append(pieces[edge])
+            log += math.log(chance[edge])
+            at = starts[edge]
         return np.array(ids[::-1], dtype=np.int32), log
 
 
@@ -106,7 +164,7 @@ class Known:
     """A segmentation's piece ids from its end, and the chance of what remains after each number of them."""
 
     back: list[int]
-    rest: np.ndarray
+    rest: list[float]
 
 
 @dataclass
@@ -158,8 +216,8 @@ def sample_text(choices: Choices, units: np.ndarray, free: list[Path], top: floa
             if turn not in parent.known:
                 parent.known[turn] = [choices.trace(unit, parent.ids[parent.bounds[turn] : parent.bounds[turn + 1]])]
             known = parent.known[turn]
-            steps = np.arange(choices.finals[unit] - choices.origins[unit])
-            ids, log = choices.draw_other(unit, known, uniform(key, turn, steps, 1000 + number))
+            draws = _draws(key, 2 * number, choices.finals[unit] - choices.origins[unit] + 1)
+            ids, log = choices.draw_other(unit, known, draws)
             known.append(choices.trace(unit, ids))
             head, tail = parent.bounds[turn], path.bounds[turn + 1]
             sizes = np.concatenate([np.diff(parent.bounds[: turn + 1]), [len(ids)], np.diff(path.bounds[turn + 1 :])])
@@ -168,10 +226,10 @@ def sample_text(choices: Choices, units: np.ndarray, free: list[Path], top: floa
             path.logs = np.concatenate([parent.logs[:turn], [log], path.logs[turn + 1 :]])
             left = 1.0 - sum(other.rest[0] for other in known)
             rest = np.log(left) if left > 1e-12 else -np.inf
-            again = uniform(key, turn, len(known), 2000 + number)
-            parent.values[turn] = _below(parent.logs[:turn].sum() + rest, value, again)[0]
+            parent.values[turn] = _below(parent.logs[:turn].sum() + rest, value, draws[-1:])[0]
         sums = np.cumsum(path.logs) - path.logs
-        path.values = _below(sums + _others(path.logs), value, uniform(key, np.arange(len(units)), 3000 + number))
+        near = int(np.searchsorted(-sums, NEGLIGIBLE))
+        path.values = _below(sums[:near] + _others(path.logs[:near]), value, _draws(key, 2 * number + 1, near))
         if number:
             path.values[: turn + 1] = -np.inf
         found.append(path)
@@ -208,7 +266,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2,
                 n = np.diff(units.first)
                 places = np.arange(len(units.uses)) - np.repeat(units.first[:-1], n)
                 free = [choices.draw(units.uses, np.repeat(keys, n), places, s) for s in range(samples)]
-                tops = -np.log(-np.log(uniform(keys, 4000)))
+                tops = -np.log(-np.log(_unit_interval(mix(keys))))
                 rows, paths, limits = [], [], []
                 for text, (a, b) in enumerate(zip(units.first[:-1], units.first[1:], strict=True)):
                     own = [
@@ -258,14 +316,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 part = batch.slice(row, 256)
                 lists = part.column(len(names) - 1)
                 ids = lists.flatten().to_numpy()
-                text, bounds = gather(data, starts[ids], ends[ids])
                 cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-                opening = bounds[cuts[:-1][np.diff(cuts) > 0]]
-                kept = np.ones(len(text), dtype=bool)
-                kept[opening] = False
-                removed = np.concatenate([[0], np.cumsum(np.diff(cuts) > 0)])
-                offsets = pa.py_buffer((bounds[cuts] - removed).astype(np.int32))
-                restored = pa.Array.from_buffers(pa.string(), len(part), [None, offsets, pa.py_buffer(text[kept])])
+                begins = starts[ids]
+                begins[cuts[:-1][np.diff(cuts) > 0]] += 1  # the space before the text
+                text, bounds = gather(data, begins, ends[ids])
+                offsets = pa.py_buffer(bounds[cuts].astype(np.int32))
+                restored = pa.Array.from_buffers(pa.string(), len(part), [None, offsets, pa.py_buffer(text)])
                 yield pa.RecordBatch.from_arrays([*part.columns[:-1], restored], names=names)
 
     ids = F.coalesce("ids", F.array().cast("array<int>")).alias("ids")

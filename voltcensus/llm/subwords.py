@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 from sentencepiece import SentencePieceProcessor
 
-from voltcensus.llm.word_arrays import BASE, BYTE_CODES, IS_WORD, RangeHash
+from voltcensus.llm.word_arrays import BASE, BYTE_CODES, IS_WORD, RangeHash, stable_order
 
 SPACE_MARK = "▁"
 """How the vocabulary writes a space. The character itself, in a text, is spelled in bytes."""
@@ -75,16 +75,23 @@ class Matcher:
     def __init__(self, vocabulary: Vocabulary) -> None:
         self.vocabulary = vocabulary
         spelled = set(vocabulary.byte_ids.tolist())
-        whole = [i for i, p in enumerate(vocabulary.pieces) if p and i not in spelled]
+        # Units have white space at their start alone, so no piece with a space further on is ever needed,
+        # and without those none can match from one unit into the next.
+        whole = [i for i, p in enumerate(vocabulary.pieces) if p and b" " not in p[1:] and i not in spelled]
         data = np.frombuffer(b"".join(vocabulary.pieces[i] for i in whole), dtype=np.uint8)
         sizes = np.array([len(vocabulary.pieces[i]) for i in whole])
         ends = np.cumsum(sizes)
         hashes = RangeHash(data).of(ends - sizes, ends)
         order = np.argsort(hashes)
         self.hashes, self.ids = hashes[order], np.array(whole)[order]
-        self.sizes = np.unique(sizes)
-        self.maybe = np.zeros(1 << FILTER_BITS, dtype=bool)
-        self.maybe[self._short(hashes)] = True
+        self.longest = sizes.max()
+        begins, every = ends - sizes, RangeHash(data)
+        self.place = np.full(1 << FILTER_BITS, -1, dtype=np.int32)
+        self.place[self._short(self.hashes)] = np.arange(len(order))
+        self.prefix = np.zeros(1 << FILTER_BITS, dtype=bool)
+        for size in range(1, self.longest):  # what longer pieces begin with
+            longer = begins[sizes > size]
+            self.prefix[self._short(every.of(longer, longer + size))] = True
 
     @staticmethod
     def _short(hashes: np.ndarray) -> np.ndarray:
@@ -92,17 +99,20 @@ class Matcher:
 
     def match(self, units: Units) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All (start, end, piece id) in the buffer of ``units``, byte pieces where a character has no piece."""
-        hashed = RangeHash(units.data)
-        room = np.repeat(units.ends, units.ends - units.starts) - np.arange(len(units.data))
-        at = np.arange(len(units.data))
-        found = []
-        for size in self.sizes:
-            at = at[room[at] >= size]
-            hashes = hashed.of(at, at + size)
-            hit = np.flatnonzero(self.maybe[self._short(hashes)])
-            place = np.minimum(np.searchsorted(self.hashes, hashes[hit]), len(self.hashes) - 1)
-            same = self.hashes[place] == hashes[hit]
+        sums = RangeHash(units.data)
+        at, found = np.arange(len(units.data)), []
+        for size in range(1, self.longest + 1):
+            at = at[: np.searchsorted(at, len(units.data) - size, side="right")]
+            hashes = sums.of(at, at + size)
+            short = self._short(hashes)
+            place = self.place[short]
+            hit = np.flatnonzero(place >= 0)
+            place, wanted = place[hit], hashes[hit]
+            other = np.flatnonzero(self.hashes[place] != wanted)  # two pieces may share a short hash
+            place[other] = np.minimum(np.searchsorted(self.hashes, wanted[other]), len(self.hashes) - 1)
+            same = self.hashes[place] == wanted
             found.append((at[hit[same]], np.full(same.sum(), size), self.ids[place[same]]))
+            at = at[self.prefix[short]]
         starts, sizes, ids = (np.concatenate(x) for x in zip(*found, strict=True))
         lead = np.flatnonzero((units.data & 0xC0) != 0x80)
         char = np.cumsum((units.data & 0xC0) != 0x80) - 1
@@ -177,7 +187,7 @@ def build_lattice(matcher: Matcher, units: Units) -> Lattice:
     unit = number[starts]
     logs = matcher.vocabulary.logs[ids]
     depth = starts - units.starts[unit]
-    order = np.argsort(depth.astype(np.int32), kind="stable")
+    order = stable_order(depth)
     starts, ends, ids, logs, depth = starts[order] + unit[order], ends[order] + unit[order], ids[order], logs[order], depth[order]
     origins = units.starts + np.arange(len(units.starts))
     before = np.full(len(units.data) + len(units.starts), -np.inf)

@@ -31,6 +31,16 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def stable_order(values: np.ndarray) -> np.ndarray:
+    """What ``np.argsort`` gives for numbers from 0, by 16 bits at a time, for which numpy sorts in linear time."""
+    order = np.argsort((values & 0xFFFF).astype(np.uint16), kind="stable")
+    shift = 16
+    while len(values) and values.max() >> shift:
+        order = order[np.argsort((values[order] >> shift & 0xFFFF).astype(np.uint16), kind="stable")]
+        shift += 16
+    return order
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
     """The powers 0 to n - 1 of ``base`` modulo 2**64."""
     out = np.full(n, base, dtype=np.uint64)
