@@ -73,7 +73,7 @@ class RangeHash:
     def __init__(self, data: np.ndarray) -> None:
         n = len(data) + 1
         if len(RangeHash._up) < n:
-            size = max(n, CHUNK_BYTES)
+            size = 1 << (n - 1).bit_length()
             RangeHash._up, RangeHash._down = powers(BASE, size), powers(INVERSE, size)
         self.sums = np.zeros(n, dtype=np.uint64)
         codes = BYTE_CODES[data] if data.dtype == np.uint8 else mix(data.astype(np.uint64) + BASE)
