@@ -57,6 +57,22 @@ FILES = {
 }
 
 
+def ends_inside(line: str, inside: bool) -> bool:
+    """Whether a line ends inside a quoted field, character by character."""
+    start, i = not inside, 0
+    while i < len(line):
+        if inside:
+            if line[i] == '"' and line[i + 1 : i + 2] == '"':
+                i += 1
+            elif line[i] == '"':
+                inside = False
+        elif line[i] == '"' and start:
+            inside = True
+        start = not inside and line[i] == ","
+        i += 1
+    return inside
+
+
 def brute_force_stats(data: bytes) -> dict:
     """Line statistics by a plain sequential scan of the bytes."""
     bom = data.startswith(b"\xef\xbb\xbf")
@@ -72,8 +88,7 @@ def brute_force_stats(data: bytes) -> dict:
             continuation += 1
         elif i > 0 and line in ("", "\r"):
             blank += 1
-        if line.count('"') % 2:
-            inside = not inside
+        inside = ends_inside(line, inside)
     return {
         "lines": len(lines), "blank_lines": blank, "continuation_lines": continuation,
         "records": len(lines) - 1 - blank - continuation,
@@ -180,9 +195,8 @@ def test_single_line_records_split_across_tasks(spark, tmp_path):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        files = scan_lines(spark, folder)
-        assert files.first()["continuation_lines"] == 0
-        records = read_records(spark, folder, files=files)
+        assert scan_lines(spark, folder).first()["continuation_lines"] == 0
+        records = read_records(spark, folder)
         assert records.rdd.getNumPartitions() > 1
         got = collections.Counter(tuple(r[c] for c in COLUMNS) for r in records.collect())
     finally:
@@ -222,6 +236,40 @@ def test_lines_of_only_spaces_are_records(spark, tmp_path):
     content = "VIN (1-10)\n \n\t\nV1\n\n"
     folder = write_files(tmp_path / "spaces", {"spaces.csv": content})
     stats = scan_lines(spark, folder).first()
-    assert (stats["records"], stats["blank_lines"], stats["space_lines"]) == (3, 1, 2)
+    assert (stats["records"], stats["blank_lines"]) == (3, 1)
     got = sorted(r["VIN"] for r in read_records(spark, folder).collect())
     assert got == sorted(r[0] for r in brute_force_records(content.encode("utf-8")))
+
+
+def test_quoted_line_breaks_do_not_keep_a_file_in_one_task(spark, tmp_path):
+    # Made-up file with one quoted line break, a quoted CR, mixed line ends and quotes inside unquoted fields.
+    rows = [_record(HEADER, VIN=f"S{i:04d}", Electric_Utility="LINE\nBREAK" if i == 9 else "PLAIN") for i in range(300)]
+    rows[4] = _record(HEADER, VIN="CR", Electric_Utility="X").replace(",X,", ',"PACIFI\rCORP",')
+    rows[5] = _record(HEADER, VIN="INCH", Electric_Utility="X").replace(",X,", ',PACIFIC 6" CORP,')
+    content = HEADER + "\n" + "".join(row + ("\r\n" if i % 3 else "\n") for i, row in enumerate(rows))
+    folder = write_files(tmp_path / "mixed", {"mixed.csv": content})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        for records in (read_records(spark, folder), read_positional(spark, folder)):
+            assert records.rdd.getNumPartitions() > 2
+            got = records.collect()
+            assert len(got) == 300 == scan_lines(spark, folder).first()["records"]
+            by_vin = {r["VIN"]: r for r in got}
+            assert by_vin["CR"]["Electric_Utility"] == "PACIFI\rCORP"
+            assert by_vin["INCH"]["Electric_Utility"] == 'PACIFIC 6" CORP'
+            assert by_vin["S0009"]["Electric_Utility"] == "LINE\nBREAK"
+            assert not any((r["Census_Tract"] or "").endswith("\r") for r in got)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_file_names_are_read_literally(spark, tmp_path):
+    folder = write_files(tmp_path / "brackets", {
+        "drop [1].csv": HEADER + "\n" + _record(HEADER, VIN="bracket") + "\n",
+        "drop 1.csv": HEADER + "\n" + _record(HEADER, VIN="plain") + "\n",
+    })
+    assert sorted(r["VIN"] for r in read_records(spark, folder).collect()) == ["bracket", "plain"]
+    one = read_records(spark, os.path.join(folder, "drop [1].csv")).collect()
+    assert [r["VIN"] for r in one] == ["bracket"]
+    assert read_records(spark, os.path.join(folder, "drop*.csv")).count() == 2

@@ -1,9 +1,9 @@
 """Generated delivered files: statistics and records equal a sequential parse.
 
 Each example writes made-up files with random headers (subsets, orders, an
-extra and a lower-cased name), fields holding commas, quotes and line breaks,
-blank lines, short and long rows, LF or CRLF line ends and an optional
-byte-order mark, then reads them with small splits so that files span several
+extra and a lower-cased name), fields holding commas, quotes, line breaks and
+carriage returns, unquoted fields with quotes inside, blank lines, short and
+long rows, LF and CRLF line ends, also mixed, and an optional byte-order mark, then reads them with small splits so that files span several
 tasks.
 """
 
@@ -24,7 +24,7 @@ from voltcensus.schema import COLUMNS, FIELDS
 from voltcensus.sources.csv_files import read_records, scan_lines
 
 HEADERS = [h for h, _, _ in FIELDS]
-FIELD_TEXT = st.text(alphabet=["a", "Z", " ", ",", '"', "\n", "7", "é"], max_size=6)
+FIELD_TEXT = st.text(alphabet=["a", "Z", " ", ",", '"', "\n", "\r", "7", "é"], max_size=6)
 
 
 @st.composite
@@ -34,25 +34,24 @@ def delivered_file(draw):
         names = names + ["Review Status"]
     if draw(st.booleans()):
         names = [n.lower() if n == "City" else n for n in names]
-    crlf = draw(st.booleans())
-    ending = "\r\n" if crlf else "\n"
-    lines = [_row(names, ending)]
+    endings = draw(st.sampled_from([["\n"], ["\r\n"], ["\n", "\r\n"]]))
+    lines = [_row(names)]
     for _ in range(draw(st.integers(0, 25))):
         if draw(st.integers(0, 9)) == 0:
             lines.append("")
             continue
         width = len(names) + draw(st.sampled_from([0, 0, 0, -1, 1]))
         fields = [draw(FIELD_TEXT) for _ in range(max(width, 1))]
-        lines.append(_row(fields, ending))
+        stray = 'a"b",' if draw(st.integers(0, 5)) == 0 else ""
+        lines.append(stray + _row(fields))
     bom = "\ufeff" if draw(st.booleans()) else ""
-    return bom + ending.join(lines) + ending
+    return bom + "".join(line + draw(st.sampled_from(endings)) for line in lines)
 
 
-def _row(fields, ending: str) -> str:
+def _row(fields) -> str:
     out = io.StringIO()
     csv.writer(out, lineterminator="").writerow(fields)
-    # Line breaks inside quoted fields use the file's own line ending.
-    return out.getvalue().replace("\n", ending) if ending == "\r\n" else out.getvalue()
+    return out.getvalue()
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

@@ -27,7 +27,7 @@ def test_ingest_golden_rows(spark, tmp_path):
 def test_lines_and_records_disagree_on_blank_lines(spark, tmp_path):
     source = write_files(tmp_path / "in", {"blank.csv": SAMPLE_CSV + "\n"})
     table = str(tmp_path / "table")
-    with pytest.raises(ReconciliationError, match="source_rows: 4, table_rows: 3"):
+    with pytest.raises(ReconciliationError, match="source_rows = 4, table_rows = 3"):
         ingest(spark, source, table, by="lines")
     assert read_table(spark, table).count() == 3  # the rows stay
     row = ingest(spark, source, str(tmp_path / "other"), by="records")
@@ -44,7 +44,7 @@ def test_append_twice_commits_then_fails(spark, tmp_path):
     source = write_files(tmp_path / "in", {"sample.csv": SAMPLE_CSV})
     table = str(tmp_path / "table")
     ingest(spark, source, table, mode="append")
-    with pytest.raises(ReconciliationError, match="source_rows: 3, table_rows: 6"):
+    with pytest.raises(ReconciliationError, match="source_rows = 3, table_rows = 6"):
         ingest(spark, source, table, mode="append")
     assert read_table(spark, table).count() == 6
 
@@ -69,7 +69,7 @@ def test_bad_row_late_in_file_keeps_table_unchanged(spark, tmp_path):
             load(spark, bad, table, mode=mode)
         assert _bag(read_table(spark, table)) == sorted(SAMPLE_TYPED)
     # The same value in DOL Vehicle ID (a bigint) loads.
-    wide = SAMPLE_ROWS[0].replace(",127175366,", ",2147483648,")
+    wide = SAMPLE_ROWS[0].replace(",104000001,", ",2147483648,")
     fine = write_files(tmp_path / "fine", {"fine.csv": HEADER + "\n" + wide + "\n"})
     load(spark, fine, table)
     assert read_table(spark, table).where("DOL_Vehicle_ID = 2147483648").count() == 1
@@ -102,9 +102,9 @@ def test_folder_binds_each_file_by_its_header(spark, tmp_path):
 
 def test_per_file_check(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": SAMPLE_CSV, "b.csv": SAMPLE_CSV + "\n", "c.csv": HEADER + "\n"})
-    files = scan_source(spark, source)
-    segment = load(spark, source, str(tmp_path / "t0"), files=files)
-    got = {r["file_name"]: tuple(r)[1:] for r in per_file_check(spark, files, segment).collect()}
+    scan = scan_source(spark, source)
+    segment = load(spark, source, str(tmp_path / "t0"), scan=scan)
+    got = {r["file_name"]: tuple(r)[1:] for r in per_file_check(spark, scan.files, segment).collect()}
     assert got == {"a.csv": (3, 3, 3, True), "b.csv": (4, 3, 3, False), "c.csv": (0, 0, 0, True)}
     with pytest.raises(ReconciliationError):
         ingest(spark, source, str(tmp_path / "t1"), by="lines")
@@ -113,7 +113,7 @@ def test_per_file_check(spark, tmp_path):
 
 def test_missing_source_raises_file_not_found(spark, tmp_path):
     missing = str(tmp_path / "absent.csv")
-    with pytest.raises(FileNotFoundError, match="does not exist"):
+    with pytest.raises(FileNotFoundError, match="no such source"):
         ingest(spark, missing, str(tmp_path / "table"))
     with pytest.raises(FileNotFoundError):
         bulk_load(spark, missing, str(tmp_path / "table"))
@@ -139,12 +139,36 @@ def test_bad_arguments_fail_before_any_write(spark, tmp_path):
 
 
 def test_bulk_load_each_keeps_only_clean_files(spark, tmp_path):
-    from voltcensus.plans.ingest import bulk_load_each
+    from voltcensus.plans.ingest import RejectedFilesError, bulk_load_each
 
     # Made-up second file with text in Model Year; the first file is clean.
     junk = SAMPLE_ROWS[2].replace(",2021,", ",not a year,")
     source = write_files(tmp_path / "in", {"good.csv": SAMPLE_CSV, "bad.csv": SAMPLE_CSV + junk + "\n"})
     table = str(tmp_path / "table")
-    verdict = {r["file_path"].rsplit("/", 1)[-1]: r["loaded"] for r in bulk_load_each(spark, source, table).collect()}
-    assert verdict == {"good.csv": True, "bad.csv": False}
+    with pytest.raises(RejectedFilesError, match="1 files .*: bad.csv$"):
+        bulk_load_each(spark, source, table)
     assert _bag(read_table(spark, table)) == sorted(SAMPLE_TYPED)
+    assert bulk_load_each(spark, source + "/good.csv", table).first()["loaded"]
+
+
+def test_second_append_passes_its_own_check(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"a.csv": SAMPLE_CSV, "b.csv": SAMPLE_CSV})
+    table = str(tmp_path / "table")
+    for rows in (6, 12):
+        row = ingest(spark, source, table, by="files")
+        assert (row["source_records"], row["table_rows"], row["matches"]) == (6, 6, True)
+        assert read_table(spark, table).count() == rows
+
+
+def test_restarted_append_adds_nothing_twice(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"sample.csv": SAMPLE_CSV})
+    table = str(tmp_path / "table")
+    for _ in range(2):
+        assert ingest(spark, source, table, by="files", load_id="2025-03-01")["table_rows"] == 3
+        assert read_table(spark, table).count() == 3
+
+
+def test_zero_byte_file_fails_the_check(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"sample.csv": SAMPLE_CSV, "zero.csv": b""})
+    with pytest.raises(ReconciliationError, match="without even a header: .*zero.csv"):
+        ingest(spark, source, str(tmp_path / "table"))

@@ -50,4 +50,4 @@ def test_report_job_logs_a_summary_per_report(spark, tmp_path, caplog):
     lines = [r.getMessage() for r in caplog.records if r.name == "voltcensus.plans.pipeline"]
     assert len(lines) == 4
     assert any(line.startswith("cars_per_city: 3 rows, 2 columns") for line in lines)
-    assert any(line.startswith("top_three_vehicles: 2 rows, 3 columns, first rows ['TESLA|MODEL 3|2'") for line in lines)
+    assert any(line.startswith("top_three_vehicles: 2 rows, 3 columns, first rows ['VOLTARA|ARC 3|2'") for line in lines)

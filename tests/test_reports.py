@@ -22,10 +22,10 @@ def rows(df):
 
 
 def test_sample_reports(sample):
-    assert sorted(rows(reports.cars_per_city(sample))) == [("Eugene", 1), ("San Diego", 1), ("Yakima", 1)]
-    assert rows(reports.top_three_vehicles(sample)) == [("TESLA", "MODEL 3", 2), ("VOLVO", "S60", 1)]
+    assert sorted(rows(reports.cars_per_city(sample))) == [("Istdale", 1), ("Lorvale", 1), ("Orton", 1)]
+    assert rows(reports.top_three_vehicles(sample)) == [("VOLTARA", "ARC 3", 2), ("HALDEN", "H60", 1)]
     assert sorted(rows(reports.top_vehicle_per_postal_code(sample))) == [
-        ("92101", "TESLA", "MODEL 3", 1), ("97404", "VOLVO", "S60", 1), ("98908", "TESLA", "MODEL 3", 1)
+        ("91001", "VOLTARA", "ARC 3", 1), ("97001", "HALDEN", "H60", 1), ("98001", "VOLTARA", "ARC 3", 1)
     ]
     assert sorted(rows(reports.cars_per_model_year(sample))) == [(2019, 1), (2020, 1), (2021, 1)]
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from voltcensus.sources.sinks import read_year_partitions, write_parquet, write_year_partitions
 
 
@@ -48,3 +50,12 @@ def test_only_null_years_read_back_as_empty(spark, tmp_path):
     write_year_partitions(spark.createDataFrame([(None, 4)], "Model_Year int, num_cars bigint"), path)
     back = read_year_partitions(spark, path, 2000, 2030)
     assert back.count() == 0 and back.columns == ["Model_Year", "num_cars"]
+
+
+def test_failed_report_keeps_the_earlier_one(spark, tmp_path):
+    path = str(tmp_path / "report")
+    write_parquet(spark.range(3), path)
+    failing = spark.range(1000).selectExpr("if(id = 999, raise_error('made to fail'), id) as id")
+    with pytest.raises(Exception, match="made to fail"):
+        write_parquet(failing, path)
+    assert spark.read.parquet(path).count() == 3

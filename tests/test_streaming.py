@@ -78,3 +78,31 @@ def test_state_partitions_leave_the_session_alone(spark, tmp_path):
     start_city_counts(spark, table, str(tmp_path / "city"), str(tmp_path / "c"), state_partitions=2).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert spark.read.parquet(str(tmp_path / "city")).count() == 3
+
+
+def test_no_file_is_lost_for_age_name_or_a_second_stream(spark, tmp_path):
+    import os
+    import time
+
+    table, folders = str(tmp_path / "table"), [str(tmp_path / "north"), str(tmp_path / "south [2]")]
+    for folder in folders:
+        write_files(folder, {"new [1].csv": SAMPLE_CSV, "OLD.CSV": SAMPLE_CSV})
+        month_ago = time.time() - 30 * 86_400
+        os.utime(os.path.join(folder, "OLD.CSV"), (month_ago, month_ago))
+    for n, folder in enumerate([folders[0], str(tmp_path / "south*")]):
+        for _ in range(2):  # the second start finds nothing new
+            start_ingest(spark, folder, table, str(tmp_path / f"ckpt-{n}"), max_files_per_batch=1).awaitTermination()
+    assert read_table(spark, table).count() == 12
+
+
+def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
+    from voltcensus.plans.ingest import load
+
+    table, drop = str(tmp_path / "table"), write_files(tmp_path / "drop", {"all.csv": SAMPLE_CSV})
+    one = write_files(tmp_path / "one", {"one.csv": HEADER + "\n" + SAMPLE_ROWS[0] + "\n"})
+    for mode, source, rows in (("append", drop, 3), ("replace", one, 1), ("append", drop, 4)):
+        load(spark, source, table, mode=mode)
+        for name, start in (("city", start_city_counts), ("years", start_year_partitions)):
+            start(spark, table, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), state_partitions=2).awaitTermination()
+        assert spark.read.parquet(str(tmp_path / "city")).selectExpr("sum(num_electric_cars)").first()[0] == rows
+        assert read_year_partitions(spark, str(tmp_path / "years")).selectExpr("sum(num_cars)").first()[0] == rows

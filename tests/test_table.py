@@ -94,18 +94,38 @@ def test_staged_rows_are_invisible(spark, tmp_path):
 
     location = _location(tmp_path)
     append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
-    _write_staged(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
+    _write_staged(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA), "seg-stopped")
     assert read_table(spark, location).count() == 3
 
 
 def test_registered_table_answers_sql(spark, tmp_path):
     from voltcensus.sources.table import register_table
 
-    location = _location(tmp_path)
+    location = _location(tmp_path, "it's a table")
     register_table(spark, "registrations_under_test", location)
     assert spark.sql("SELECT COUNT(*) FROM registrations_under_test").first()[0] == 0
     append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
     spark.sql("REFRESH TABLE registrations_under_test")
     got = spark.sql("SELECT City, COUNT(*) FROM registrations_under_test GROUP BY City").collect()
-    assert sorted(tuple(r) for r in got) == [("Eugene", 1), ("San Diego", 1), ("Yakima", 1)]
+    assert sorted(tuple(r) for r in got) == [("Istdale", 1), ("Lorvale", 1), ("Orton", 1)]
     spark.sql("DROP TABLE registrations_under_test")
+
+
+def test_replace_is_published_by_one_rename(spark, tmp_path, monkeypatch):
+    from voltcensus.sources.fs import FileSystem
+
+    location = _location(tmp_path)
+    append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
+    seen = []
+    rename = FileSystem.rename
+
+    def watched(self, source, target):
+        seen.append(read_table(spark, location).count())
+        rename(self, source, target)
+        seen.append(read_table(spark, location).count())
+
+    monkeypatch.setattr(FileSystem, "rename", watched)
+    one = spark.createDataFrame(SAMPLE_TYPED[:1], TABLE_SCHEMA)
+    assert replace(spark, location, one, load_id="monthly")
+    assert seen == [3, 1]
+    assert replace(spark, location, one, load_id="monthly") is None

@@ -88,6 +88,11 @@ def converts(text: Column, sql_type: str) -> Column:
     )
 
 
+def in_range(text: Column, sql_type: str) -> Column:
+    """False only for a whole number that does not fit ``sql_type``."""
+    return converts(text, sql_type) | (whole_number_text(text) == F.lit(""))
+
+
 def lenient_integer(
     text: Column, sql_type: str = "int", column_name: str = "value", *, number: Column | None = None
 ) -> Column:

@@ -62,7 +62,8 @@ def require_match(result: DataFrame) -> Row:
     source_column = result.columns[0]
     if not row["matches"]:
         raise ReconciliationError(
-            f"Row count mismatch: (source {source_column}: {row[source_column]}, table_rows: {row['table_rows']})"
+            f"the table does not hold what its source does: {source_column} = {row[source_column]}, "
+            f"table_rows = {row['table_rows']}"
         )
     return row
 
@@ -92,8 +93,8 @@ def require_files_match(per_file: DataFrame) -> None:
     if bad:
         row = bad[0]
         raise ReconciliationError(
-            f"Row count mismatch in {row['file_name']}: "
-            f"(source_records: {row['source_records']}, table_rows: {row['table_rows']})"
+            f"the table does not hold what {row['file_name']} does: source_records = {row['source_records']}, "
+            f"table_rows = {row['table_rows']}"
         )
 
 

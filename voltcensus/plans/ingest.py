@@ -7,10 +7,10 @@ and any integer field that does not convert fails the load. :func:`ingest`
 is the full step a scheduler runs: create the table if absent, load, then
 reconcile the table against its source and raise on a mismatch.
 
-Cost per ingest, on a source of N bytes: one text scan of N for line counts
-and headers (its per-file result is checkpointed to the shared folder, so it
-is never recomputed), one CSV parse of N feeding the write, and one scan of
-the table's row count. Each written row carries the file it came from in a
+Cost per ingest, on a source of N bytes: one text scan of N for line counts,
+quote states and headers (its small result is checkpointed to the shared
+folder, so it is never recomputed), one CSV parse of N feeding the write, and
+one scan of the table's row count. Each written row carries the file it came from in a
 lineage column outside the declared schema, so a per-file reconciliation
 reads one column of the new segment instead of parsing the source again.
 """
@@ -18,6 +18,7 @@ reads one column of the new segment instead of parsing the source again.
 from __future__ import annotations
 
 import logging
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import converts, type_records
 from voltcensus.operators.reconcile import (
+    ReconciliationError,
     per_file_reconciliation,
     reconciliation,
     require_files_match,
@@ -33,44 +35,61 @@ from voltcensus.operators.reconcile import (
     source_record_total,
 )
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS, SOURCE_FILE_COLUMN
-from voltcensus.session import shared_root
-from voltcensus.sources.csv_files import read_positional, read_records, scan_lines
-from voltcensus.sources.table import create_table, read_table, rows_per_source_file, write
+from voltcensus.sources.csv_files import file_statistics, read_positional, read_records, require_paths, scan_splits
+from voltcensus.sources.table import committed_segment, create_table, read_table, rows_per_source_file, write
 
 log = logging.getLogger(__name__)
 
+# How many rejected files an error names.
+NAMED_FILES = 20
 
-def scan_source(spark: SparkSession, source: str | list[str]) -> DataFrame:
-    """Per-file line statistics of ``source``, materialized in the shared folder."""
-    shared_root(spark)
-    return scan_lines(spark, source).checkpoint()
 
+class SourceScan(NamedTuple):
+    """What one pass over a source's text found, per split and per file."""
 
-def _with_lineage(records: DataFrame, *, strict: bool = False) -> DataFrame:
+    splits: DataFrame
+    files: DataFrame
+
+
+def scan_source(spark: SparkSession, source: str | list[str]) -> SourceScan:
+    """Line statistics of ``source``, materialized in the shared folder.
+
+    A file without a single byte lacks even its header and raises :class:`ReconciliationError`.
+    """
+    splits = scan_splits(spark, source)
+    files = file_statistics(splits).checkpoint()
+    listed = spark.read.text(require_paths(spark, source)).inputFiles()
+    if len(listed) > files.count():  # only a file without lines gives no row
+        found = {row["file_path"].rpartition("/")[2] for row in files.select("file_path").toLocalIterator()}
+        empty = sorted({path.rpartition("/")[2] for path in listed} - found)
+        raise ReconciliationError(f"{len(listed) - len(found)} source files without even a header: {empty[:NAMED_FILES]}")
+    return SourceScan(splits, files)
+
+
+def typed_with_source(records: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Typed table rows of text records, with the file each came from."""
     typed = type_records(records, strict=strict, keep=["file_path"])
     return typed.withColumnRenamed("file_path", SOURCE_FILE_COLUMN)
 
 
-def conformed_rows(spark: SparkSession, source: str | list[str], files: DataFrame | None = None,
-                   multiline: bool | None = None) -> DataFrame:
+def conformed_rows(spark: SparkSession, source: str | list[str], scan: SourceScan | None = None) -> DataFrame:
     """Typed table rows for every record under ``source``, with their source file."""
-    return _with_lineage(read_records(spark, source, files=files, multiline=multiline))
+    return typed_with_source(read_records(spark, source, splits=scan and scan.splits))
 
 
 def load(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
-         files: DataFrame | None = None, multiline: bool | None = None, load_id: str | None = None) -> str | None:
+         scan: SourceScan | None = None, load_id: str | None = None) -> str | None:
     """Write every record under ``source`` to ``table`` as one all-or-nothing step.
 
     ``mode`` is ``'append'`` or ``'replace'``. The table is created if absent.
     A failure (for example an in-form integer out of range) re-raises and
-    leaves the table as it was. Returns the segment written (None when an
-    append with ``load_id`` was already committed).
+    leaves the table as it was. Returns the segment written (None when a load
+    with ``load_id`` was already committed).
     """
     create_table(spark, table)
-    rows = conformed_rows(spark, source, files, multiline)
-    if mode == "append":
-        return write(spark, table, rows, mode, load_id=load_id)
-    return write(spark, table, rows, mode)
+    if load_id is not None and committed_segment(spark, table, load_id):
+        return None
+    return write(spark, table, conformed_rows(spark, source, scan), mode, load_id=load_id)
 
 
 def bulk_load(spark: SparkSession, source: str | list[str], table: str, *, sep: str = ",",
@@ -82,10 +101,14 @@ def bulk_load(spark: SparkSession, source: str | list[str], table: str, *, sep:
     left unchanged. Returns the segment written.
     """
     create_table(spark, table)
-    rows = _with_lineage(read_positional(spark, source, sep=sep, header=header), strict=True)
+    rows = typed_with_source(read_positional(spark, source, sep=sep, header=header), strict=True)
     return write(spark, table, rows, "append")
 
 
+class RejectedFilesError(ValueError):
+    """Some files held values that do not convert and were left out of a strict load."""
+
+
 def bulk_load_each(spark: SparkSession, source: str | list[str], table: str, *, sep: str = ",",
                    header: bool = True) -> DataFrame:
     """Strictly load every file under ``source`` on its own terms, in two jobs.
@@ -93,24 +116,23 @@ def bulk_load_each(spark: SparkSession, source: str | list[str], table: str, *,
     A file loads only if every integer field in it converts, as with
     :func:`bulk_load` per file; the files that pass are appended together in
     one all-or-nothing step. The first job checks all files at once (one
-    boolean per file, aggregated before the shuffle), the second parses and
-    writes only the clean files. Returns ``file_path, loaded`` per file.
+    boolean per file, aggregated before the shuffle), the second parses again
+    and writes only the clean files. Returns ``file_path, loaded`` per file if
+    all were loaded; otherwise, once the clean files are in the table, it
+    raises :class:`RejectedFilesError` with the first names and their number.
     """
     create_table(spark, table)
-    shared_root(spark)
     raw = read_positional(spark, source, sep=sep, header=header)
     clean_row = F.lit(True)
     for column in INTEGER_COLUMNS:
         clean_row = clean_row & converts(F.col(column), COLUMN_TYPES[column])
-    verdict = (
-        raw.groupBy("file_path")
-        .agg(F.bool_and(clean_row).alias("loaded"))
-        .checkpoint()
-    )
-    clean = [unquote(r["file_path"]) for r in verdict.where(F.col("loaded")).select("file_path").collect()]
-    if clean:
-        rows = _with_lineage(read_positional(spark, clean, sep=sep, header=header), strict=True)
-        write(spark, table, rows, "append")
+    verdict = raw.groupBy("file_path").agg(F.bool_and(clean_row).alias("loaded")).checkpoint()
+    clean = raw.join(verdict.where("loaded"), "file_path", "left_semi")
+    write(spark, table, typed_with_source(clean, strict=True), "append")
+    rejected = verdict.where("not loaded")
+    names = [unquote(r["file_path"].rpartition("/")[2]) for r in rejected.orderBy("file_path").take(NAMED_FILES)]
+    if names:
+        raise RejectedFilesError(f"{rejected.count()} files hold values that do not convert: {', '.join(names)}")
     return verdict
 
 
@@ -138,27 +160,33 @@ def per_file_check(spark: SparkSession, files: DataFrame, segment: str | None) -
 
 
 def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
-           by: str = "lines", multiline: bool | None = None) -> Row:
+           by: str = "lines", load_id: str | None = None) -> Row:
     """Create ``table`` if absent, load ``source`` into it, then reconcile.
 
     ``by='lines'`` compares the whole table with the source's physical lines
     minus one header per file; ``by='records'`` compares it with the CSV
-    records; ``by='files'`` compares records and contributed rows per file.
+    records; ``by='files'`` compares each file's records with the rows that
+    this load added for it, which also suits appends to a table with rows.
     A mismatch raises :class:`ReconciliationError` after the load has
-    committed. Returns the reconciliation row.
+    committed. Returns the reconciliation row, for ``'files'`` the totals.
+
+    With ``load_id`` the job can be started again after a stop at any moment:
+    a load that is already in the table is checked but not repeated.
     """
     if by not in ("lines", "records", "files"):
         raise ValueError(f"by must be 'lines', 'records' or 'files', got {by!r}")
     if mode not in ("append", "replace"):
         raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
-    files = scan_source(spark, source)
-    segment = load(spark, source, table, mode=mode, files=files, multiline=multiline)
+    scan = scan_source(spark, source)
+    segment = load(spark, source, table, mode=mode, scan=scan, load_id=load_id)
     if by == "lines":
-        row = check_lines(spark, files, table)
+        row = check_lines(spark, scan.files, table)
     elif by == "records":
-        row = check_records(spark, files, table)
+        row = check_records(spark, scan.files, table)
     else:
-        require_files_match(per_file_check(spark, files, segment))
-        row = check_records(spark, files, table)
+        per_file = per_file_check(spark, scan.files, segment or committed_segment(spark, table, load_id)).checkpoint()
+        require_files_match(per_file)
+        totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("source_records", "table_rows")]
+        row = per_file.agg(*totals, F.lit(True).alias("matches")).first()
     log.info("Load reconciled: %s", row.asDict())
     return row

@@ -17,10 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltcensus.functions.conform import blank_to_null, conform, map_columns, parse_integers
+from voltcensus.functions.conform import blank_to_null, conform, map_columns, parse_integers, type_records
 from voltcensus.operators.frequency import tie_break
 from voltcensus.operators.summary import summarize
-from voltcensus.plans import reports
+from voltcensus.plans import register, reports
 from voltcensus.schema import COLUMNS, INTEGER_COLUMNS
 from voltcensus.session import new_location
 from voltcensus.sources.sinks import read_year_partitions, write_year_partitions
@@ -339,3 +339,9 @@ FROM ev_table
 WHERE Model_Year BETWEEN {YEAR_RANGE_DEFAULT[0]} AND {YEAR_RANGE_DEFAULT[1]}
 GROUP BY Model_Year
 """
+
+
+def current_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vehicle once, as the last snapshot that holds it shows it."""
+    typed = type_records(snapshot_records(spark, data_dir), keep=["source_file"])
+    return register.current_register(typed, "source_file", new_location(spark, "records-without-id"))

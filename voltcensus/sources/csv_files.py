@@ -1,322 +1,364 @@
 """Reading delivered CSV files.
 
-Two passes, each a plain Spark scan:
-
-1. :func:`scan_lines` reads the files as text, one row per physical line, and
-   returns one row per file: its line count, header line, the number of blank
-   lines and of continuation lines (lines that start inside a quoted field),
-   the resulting number of CSV records, and whether the file uses CRLF line
-   ends or starts with a byte-order mark. Quote state is tracked per file
-   split inside the scan tasks (an Arrow batch function), as a summary for
-   both possible starting states; the per-split summaries are then chained
-   per file in a small aggregate. No line is shuffled and no file is gathered
-   into one task, so a single huge file splits like any other text.
-
-2. :func:`read_records` parses the records with Spark's CSV reader and binds
-   each file by its own header: files are grouped by their exact header line,
-   each group is read with a positional schema, and fields are picked by exact,
-   case-sensitive header name. A header that is missing or spelled differently
-   gives NULL; a value can never land under another header's column. Files
-   whose records never span lines are parsed line by line, so a large file
-   splits across tasks; only files with quoted line breaks are parsed whole.
+Both passes read files as text in splits, so a single large file is shared by
+many tasks whatever its records hold:
+
+1. :func:`scan_splits` finds out, for every split and for both possible states
+   at its start (inside a quoted field or not), how it ends and what it counts.
+   Chained per file these few rows give each split's true starting state, and
+   :func:`file_statistics` sums them to one row per file.
+
+2. :func:`read_records` and :func:`read_positional` join lines into records
+   inside each split, put the few records that cross a split's edge together
+   from their parts, and parse each record with ``from_csv``.
 
 CSV dialect: comma separator, double quotes, doubled quotes inside quoted
-fields, quoted fields may span lines; blank lines are not records; a CR before
-LF and a leading byte-order mark are not data.
+fields, quoted fields may span lines. A quote opens a field only at the field's
+start; elsewhere it is text. Blank lines are not records; a CR before LF and a
+leading byte-order mark are not data.
 """
 
 from __future__ import annotations
 
 import csv
-import functools
+import re
 import sys
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltcensus.schema import COLUMNS, FIELDS
+from voltcensus.session import shared_root
 from voltcensus.sources.fs import FileSystem
 
-# The batch function below runs on executors; ship it by value so they need
+# The batch functions below run on executors; ship them by value so they need
 # not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_BLOCK_FIELDS = [
-    ("file_path", pa.string()),
-    ("file_size", pa.int64()),
-    ("block_start", pa.int64()),
-    ("lines", pa.int64()),
-    ("bytes", pa.int64()),
-    ("cr_lines", pa.int64()),
-    ("quote_parity", pa.int64()),
-    ("odd_lines", pa.int64()),
-    ("blank_even", pa.int64()),
-    ("blank_odd", pa.int64()),
-    ("space_lines", pa.int64()),
-    ("first_line", pa.string()),
-]
-_BLOCK_SCHEMA = (
-    "file_path string, file_size bigint, block_start bigint, lines bigint, bytes bigint, "
-    "cr_lines bigint, quote_parity bigint, odd_lines bigint, blank_even bigint, blank_odd bigint, space_lines bigint, "
-    "first_line string"
+UTF8_BOM_BYTES = 3
+
+# Split tables of at most this many narrow rows are sent to every executor.
+BROADCAST_SPLITS = 100_000
+
+_COUNTS = ["lines", "bytes", "cr_lines", "ends_0", "ends_1", "continued_0", "continued_1", "blank_0", "blank_1"]
+_SPLIT_SCHEMA = (
+    "file_path string, file_size bigint, block_start bigint, first_line string, "
+    + ", ".join(f"{name} bigint" for name in _COUNTS)
 )
-_ARROW_BLOCK_SCHEMA = pa.schema(_BLOCK_FIELDS)
 
-UTF8_BOM_BYTES = 3
 
-# Characters a line-by-line CSV parse trims before treating a line as empty.
-_TRIMMED_CHARACTERS = "".join(chr(i) for i in range(0x21))
+def _line_ends(sep: str) -> tuple[str, str]:
+    """Patterns of lines that end inside a quoted field: begun outside one, and inside one."""
+    s = re.escape(sep)
+    rest = rf'(?:[^"{s}][^{s}]*)?'
+    field = rf'(?:[^"{s}][^{s}]*|"(?:[^"]|"")*"{rest})?'
+    opened = r'"(?:[^"]|"")*$'
+    return rf"^(?:{field}{s})*{opened}", rf'^(?:[^"]|"")*(?:$|"{rest}{s}(?:{field}{s})*{opened})'
 
 
-def _summarize_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per file split: line and byte counts and quote-state statistics.
+def _quote_states(values: pa.Array, patterns: tuple[str, str], start: int) -> np.ndarray:
+    """Whether each line begins inside a quoted field (1) or not, and the state after the last.
 
-    For every line, ``P`` is the parity of double quotes on the earlier lines
-    of the same split. A line starts inside a quoted field when the split's
-    starting state XOR ``P`` is 1. Both starting states are covered by
-    counting lines with ``P`` odd and blank lines with ``P`` even and odd.
-    Rows of one split arrive in file order and may span several batches; the
-    running parity is carried between them.
+    A line either keeps the state, flips it or sets it whatever it was; the
+    state is the last one set, flipped as often as lines since then ask.
     """
-    carry: dict[tuple[str, int], int] = {}
-    for batch in batches:
-        n = batch.num_rows
-        if n == 0:
-            continue
-        paths = batch.column("file_path")
-        starts = batch.column("block_start")
-        values = batch.column("value")
-        parity = np.asarray(pc.count_substring(values, '"').to_numpy(zero_copy_only=False)) & 1
-        blank = np.asarray(
-            pc.or_(pc.equal(values, ""), pc.equal(values, "\r")).to_numpy(zero_copy_only=False), dtype=bool
-        )
-        ends_cr = np.asarray(pc.ends_with(values, "\r").to_numpy(zero_copy_only=False), dtype=bool)
-        # Lines of only control characters and spaces that are not blank: a
-        # line-by-line parse would drop them, so such files are parsed whole.
-        spaces_only = ~blank & np.asarray(
-            pc.equal(pc.ascii_trim(values, _TRIMMED_CHARACTERS), "").to_numpy(zero_copy_only=False), dtype=bool
-        )
-        nbytes = np.asarray(pc.binary_length(values).to_numpy(zero_copy_only=False), dtype=np.int64) + 1
-        change = np.ones(n, dtype=bool)
-        if n > 1:
-            same_path = pc.equal(paths.slice(1), paths.slice(0, n - 1)).to_numpy(zero_copy_only=False)
-            same_start = pc.equal(starts.slice(1), starts.slice(0, n - 1)).to_numpy(zero_copy_only=False)
-            change[1:] = ~(np.asarray(same_path, dtype=bool) & np.asarray(same_start, dtype=bool))
-        begins = np.flatnonzero(change)
-        finishes = np.append(begins[1:], n)
-        out: dict[str, list] = {name: [] for name, _ in _BLOCK_FIELDS}
-        for a, b in zip(begins.tolist(), finishes.tolist()):
-            path = paths[a].as_py()
-            start = starts[a].as_py()
-            key = (path, start)
-            first_line = None
-            if key in carry:
-                start_parity = carry[key]
-            else:
-                start_parity = 0
-                if start == 0:
-                    first_line = values[a].as_py()
-            par = parity[a:b]
-            before = (start_parity + np.cumsum(par) - par) & 1
-            odd = before == 1
-            empty = blank[a:b]
-            carry[key] = int((start_parity + int(par.sum())) & 1)
-            out["file_path"].append(path)
-            out["file_size"].append(batch.column("file_size")[a].as_py())
-            out["block_start"].append(start)
-            out["lines"].append(b - a)
-            out["bytes"].append(int(nbytes[a:b].sum()))
-            out["cr_lines"].append(int(ends_cr[a:b].sum()))
-            out["quote_parity"].append(int(par.sum()))
-            out["odd_lines"].append(int(odd.sum()))
-            out["blank_even"].append(int((empty & ~odd).sum()))
-            out["blank_odd"].append(int((empty & odd).sum()))
-            out["space_lines"].append(int(spaces_only[a:b].sum()))
-            out["first_line"].append(first_line)
-        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_BLOCK_SCHEMA)
+    ends = np.zeros((2, len(values)), dtype=np.int64)
+    ends[1] = 1
+    quoted = np.flatnonzero(pc.match_substring(values, '"').to_numpy(zero_copy_only=False))
+    if len(quoted):
+        some = values.take(pa.array(quoted))
+        for state in (0, 1):
+            ends[state, quoted] = pc.match_substring_regex(some, patterns[state]).to_numpy(zero_copy_only=False)
+    sets = ends[0] == ends[1]
+    flips = np.concatenate([[0], np.cumsum(ends[0] > ends[1])])
+    last = np.maximum.accumulate(np.concatenate([[0], np.where(sets, np.arange(1, len(values) + 1), 0)]))
+    value = np.concatenate([[start], ends[0]])[last]
+    return (value + flips - flips[last]) % 2
+
+
+def _segments(batch: pa.RecordBatch) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Runs of rows of one split, with the split's path and start."""
+    paths, starts = batch.column("file_path"), batch.column("block_start").to_numpy()
+    codes = paths.dictionary_encode().indices.to_numpy()
+    cuts = np.flatnonzero((codes[1:] != codes[:-1]) | (starts[1:] != starts[:-1])) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(batch)], strict=True):
+        yield (paths[a].as_py(), int(starts[a])), batch.slice(a, b - a)
+
+
+def _summarize_splits(sep: str):
+    patterns = _line_ends(sep)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, row = None, {}
+
+        def done() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([row], schema=_arrow_split_schema())
+
+        for batch in batches:
+            for split, lines in _segments(batch) if len(batch) else ():
+                values = lines.column("value")
+                if split != current:
+                    if current is not None:
+                        yield done()
+                    current = split
+                    first = values[0].as_py() if split[1] == 0 else None
+                    row = dict.fromkeys(_COUNTS, 0) | {"file_path": split[0], "block_start": split[1], "ends_1": 1}
+                    row |= {"first_line": first, "file_size": lines.column("file_size")[0].as_py()}
+                blank = pc.is_in(values, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
+                row["lines"] += len(values)
+                row["bytes"] += pc.sum(pc.binary_length(values)).as_py() + len(values)
+                row["cr_lines"] += pc.sum(pc.ends_with(values, "\r")).as_py()
+                for state in ("0", "1"):
+                    inside = _quote_states(values, patterns, row[f"ends_{state}"])
+                    row[f"ends_{state}"] = int(inside[-1])
+                    row[f"continued_{state}"] += int(inside[:-1].sum())
+                    row[f"blank_{state}"] += int((blank & (inside[:-1] == 0)).sum())
+        if current is not None:
+            yield done()
+
+    return summarize
+
+
+def _arrow_split_schema() -> pa.Schema:
+    kinds = {"string": pa.string(), "bigint": pa.int64()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (f.split() for f in _SPLIT_SCHEMA.split(", "))])
+
+
+def literal_path(path: str) -> str:
+    """``path`` with pattern characters escaped, so that Spark's readers take it as it is."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
 
 
 def require_paths(spark: SparkSession, path: str | list[str]) -> list[str]:
-    """The source paths as a list; raise FileNotFoundError for one that is absent.
+    """The source paths for a reader; raise FileNotFoundError for one that is absent.
 
-    Glob patterns are passed through unchecked.
+    A path that exists is read literally, whatever characters it holds; any
+    other is a pattern.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    for p in paths:
-        if not any(ch in p for ch in "*?[{") and not FileSystem(spark, p).exists(p):
-            raise FileNotFoundError(f"The file {p} does not exist.")
+    paths = []
+    for p in [path] if isinstance(path, str) else path:
+        if FileSystem(spark, p).exists(p):
+            paths.append(literal_path(p))
+        elif any(ch in p for ch in "*?[{"):
+            paths.append(p)
+        else:
+            raise FileNotFoundError(f"no such source: {p}")
     return paths
 
 
-def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """One row per file under ``path`` with its line and record statistics.
+def _text(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    return spark.read.option("lineSep", "\n").text(require_paths(spark, path)).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_size").alias("file_size"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value"),
+    )
+
+
+def scan_splits(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
+    """One row per split of the files under ``path``, written to the shared folder.
+
+    ``inside`` says whether the split starts inside a quoted field and
+    ``ends_inside`` whether it ends in one. Only these rows are shuffled.
+    """
+    shared_root(spark)
+    splits = _text(spark, path).mapInArrow(_summarize_splits(sep), _SPLIT_SCHEMA)
+    order = Window.partitionBy("file_path").orderBy("block_start")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    sets, flips = F.col("ends_0") == F.col("ends_1"), (F.col("ends_0") > F.col("ends_1")).cast("bigint")
+    count = lambda column: F.coalesce(column, F.lit(0))
+    chained = (
+        splits.withColumn("_flips", F.sum(flips).over(order))
+        .withColumn("_value", count(F.last(F.when(sets, F.col("ends_0")), ignorenulls=True).over(earlier)))
+        .withColumn("_since", count(F.last(F.when(sets, F.col("_flips")), ignorenulls=True).over(earlier)))
+        .withColumn("inside", (F.col("_value") + F.col("_flips") - flips - F.col("_since")) % 2 == 1)
+    )
+    true = lambda name: F.when(F.col("inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+    return chained.select(
+        "file_path", "file_size", "block_start", "first_line", "lines", "bytes", "cr_lines", "inside",
+        (true("ends") == 1).alias("ends_inside"), true("continued").alias("continued"), true("blank").alias("blank"),
+    ).checkpoint()
+
+
+def file_statistics(splits: DataFrame) -> DataFrame:
+    """One row per file with its line and record statistics.
 
     Columns: file_path, file_name, lines (physical LF-terminated lines),
     blank_lines (empty or CR-only lines outside quotes), continuation_lines
     (lines that begin inside a quoted field), records (CSV records after the
     header), crlf (every line ends CR LF), bom (starts with a UTF-8 byte-order
-    mark), header (the first line, without BOM and CR) and space_lines (lines
-    of only spaces and control characters that are not blank).
+    mark) and header (the first line, without BOM and CR).
 
     Law: ``lines - 1 = records + blank_lines + continuation_lines`` for every
     file with a header line.
     """
-    paths = require_paths(spark, path)
-    text = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value"),
-    )
-    # One exchange clusters the split summaries by file; the aggregate per
-    # split, the window over a file's splits and the aggregate per file all
-    # reuse it. A file contributes one row per split and batch, so even a
-    # single huge file sends only a few rows to one task.
-    blocks = (
-        text.mapInArrow(_summarize_blocks, _BLOCK_SCHEMA)
-        .repartition("file_path")
-        .groupBy("file_path", "block_start")
-        .agg(
-            F.max("file_size").alias("file_size"),
-            F.sum("lines").alias("lines"),
-            F.sum("bytes").alias("bytes"),
-            F.sum("cr_lines").alias("cr_lines"),
-            (F.sum("quote_parity") % 2).alias("quote_parity"),
-            F.sum("odd_lines").alias("odd_lines"),
-            F.sum("blank_even").alias("blank_even"),
-            F.sum("blank_odd").alias("blank_odd"),
-            F.sum("space_lines").alias("space_lines"),
-            F.max("first_line").alias("first_line"),
-        )
+    sums = [F.sum(c).alias(c) for c in ("lines", "bytes", "cr_lines", "continued", "blank")]
+    files = splits.groupBy("file_path").agg(
+        F.max("file_size").alias("file_size"), F.max("first_line").alias("first_line"), *sums
     )
-    earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    # Whether each split starts inside a quoted field: the parity of the quotes
-    # in all earlier splits of its file.
-    with_state = blocks.withColumn(
-        "inside", F.coalesce(F.sum("quote_parity").over(earlier), F.lit(0)) % 2 == 1
-    )
-    inside = F.col("inside")
-    chained = with_state.select(
-        "file_path", "file_size", "lines", "bytes", "cr_lines", "space_lines", "first_line",
-        F.when(inside, F.col("lines") - F.col("odd_lines")).otherwise(F.col("odd_lines")).alias("continuation"),
-        F.when(inside, F.col("blank_odd")).otherwise(F.col("blank_even")).alias("blank"),
-    )
-    files = chained.groupBy("file_path").agg(
-        F.max("file_size").alias("file_size"),
-        F.sum("lines").alias("lines"),
-        F.sum("bytes").alias("bytes"),
-        F.sum("cr_lines").alias("cr_lines"),
-        F.sum("continuation").alias("continuation_lines"),
-        F.sum("blank").alias("blank_all"),
-        F.sum("space_lines").alias("space_lines"),
-        F.max("first_line").alias("first_line"),
-    )
-    header_blank = F.col("first_line").isin("", "\r").cast("bigint")
-    blank_lines = F.col("blank_all") - header_blank
+    blank_lines = F.col("blank") - F.col("first_line").isin("", "\r").cast("bigint")
     return files.select(
         "file_path",
         # Paths are URI-encoded ('%20'), which leaves '+' literal.
         F.url_decode(F.regexp_replace(F.regexp_extract("file_path", "[^/]*$", 0), r"\+", "%2B")).alias("file_name"),
         F.col("lines"),
         blank_lines.alias("blank_lines"),
-        F.col("continuation_lines"),
-        (F.col("lines") - 1 - blank_lines - F.col("continuation_lines")).alias("records"),
+        F.col("continued").alias("continuation_lines"),
+        (F.col("lines") - 1 - blank_lines - F.col("continued")).alias("records"),
         ((F.col("cr_lines") == F.col("lines")) & (F.col("lines") > 0)).alias("crlf"),
         (F.col("file_size") - F.col("bytes")).isin(UTF8_BOM_BYTES, UTF8_BOM_BYTES - 1).alias("bom"),
         F.regexp_replace(F.col("first_line"), r"\r\z", "").alias("header"),
-        F.col("space_lines"),
     )
 
 
+def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The statistics of :func:`file_statistics` for the files under ``path``."""
+    return file_statistics(scan_splits(spark, path))
+
+
 def header_fields(header: str) -> list[str]:
     """Split one header line into field names with the CSV dialect."""
     rows = list(csv.reader([header]))
     return rows[0] if rows else []
 
 
-def _positional_schema(width: int) -> T.StructType:
-    return T.StructType([T.StructField(f"_c{i}", T.StringType(), True) for i in range(max(width, 1))])
+WHOLE, BEGUN, CONTINUED, ENDED = range(4)
+_RECORD_SCHEMA = "file_path string, block_start bigint, places array<int>, part int, record string"
 
 
-def _csv_reader(spark: SparkSession, width: int, multiline: bool):
-    return (
-        spark.read.schema(_positional_schema(width))
-        .option("header", True)
-        .option("enforceSchema", True)
-        .option("multiLine", multiline)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
+def _join_lines(sep: str, skip_header: bool):
+    """Records of each split: whole ones, and the parts of those that cross its edges."""
+    patterns = _line_ends(sep)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, state, open_lines, own = None, 0, [], None
+
+        def rows(texts: pa.Array, part: int) -> pa.RecordBatch:
+            n = len(texts)
+            columns = [own[0], own[1], own[2]]
+            columns = [pa.array([c] * n, kind) for c, kind in zip(columns, [pa.string(), pa.int64(), pa.list_(pa.int32())])]
+            return pa.RecordBatch.from_arrays(
+                [*columns, pa.array([part] * n, pa.int32()), texts],
+                names=["file_path", "block_start", "places", "part", "record"],
+            )
+
+        def rest() -> Iterator[pa.RecordBatch]:
+            if open_lines:
+                yield rows(pa.array(["\n".join(open_lines)]), CONTINUED if crossing else BEGUN)
+
+        crossing = False
+        for batch in batches:
+            for split, lines in _segments(batch) if len(batch) else ():
+                values = lines.column("value")
+                if split != current:
+                    yield from rest()
+                    current, state, open_lines = split, int(lines.column("inside")[0].as_py()), []
+                    own = (*split, lines.column("places")[0].as_py())
+                    crossing = state == 1
+                    if skip_header and split[1] == 0:
+                        state = int(_quote_states(values.slice(0, 1), patterns, 0)[-1])
+                        values = values.slice(1)
+                values = pc.replace_substring_regex(values, r"\r$", "")
+                inside = _quote_states(values, patterns, state)
+                state = int(inside[-1])
+                single = (inside[:-1] == 0) & (inside[1:] == 0)
+                filled = pc.not_equal(values, "").to_numpy(zero_copy_only=False)
+                yield rows(values.filter(pa.array(single & filled)), WHOLE)
+                for i in np.flatnonzero(~single):
+                    open_lines.append(values[i].as_py())
+                    if inside[i + 1] == 0:
+                        yield rows(pa.array(["\n".join(open_lines)]), ENDED if crossing else WHOLE)
+                        open_lines, crossing = [], False
+        yield from rest()
+
+    return join
+
+
+def _records(spark: SparkSession, path: str | list[str], splits: DataFrame, sep: str, header: bool) -> DataFrame:
+    """``file_path``, ``places`` and the text of every record; ``splits`` has ``places`` of each file."""
+    wanted = splits.select("file_path", "block_start", "inside", "ends_inside", "places")
+    text = _text(spark, path).drop("file_size")
+    edges = wanted.where("inside or ends_inside").checkpoint()
+
+    def joined(some: DataFrame) -> DataFrame:
+        keys = ["file_path", "block_start"]
+        few = some.limit(BROADCAST_SPLITS + 1).count() <= BROADCAST_SPLITS
+        if few:
+            rows = text.join(F.broadcast(some), keys)
+        else:  # a shuffle mixes lines, so they are numbered and put in order again
+            rows = text.withColumn("_line", F.monotonically_increasing_id()).join(some, keys)
+            rows = rows.repartition(*keys).sortWithinPartitions(*keys, "_line")
+        rows = rows.select("file_path", "block_start", "inside", "places", "value")
+        return rows.mapInArrow(_join_lines(sep, header), _RECORD_SCHEMA)
+
+    whole = joined(wanted).where(F.col("part") == WHOLE).select("file_path", "places", "record")
+    if edges.isEmpty():
+        return whole
+    # A record that crosses edges begins in one split and ends in a later one.
+    begins = F.sum((F.col("part") == BEGUN).cast("int")).over(
+        Window.partitionBy("file_path").orderBy("block_start", F.col("part") == BEGUN)
+    )
+    crossing = (
+        joined(edges).where(F.col("part") != WHOLE)
+        .withColumn("_nth", begins)
+        .groupBy("file_path", "places", "_nth")
+        .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block_start", "record"))),
+                                      lambda part: part["record"]), "\n").alias("record"))
     )
+    return whole.unionByName(crossing.select("file_path", "places", "record"))
 
 
-def read_records(
-    spark: SparkSession, path: str | list[str], *, files: DataFrame | None = None, multiline: bool | None = None
-) -> DataFrame:
+def _parsed(records: DataFrame, width: int, sep: str) -> DataFrame:
+    """``file_path`` and the 17 columns as text, each from its place among the record's fields."""
+    schema = ", ".join(f"_c{i} string" for i in range(max(width, 1)))
+    options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
+    fields = records.select("file_path", "places", F.from_csv("record", F.lit(schema), options).alias("_fields"))
+    listed: Column = F.array(*[F.col(f"_fields._c{i}") for i in range(max(width, 1))])
+    rows = fields.select("file_path", "places", listed.alias("_values"))
+    return rows.select("file_path", *[F.get("_values", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(COLUMNS)])
+
+
+def read_records(spark: SparkSession, path: str | list[str], *, splits: DataFrame | None = None) -> DataFrame:
     """Every CSV record under ``path``, bound by its own file's header.
 
     Returns ``file_path`` plus the 17 table columns as raw text (NULL where
-    the file has no such header or the row is short). ``files`` may pass the
-    result of :func:`scan_lines` to avoid a second scan.
-
-    ``multiline=None`` (the default) picks the parse mode per group of files:
-    files in which no record spans lines are read line by line, so large
-    files split across tasks; files with quoted line breaks, or with lines of
-    only spaces (which a line-by-line parse drops), are read whole, one task
-    per file. ``True`` or ``False`` force one mode for all files.
+    the file has no such header or the row is short). ``splits`` may pass the
+    result of :func:`scan_splits` for the same path to avoid a second scan.
     """
-    if files is None:
-        files = scan_lines(spark, path)
-    groups = (
-        files.where(F.col("header").isNotNull())
-        .groupBy("header", ((F.col("continuation_lines") > 0) | (F.col("space_lines") > 0)).alias("whole_files"))
-        .agg(F.sort_array(F.collect_list("file_path")).alias("paths"))
-        .collect()
-    )
-    parts = []
-    for group in sorted(groups, key=lambda g: (g["header"], g["whole_files"])):
-        names = header_fields(group["header"])
-        position = {name: i for i, name in enumerate(names)}  # the last duplicate wins
-        whole_files = group["whole_files"] if multiline is None else multiline
-        # Metadata paths are URI-encoded; the reader expects plain paths.
-        raw = _csv_reader(spark, len(names), whole_files).csv([unquote(p) for p in group["paths"]])
-        parts.append(
-            raw.select(
-                F.col("_metadata.file_path").alias("file_path"),
-                *[
-                    (F.col(f"_c{position[header]}") if header in position else F.lit(None).cast("string")).alias(column)
-                    for header, column, _ in FIELDS
-                ],
-            )
-        )
-    if not parts:
-        names = ["file_path", *COLUMNS]
-        empty = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        return spark.createDataFrame([], empty)
-    return functools.reduce(DataFrame.unionByName, parts)
+    if splits is None:
+        splits = scan_splits(spark, path)
+
+    @F.udf("array<int>")
+    def places(header):
+        position = {name: i for i, name in enumerate(header_fields(header))}  # the last duplicate wins
+        return [position.get(name) for name, _, _ in FIELDS]
+
+    # One row per file, so a plain Python function is enough here.
+    files = file_statistics(splits).select("file_path", places("header").alias("places")).checkpoint()
+    width = files.agg(F.max(F.array_max("places"))).first()[0]
+    if width is None:
+        return _empty_records(spark)
+    return _parsed(_records(spark, path, splits.join(files, "file_path"), ",", True), width + 1, ",")
 
 
-def read_positional(spark: SparkSession, path: str | list[str], *, sep: str = ",", header: bool = True,
-                    multiline: bool = True) -> DataFrame:
+def read_positional(
+    spark: SparkSession, path: str | list[str], *, sep: str = ",", header: bool = True, splits: DataFrame | None = None
+) -> DataFrame:
     """Records bound to the 17 table columns by position, whatever the header says.
 
     Short rows pad with NULL and extra fields are dropped. Returns
     ``file_path`` and the 17 columns as raw text.
     """
-    paths = require_paths(spark, path)
-    raw = (
-        _csv_reader(spark, len(COLUMNS), multiline)
-        .option("header", header)
-        .option("sep", sep)
-        .csv(paths)
-    )
-    return raw.select(
-        F.col("_metadata.file_path").alias("file_path"), *[F.col(f"_c{i}").alias(c) for i, c in enumerate(COLUMNS)]
-    )
+    if splits is None:
+        splits = scan_splits(spark, path, sep)
+    places = F.array(*[F.lit(i) for i in range(len(COLUMNS))])
+    return _parsed(_records(spark, path, splits.withColumn("places", places), sep, header), len(COLUMNS), sep)
+
+
+def _empty_records(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], ", ".join(f"`{name}` string" for name in ["file_path", *COLUMNS]))

@@ -13,19 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.plans.reports import drop_null_year
+from voltcensus.session import shared_root
 
 YEAR_PARTITION = "model_year"
 YEAR_COUNTS_SCHEMA = "num_cars bigint, model_year int"
 
 
 def write_parquet(result: DataFrame, path: str) -> None:
-    """Write ``result`` at ``path`` as snappy Parquet, replacing earlier output."""
-    result.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    """Write ``result`` at ``path`` as snappy Parquet, replacing earlier output.
+
+    The result is computed in full first, so one that fails leaves the earlier output as it was.
+    """
+    shared_root(result.sparkSession)
+    result.checkpoint().write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_year_partitions(year_counts: DataFrame, path: str) -> None:
+def write_year_partitions(year_counts: DataFrame, path: str, *, keep_other_years: bool = True) -> None:
     """Write ``Model_Year, num_cars`` rows partitioned by ``model_year``.
 
+    Years that the rows lack keep their earlier counts unless told otherwise.
+
     One file per year: the rows are first clustered by year, which is a shuffle
     of at most one row per year.
     """
@@ -35,7 +42,7 @@ def write_year_partitions(year_counts: DataFrame, path: str) -> None:
     (
         rows.repartition(YEAR_PARTITION)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if keep_other_years else "static")
         .option("compression", "snappy")
         .partitionBy(YEAR_PARTITION)
         .parquet(path)

@@ -1,10 +1,9 @@
 """The typed registration table as a directory of Parquet segments.
 
-Layout of a table location ``T`` (an empty directory is an empty table)::
+Layout of a table location ``T`` (an empty generation is an empty table)::
 
-    T/seg-<stamp>-<id>/part-*.parquet     committed rows, one directory per load
-    T/_staging-<id>/                      a load being written (hidden)
-    T/_replaced-<id>/seg-*/               rows hidden by a replace (hidden)
+    T/gen-<n>/seg-<stamp>-<id>/part-*.parquet   committed rows, one directory per load
+    T/_staging-<id>/                            a load being written (hidden)
 
 Spark's file readers skip names that start with ``_`` or ``.``, so staging and
 replaced data are never read. Every load is one Spark write job into its own
@@ -12,11 +11,11 @@ hidden staging directory; a failed job leaves nothing visible (the staging
 directory is removed), and a successful one is published by a single
 directory rename. Readers therefore see all of a load or none of it.
 
-Replace writes and publishes the new segment first and then hides the old
-segments; a reader that lists the directory in that short window may see both.
-A restarted replace hides everything that was visible before it, so a stop
-between the two steps heals on the next run. The table assumes one writer at a
-time.
+Readers use the generation with the highest number. Appends add segments to it;
+a replace writes the next generation beside it and publishes that with one
+rename, so a reader sees the old rows or the new ones, never both. Earlier
+generations stay for readers that have begun; delete them when none is left.
+The table assumes one writer at a time.
 
 ``append(..., load_id=...)`` makes an append idempotent: the segment is named
 after the id, and a second append with the same id is skipped. Streaming
@@ -37,6 +36,7 @@ from voltcensus.schema import COLUMN_TYPES, COLUMNS, SOURCE_FILE_COLUMN, TABLE_D
 from voltcensus.sources.fs import FileSystem
 
 SEGMENT_PREFIX = "seg-"
+GENERATION_PREFIX = "gen-"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -61,21 +61,37 @@ def to_table_columns(df: DataFrame) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str) -> DataFrame:
-    """Every committed row of the table, with the declared schema."""
-    return spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(location)
+    """Every committed row of the table, with the declared schema.
+
+    A location without generations is read as plain Parquet files.
+    """
+    current = current_generation(spark, location) or location
+    return spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(current)
+
+
+def _generation(location: str, number: int) -> str:
+    return f"{location.rstrip('/')}/{GENERATION_PREFIX}{number:09d}"
+
+
+def current_generation(spark: SparkSession, location: str) -> str | None:
+    """The directory that readers of the table use, or None if it has none yet."""
+    names = [n for n in FileSystem(spark, location).list_names(location) if n.startswith(GENERATION_PREFIX)]
+    return f"{location.rstrip('/')}/{max(names)}" if names else None
 
 
 def segments(spark: SparkSession, location: str) -> list[str]:
     """Names of the committed segments, oldest first."""
-    return [n for n in FileSystem(spark, location).list_names(location) if n.startswith(SEGMENT_PREFIX)]
+    current = current_generation(spark, location)
+    names = FileSystem(spark, location).list_names(current) if current else []
+    return [n for n in names if n.startswith(SEGMENT_PREFIX)]
 
 
-def _write_staged(spark: SparkSession, location: str, rows: DataFrame) -> str:
+def _write_staged(spark: SparkSession, location: str, rows: DataFrame, segment: str) -> str:
+    """Write ``rows`` as ``segment`` in a hidden directory and return that directory."""
     fs = FileSystem(spark, location)
-    fs.mkdirs(location)
     staging = f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     try:
-        to_table_columns(rows).write.mode("errorifexists").option("compression", "snappy").parquet(staging)
+        to_table_columns(rows).write.option("compression", "snappy").parquet(f"{staging}/{segment}")
     except BaseException:
         if fs.exists(staging):
             fs.delete_own(staging)
@@ -88,14 +104,15 @@ def create_table(spark: SparkSession, location: str) -> bool:
 
     Returns True when a table was created. Creating is a directory, not a
     Spark job: :func:`read_table` applies the declared schema, so an empty
-    location reads as zero rows with the table's columns. An existing
-    location is left exactly as it is, rows included, so creating twice
-    changes nothing.
+    generation reads as zero rows with the table's columns. An existing table
+    is left exactly as it is, rows included, so creating twice changes nothing.
     """
     fs = FileSystem(spark, location)
-    if fs.exists(location):
+    if current_generation(spark, location):
         return False
-    fs.mkdirs(location)
+    if fs.list_names(location):
+        raise FileExistsError(f"{location} holds something other than a registration table")
+    fs.mkdirs(_generation(location, 0))
     return True
 
 
@@ -106,46 +123,54 @@ def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str
     With ``load_id`` the append is idempotent; it returns None when a segment
     for that id is already committed.
     """
-    fs = FileSystem(spark, location)
-    if load_id is not None:
-        if not _LOAD_ID.match(load_id):
-            raise ValueError(f"load_id may hold only letters, digits, '_', '.', '-': {load_id!r}")
-        target = f"{location.rstrip('/')}/{SEGMENT_PREFIX}load-{load_id}"
-        if fs.exists(target):
-            return None
-    else:
-        target = f"{location.rstrip('/')}/{SEGMENT_PREFIX}{_new_id()}"
-    staging = _write_staged(spark, location, rows)
-    fs.rename(staging, target)
+    create_table(spark, location)
+    segment = _segment_name(load_id)
+    if load_id is not None and committed_segment(spark, location, load_id):
+        return None
+    staging = _write_staged(spark, location, rows, segment)
+    fs, target = FileSystem(spark, location), f"{current_generation(spark, location)}/{segment}"
+    fs.rename(f"{staging}/{segment}", target)
+    fs.delete_own(staging)
     return target
 
 
-def replace(spark: SparkSession, location: str, rows: DataFrame) -> str:
+def replace(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str | None = None) -> str | None:
     """Make ``rows`` the table's only rows and return their segment.
 
-    On failure the old rows stay.
+    On failure the old rows stay. With ``load_id``, a replace that is already
+    the table's present state is skipped and returns None.
     """
-    fs = FileSystem(spark, location)
-    base = location.rstrip("/")
-    staging = _write_staged(spark, location, rows)
-    previous = [n for n in fs.list_names(base) if not n.startswith(("_", "."))]
-    target = f"{base}/{SEGMENT_PREFIX}{_new_id()}"
-    fs.rename(staging, target)
-    if previous:
-        hidden = f"{base}/_replaced-{uuid.uuid4().hex}"
-        fs.mkdirs(hidden)
-        for name in previous:
-            fs.rename(f"{base}/{name}", f"{hidden}/{name}")
-    return target
+    create_table(spark, location)
+    segment = _segment_name(load_id)
+    if load_id is not None and committed_segment(spark, location, load_id):
+        return None
+    staging = _write_staged(spark, location, rows, segment)
+    number = int(current_generation(spark, location).rpartition(GENERATION_PREFIX)[2]) + 1
+    FileSystem(spark, location).rename(staging, _generation(location, number))
+    return f"{_generation(location, number)}/{segment}"
+
+
+def _segment_name(load_id: str | None) -> str:
+    if load_id is None:
+        return f"{SEGMENT_PREFIX}{_new_id()}"
+    if not _LOAD_ID.match(load_id):
+        raise ValueError(f"load_id may hold only letters, digits, '_', '.', '-': {load_id!r}")
+    return f"{SEGMENT_PREFIX}load-{load_id}"
+
+
+def committed_segment(spark: SparkSession, location: str, load_id: str) -> str | None:
+    """The segment that holds the rows of ``load_id``, or None if they are not in the table."""
+    name = _segment_name(load_id)
+    return f"{current_generation(spark, location)}/{name}" if name in segments(spark, location) else None
 
 
-def write(spark: SparkSession, location: str, rows: DataFrame, mode: str = "append", **kwargs) -> str | None:
+def write(
+    spark: SparkSession, location: str, rows: DataFrame, mode: str = "append", *, load_id: str | None = None
+) -> str | None:
     """Append or replace, by ``mode``; return the segment written."""
-    if mode == "append":
-        return append(spark, location, rows, **kwargs)
-    if mode == "replace":
-        return replace(spark, location, rows)
-    raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', got {mode!r}")
+    return (append if mode == "append" else replace)(spark, location, rows, load_id=load_id)
 
 
 def rows_per_source_file(spark: SparkSession, segment: str) -> DataFrame:
@@ -161,9 +186,11 @@ def rows_per_source_file(spark: SparkSession, segment: str) -> DataFrame:
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Expose the table to SQL under ``name`` (external, over ``location``)."""
+    """Expose the table's present generation to SQL under ``name``; call it again after a replace."""
     create_table(spark, location)
+    path = FileSystem(spark, location).qualify(current_generation(spark, location))
+    quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({TABLE_DDL}) USING parquet "
-        f"OPTIONS (recursiveFileLookup 'true') LOCATION '{FileSystem(spark, location).qualify(location)}'"
+        f"CREATE TABLE {name} ({TABLE_DDL}) USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION '{quoted}'"
     )

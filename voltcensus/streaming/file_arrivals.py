@@ -6,16 +6,19 @@ Two kinds of streaming query, chained through the typed table:
   (``binaryFile`` with only the path selected, so file contents are not read
   by the listing) and each micro-batch loads its files with the batch loader
   (:func:`voltcensus.plans.ingest.load`), each bound by its own header, into
-  a table segment named after the batch id. The source's checkpoint records
+  a table segment named after the stream and the batch. The checkpoint records
   which files each batch holds, and a batch that is replayed after a restart
   finds its segment already committed and skips it: every file is loaded
   exactly once, and a file's rows become visible together. Late files load
-  like any other; nothing is dropped for lateness.
+  like any other, however old; nothing is dropped for lateness. For that the
+  source remembers every file it has seen, about 200 bytes each; move loaded
+  files out of the folder and start a new checkpoint when they are many millions.
 
 * :func:`start_city_counts`, :func:`start_year_partitions` and
   :func:`start_top_vehicle_per_postal_code` read the table's committed
   segments as a stream and keep aggregates current with Spark's state store
-  (checkpointed, so counts survive restarts). Their sinks are idempotent, so a
+  (checkpointed per table generation, so counts survive restarts and start
+  afresh when a query is started after a replace). Their sinks are idempotent, so a
   replayed batch writes the same result again:
 
   - city counts: complete output, the whole result rewritten per batch;
@@ -34,6 +37,8 @@ size it to the state, not to the input.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,7 +47,7 @@ from voltcensus.operators.frequency import pick_best
 from voltcensus.plans.ingest import load
 from voltcensus.schema import TABLE_SCHEMA
 from voltcensus.sources.sinks import write_parquet, write_year_partitions
-from voltcensus.sources.table import SEGMENT_PREFIX, create_table
+from voltcensus.sources.table import SEGMENT_PREFIX, create_table, current_generation
 
 
 # The fixed schema of the binaryFile source; only ``path`` is ever selected.
@@ -54,18 +59,30 @@ def _trigger(writer, trigger: dict | None):
 
 
 def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: str, *,
-                 max_files_per_batch: int | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Load every CSV file that appears in ``watch_dir`` into ``table``, once."""
+                 name_filter: str | None = None, max_files_per_batch: int = 10_000,
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Load every file that appears in ``watch_dir`` into ``table``, once.
+
+    ``name_filter`` (such as ``*.csv``) leaves other files alone. Several
+    streams may feed one table, each with its own checkpoint, as long as they
+    do not write at the same time.
+    """
     create_table(spark, table)
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA).option("pathGlobFilter", "*.csv")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = (
+        spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+        .option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
+    )
+    if name_filter:
+        reader = reader.option("pathGlobFilter", name_filter)
     arrivals = reader.load(watch_dir).select("path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         paths = sorted(r["path"] for r in batch.collect())
         if paths:
-            load(batch.sparkSession, paths, table, mode="append", load_id=f"batch-{batch_id:012d}")
+            session = batch.sparkSession
+            # The id that the checkpoint keeps for this stream, the same after every restart.
+            stream = json.loads(session.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+            load(session, paths, table, mode="append", load_id=f"stream-{stream}-batch-{batch_id:012d}")
 
     writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -88,8 +105,16 @@ def _stateful_session(spark: SparkSession, state_partitions: int | None) -> Spar
 
 
 def table_stream(spark: SparkSession, table: str) -> DataFrame:
-    """The table's committed segments as a stream of rows."""
-    return spark.readStream.schema(TABLE_SCHEMA).parquet(f"{table.rstrip('/')}/{SEGMENT_PREFIX}*/")
+    """The committed segments of the table's present generation as a stream of rows."""
+    create_table(spark, table)
+    reader = spark.readStream.schema(TABLE_SCHEMA).option("maxFileAge", "36500d")
+    return reader.parquet(f"{current_generation(spark, table)}/{SEGMENT_PREFIX}*/")
+
+
+def _state_location(spark: SparkSession, table: str, checkpoint: str) -> str:
+    """Where an aggregate keeps its progress: apart for every generation of the table."""
+    create_table(spark, table)
+    return f"{checkpoint.rstrip('/')}/{current_generation(spark, table).rpartition('/')[2]}"
 
 
 def start_city_counts(spark: SparkSession, table: str, output: str, checkpoint: str, *,
@@ -103,7 +128,9 @@ def start_city_counts(spark: SparkSession, table: str, output: str, checkpoint:
         write_parquet(batch, output)
 
     writer = (
-        counts.writeStream.outputMode("complete").foreachBatch(write_counts).option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("complete").foreachBatch(write_counts).option(
+            "checkpointLocation", _state_location(spark, table, checkpoint)
+        )
     )
     return _trigger(writer, trigger).start()
 
@@ -116,9 +143,12 @@ def start_year_partitions(spark: SparkSession, table: str, output: str, checkpoi
     counts = rows.groupBy("Model_Year").agg(F.count(F.lit(1)).alias("num_cars"))
 
     def write_years(batch: DataFrame, batch_id: int) -> None:
-        write_year_partitions(batch, output)
+        # The first batch of a generation clears years that only an earlier one held.
+        write_year_partitions(batch, output, keep_other_years=batch_id > 0)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(write_years).option("checkpointLocation", checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(write_years).option(
+        "checkpointLocation", _state_location(spark, table, checkpoint)
+    )
     return _trigger(writer, trigger).start()
 
 
@@ -134,6 +164,8 @@ def start_top_vehicle_per_postal_code(spark: SparkSession, table: str, output: s
         write_parquet(pick_best(batch, "Postal_Code", keys, "popularity"), output)
 
     writer = (
-        pairs.writeStream.outputMode("complete").foreachBatch(write_winners).option("checkpointLocation", checkpoint)
+        pairs.writeStream.outputMode("complete").foreachBatch(write_winners).option(
+            "checkpointLocation", _state_location(spark, table, checkpoint)
+        )
     )
     return _trigger(writer, trigger).start()
