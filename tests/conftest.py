@@ -35,13 +35,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def sf001(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def write_files(folder, files: dict[str, str | bytes]) -> str:
-    """Write ``{name: text}`` into ``folder`` as UTF-8 bytes, exactly as given."""
-    os.makedirs(folder, exist_ok=True)
-    for name, content in files.items():
-        data = content if isinstance(content, bytes) else content.encode("utf-8")
-        with open(os.path.join(folder, name), "wb") as handle:
-            handle.write(data)
-    return str(folder)

@@ -10,8 +10,7 @@ import random
 
 import pytest
 
-from conftest import write_files
-from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS
+from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
 from voltcensus.schema import COLUMNS, FIELDS
 from voltcensus.sources.csv_files import header_fields, read_positional, read_records, scan_lines
 

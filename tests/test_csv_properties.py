@@ -18,7 +18,7 @@ import tempfile
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from conftest import write_files
+from fixtures import write_files
 from test_csv_files import brute_force_records, brute_force_stats
 from voltcensus.schema import COLUMNS, FIELDS
 from voltcensus.sources.csv_files import read_records, scan_lines

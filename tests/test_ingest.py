@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import write_files
-from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED
+from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED, write_files
 from voltcensus.operators.reconcile import ReconciliationError
 from voltcensus.plans.ingest import bulk_load, ingest, load, per_file_check, scan_source
 from voltcensus.schema import COLUMNS as SAMPLE_TYPED_COLUMNS

@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import write_files
-from fixtures import SAMPLE_CSV
+from fixtures import SAMPLE_CSV, write_files
 from voltcensus.operators.reconcile import ReconciliationError
 from voltcensus.plans import reports
 from voltcensus.plans.pipeline import read_year_output, run

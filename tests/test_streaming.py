@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import write_files
-from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS
+from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
 from voltcensus.plans import reports
 from voltcensus.sources.sinks import read_year_partitions
 from voltcensus.sources.table import read_table

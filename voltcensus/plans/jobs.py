@@ -22,7 +22,7 @@ from voltcensus.operators.frequency import tie_break
 from voltcensus.operators.summary import summarize
 from voltcensus.plans import register, reports
 from voltcensus.schema import COLUMNS, INTEGER_COLUMNS
-from voltcensus.session import new_location
+from voltcensus.session import new_location, shared_root
 from voltcensus.sources.sinks import read_year_partitions, write_year_partitions
 from voltcensus.sources.table import read_table
 
@@ -186,7 +186,8 @@ GROUP BY Model_Year
 
 def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and first five rows of the cars-per-city report."""
-    city = reports.cars_per_city(registration_table(spark, data_dir))
+    shared_root(spark)
+    city = reports.cars_per_city(registration_table(spark, data_dir)).checkpoint()  # counted and previewed
     return summarize(city, "cars_per_city", [F.col("num_electric_cars").desc(), *tie_break(["City"])])
 
 
