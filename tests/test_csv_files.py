@@ -12,7 +12,7 @@ import pytest
 
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
 from voltcensus.schema import COLUMNS, FIELDS
-from voltcensus.sources.csv_files import header_fields, read_positional, read_records, scan_lines
+from voltcensus.sources.csv_files import header_fields, read_positional, read_records, scan_lines, scan_splits
 
 BOM = "\ufeff"
 REORDERED = "DOL Vehicle ID,VIN (1-10),Make,Model,Model Year,County,City,State,Postal Code,Electric Vehicle Type," \
@@ -272,3 +272,15 @@ def test_file_names_are_read_literally(spark, tmp_path):
     one = read_records(spark, os.path.join(folder, "drop [1].csv")).collect()
     assert [r["VIN"] for r in one] == ["bracket"]
     assert read_records(spark, os.path.join(folder, "drop*.csv")).count() == 2
+
+
+def test_other_splits_than_scanned_fail_loudly(spark, tmp_path):
+    folder = write_files(tmp_path / "cut", {"cut.csv": HEADER + "\n" + (_record(HEADER, VIN="V") + "\n") * 300})
+    splits = scan_splits(spark, folder)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        with pytest.raises(Exception, match="split otherwise"):
+            read_records(spark, folder, splits=splits).count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)

@@ -47,7 +47,7 @@ BROADCAST_SPLITS = 100_000
 
 _COUNTS = ["lines", "bytes", "cr_lines", "ends_0", "ends_1", "continued_0", "continued_1", "blank_0", "blank_1"]
 _SPLIT_SCHEMA = (
-    "file_path string, file_size bigint, block_start bigint, first_line string, "
+    "file_path string, file_size bigint, block_start bigint, block_length bigint, first_line string, "
     + ", ".join(f"{name} bigint" for name in _COUNTS)
 )
 
@@ -108,7 +108,8 @@ def _summarize_splits(sep: str):
                     current = split
                     first = values[0].as_py() if split[1] == 0 else None
                     row = dict.fromkeys(_COUNTS, 0) | {"file_path": split[0], "block_start": split[1], "ends_1": 1}
-                    row |= {"first_line": first, "file_size": lines.column("file_size")[0].as_py()}
+                    row |= {name: lines.column(name)[0].as_py() for name in ("file_size", "block_length")}
+                    row["first_line"] = first
                 blank = pc.is_in(values, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
                 row["lines"] += len(values)
                 row["bytes"] += pc.sum(pc.binary_length(values)).as_py() + len(values)
@@ -156,6 +157,7 @@ def _text(spark: SparkSession, path: str | list[str]) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("_metadata.file_block_length").alias("block_length"),
         F.col("value"),
     )
 
@@ -180,7 +182,7 @@ def scan_splits(spark: SparkSession, path: str | list[str], sep: str = ",") -> D
     )
     true = lambda name: F.when(F.col("inside"), F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
     return chained.select(
-        "file_path", "file_size", "block_start", "first_line", "lines", "bytes", "cr_lines", "inside",
+        "file_path", "file_size", "block_start", "block_length", "first_line", "lines", "bytes", "cr_lines", "inside",
         (true("ends") == 1).alias("ends_inside"), true("continued").alias("continued"), true("blank").alias("blank"),
     ).checkpoint()
 
@@ -281,22 +283,24 @@ def _join_lines(sep: str, skip_header: bool):
 
 def _records(spark: SparkSession, path: str | list[str], splits: DataFrame, sep: str, header: bool) -> DataFrame:
     """``file_path``, ``places`` and the text of every record; ``splits`` has ``places`` of each file."""
-    wanted = splits.select("file_path", "block_start", "inside", "ends_inside", "places")
+    keys = ["file_path", "block_start", "block_length"]
+    wanted = splits.select(*keys, "inside", "ends_inside", "places")
     text = _text(spark, path).drop("file_size")
     edges = wanted.where("inside or ends_inside").checkpoint()
 
-    def joined(some: DataFrame) -> DataFrame:
-        keys = ["file_path", "block_start"]
-        few = some.limit(BROADCAST_SPLITS + 1).count() <= BROADCAST_SPLITS
-        if few:
-            rows = text.join(F.broadcast(some), keys)
+    # States are known for the splits of the scan; settings that cut files otherwise must not lose lines.
+    known = F.coalesce("inside", F.raise_error(F.lit("files are split otherwise than when they were scanned")).cast("boolean"))
+
+    def joined(some: DataFrame, how: str) -> DataFrame:
+        if some.limit(BROADCAST_SPLITS + 1).count() <= BROADCAST_SPLITS:
+            rows = text.join(F.broadcast(some), keys, how)
         else:  # a shuffle mixes lines, so they are numbered and put in order again
-            rows = text.withColumn("_line", F.monotonically_increasing_id()).join(some, keys)
+            rows = text.withColumn("_line", F.monotonically_increasing_id()).join(some, keys, how)
             rows = rows.repartition(*keys).sortWithinPartitions(*keys, "_line")
-        rows = rows.select("file_path", "block_start", "inside", "places", "value")
+        rows = rows.select("file_path", "block_start", known.alias("inside"), "places", "value")
         return rows.mapInArrow(_join_lines(sep, header), _RECORD_SCHEMA)
 
-    whole = joined(wanted).where(F.col("part") == WHOLE).select("file_path", "places", "record")
+    whole = joined(wanted, "left").where(F.col("part") == WHOLE).select("file_path", "places", "record")
     if edges.isEmpty():
         return whole
     # A record that crosses edges begins in one split and ends in a later one.
@@ -304,7 +308,7 @@ def _records(spark: SparkSession, path: str | list[str], splits: DataFrame, sep:
         Window.partitionBy("file_path").orderBy("block_start", F.col("part") == BEGUN)
     )
     crossing = (
-        joined(edges).where(F.col("part") != WHOLE)
+        joined(edges, "inner").where(F.col("part") != WHOLE)
         .withColumn("_nth", begins)
         .groupBy("file_path", "places", "_nth")
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block_start", "record"))),
