@@ -321,6 +321,7 @@ def _parsed(records: DataFrame, width: int, sep: str) -> DataFrame:
     """``file_path`` and the 17 columns as text, each from its place among the record's fields."""
     schema = ", ".join(f"_c{i} string" for i in range(max(width, 1)))
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
+    options["inputBufferSize"] = "4096"  # allocated for every record, and a million characters unless set
     fields = records.select("file_path", "places", F.from_csv("record", F.lit(schema), options).alias("_fields"))
     listed: Column = F.array(*[F.col(f"_fields._c{i}") for i in range(max(width, 1))])
     rows = fields.select("file_path", "places", listed.alias("_values"))
