@@ -49,3 +49,12 @@ def test_run_gives_the_last_stage(spark, tmp_path):
     corpus(spark, tmp_path)
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.count() > 300 and "ids" in result.columns
+
+
+def test_texts_that_agree_to_80_percent_are_near_duplicates(spark):
+    def changed(*places):
+        return " ".join(f"new{i}" if i in places else f"w{i}" for i in range(104))
+
+    rows = [(1, changed()), (2, changed(20, 50)), (3, changed(10, 35, 80))]  # 0.82 and 0.74 like the first
+    kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == {1, 3}

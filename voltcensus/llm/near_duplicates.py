@@ -17,6 +17,7 @@ which together still compare everything with everything.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -29,18 +30,36 @@ from voltcensus.llm.row_groups import whole_groups
 from voltcensus.llm.tables import materialized, with_summary
 from voltcensus.llm.word_arrays import chunks, mix, split_words
 
-BANDS, BAND_ROWS = 24, 5
-"""A pair at similarity 0.85 shares no band with a chance below one in a million."""
 HASHES, LOW_BITS = 128, 4
+MISSED = 1e-6
+"""Chance at most that a pair at the threshold shares no band, and that its estimate leaves it out."""
 SLACK = 0.15
-"""Candidates estimated this far below the threshold, over 4.5 standard errors, are left out."""
+"""Candidates estimated less than this below the threshold are compared even where estimates vary little."""
 BLOCK_SETS = 8192
 BLOCK_SHINGLES = 4_000_000
 
 _draws = np.random.default_rng(7)
 FACTORS = _draws.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 TERMS = _draws.integers(0, 2**32, HASHES, dtype=np.uint32)
-PLACES = _draws.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+PLACES = _draws.integers(0, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+
+
+def candidate_rule(percent: int) -> tuple[int, int, float]:
+    """The number of bands, the hashes in each and the least estimate that find pairs sharing ``percent`` percent."""
+    share, chance = percent / 100, 0.5**LOW_BITS
+    for rows in range(HASHES, 0, -1):
+        alike = min(share**rows, 1 - MISSED)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike > 0 else HASHES + 1
+        if bands * rows <= HASHES:
+            break
+    else:
+        raise ValueError(f"{HASHES} hash functions are too few to find texts that share only {percent}%")
+    equal = share + (1 - share) * chance
+    least, below = 0, (1 - equal) ** HASHES
+    while below <= MISSED:
+        least += 1
+        below += math.comb(HASHES, least) * equal**least * (1 - equal) ** (HASHES - least)
+    return bands, rows, min((least / HASHES - chance) / (1 - chance), share - SLACK)
 
 
 def shingle_sets(data: bytes, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,7 +115,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
-def fingerprints(docs: DataFrame, width: int) -> DataFrame:
+def fingerprints(docs: DataFrame, width: int, n_bands: int, band_rows: int) -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``set_a``, ``set_b``, ``bands``, ``bits``) of every text."""
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,15 +125,15 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
                 size = np.diff(bounds)
                 full = size > 0
                 keys = np.zeros((2, len(size)), dtype=np.uint64)
-                bands = np.zeros((len(size), BANDS), dtype=np.uint64)
+                bands = np.zeros((len(size), n_bands), dtype=np.uint64)
                 bits = np.zeros((len(size), HASHES * LOW_BITS // 64), dtype=np.uint64)
                 if full.any():
                     edges = np.append(bounds[:-1][full], bounds[-1])
                     for key, salt in zip(keys, PLACES[:2], strict=True):
                         key[full] = np.add.reduceat(mix(shingles ^ salt), edges[:-1])
                     least = minima(shingles, edges)
-                    rows = least[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS, -1).astype(np.uint64)
-                    rows = (rows * PLACES[None, :BAND_ROWS, None]).sum(axis=1) + PLACES[:BANDS, None]
+                    rows = least[: n_bands * band_rows].reshape(n_bands, band_rows, -1).astype(np.uint64)
+                    rows = (rows * PLACES[None, :band_rows, None]).sum(axis=1) + PLACES[:n_bands, None]
                     bands[full], bits[full] = mix(rows).T, pack_signatures(least)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -122,7 +141,7 @@ def fingerprints(docs: DataFrame, width: int) -> DataFrame:
                         pa.array(size),
                         *(pa.array(key.view(np.int64)) for key in keys),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)), pa.array(bands.ravel().view(np.int64))
+                            pa.array(np.arange(0, bands.size + 1, n_bands, dtype=np.int32)), pa.array(bands.ravel().view(np.int64))
                         ),
                         pa.FixedSizeBinaryArray.from_buffers(
                             pa.binary(bits.shape[1] * 8), len(bits), [None, pa.py_buffer(bits)]
@@ -217,15 +236,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     Null texts and texts without words have no shingles and are linked with
     nothing. Rows with equal texts are always linked; of rows that repeat a
     doc_id, all are kept or none. A null doc_id takes no part: it is kept, in no component.
+    A ``percent`` too low for the hash functions to find every link, below 11, is an error.
     """
-    signed = materialized(fingerprints(docs, width))
+    n_bands, band_rows, least = candidate_rule(percent)
+    signed = materialized(fingerprints(docs, width, n_bands, band_rows))
     same = ["set_a", "set_b", "n_shingles"]
     classes = materialized(
         signed.filter("n_shingles > 0 and doc_id is not null")
         .groupBy(*same)
         .agg(F.min("doc_id").alias("rep"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
     )
-    clusters = _clusters(classes, percent / 100 - SLACK)
+    clusters = _clusters(classes, least)
     links = _confirmed(docs, classes, clusters, percent, width)
     named = classes.join(connected_components(links), F.col("rep") == F.col("node"), "left")
     named = materialized(named.select(*same, F.coalesce("component", "rep").alias("component_id")))
