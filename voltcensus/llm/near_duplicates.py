@@ -154,6 +154,18 @@ def fingerprints(docs: DataFrame, width: int, n_bands: int, band_rows: int) -> D
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
+def _with_blocks(rows: DataFrame, group: str, size: Column, limit: int) -> DataFrame:
+    """``rows`` with ``blocks``: how many blocks their group is split into for each to hold about ``limit`` of ``size``.
+
+    Sizes are added up before they are shuffled, and only the few groups above
+    the limit are joined back, so no task gets all rows of a large group.
+    """
+    totals = rows.groupBy(F.col(group).alias("_group")).agg(F.sum(size).alias("_total"))
+    large = materialized(totals.filter(F.col("_total") > limit))
+    joined = with_summary(rows, large, F.col(group) == F.col("_group"))
+    return joined.withColumn("blocks", F.coalesce(F.ceil(F.col("_total") / F.lit(limit)), F.lit(1))).drop("_group", "_total")
+
+
 def _cells(blocks: Column, key: Column) -> Column:
     """The pairs of blocks in which a row takes part when its group is split into ``blocks``."""
     own = F.pmod(F.xxhash64(key), blocks)
@@ -274,10 +286,10 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) ->
 def _clusters(classes: DataFrame, least: float) -> DataFrame:
     """Clusters (``node``, ``component``) of sets connected by candidate pairs estimated at ``least`` or more."""
     keyed = classes.select(F.explode("bands").alias("key"), "rep")
-    shared = keyed.withColumn("n", F.count("*").over(Window.partitionBy("key"))).filter("n > 1")
-    blocks = F.ceil(F.col("n") / F.lit(BLOCK_SETS))
-    dealt = shared.select("key", F.explode(_cells(blocks, F.col("rep"))).alias("cell"), "rep")
-    rows = dealt.join(classes.select("rep", "bits"), "rep").select("key", "cell", "rep", "bits")
+    split = _with_blocks(keyed, "key", F.lit(1), BLOCK_SETS)
+    dealt = split.select("key", F.explode(_cells(F.col("blocks"), F.col("rep"))).alias("cell"), "rep")
+    shared = dealt.withColumn("n", F.count("*").over(Window.partitionBy("key", "cell"))).filter("n > 1")
+    rows = shared.join(classes.select("rep", "bits"), "rep").select("key", "cell", "rep", "bits")
     rows = rows.repartition("key", "cell").sortWithinPartitions("key", "cell", "rep")
     work = _estimated_links(least)
     return connected_components(rows.mapInArrow(lambda batches: _edges(batches, work), "a long, b long"))
@@ -286,10 +298,8 @@ def _clusters(classes: DataFrame, least: float) -> DataFrame:
 def _confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, percent: int, width: int) -> DataFrame:
     """Edges (``a``, ``b``) that connect exactly the sets of each cluster that links on the full sets connect."""
     members = clusters.join(classes.select("rep", "n_shingles"), F.col("node") == F.col("rep"))
-    total = F.sum("n_shingles").over(Window.partitionBy("component"))
-    members = materialized(
-        members.select("component", F.col("rep").alias("member"), F.ceil(total / F.lit(BLOCK_SHINGLES)).alias("blocks"))
-    )
+    members = members.select("component", F.col("rep").alias("member"), "n_shingles")
+    members = materialized(_with_blocks(members, "component", F.col("n_shingles"), BLOCK_SHINGLES).drop("n_shingles"))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
