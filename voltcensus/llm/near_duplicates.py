@@ -271,16 +271,28 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
-    """The rows of ``docs`` to keep, unchanged: one of each component, and one of rows that repeat a doc_id."""
-    found = near_duplicates(docs, percent, width).groupBy(F.col("doc_id").alias("_id"))
-    found = materialized(found.agg(F.first("kept").alias("kept"), F.count("*").alias("rows")))
-    same = F.col("doc_id") == F.col("_id")
-    left = with_summary(docs, materialized(found.filter("not kept").select("_id")), same, "left_anti")
-    repeated = materialized(found.filter("kept and rows > 1 and _id is not null").select("_id"))
-    if repeated.isEmpty():
-        return left
-    several = with_summary(left, repeated, same, "left_semi").dropDuplicates(["doc_id"])
-    return with_summary(left, repeated, same, "left_anti").union(several)
+    """The rows of ``docs`` to keep, unchanged: one of each component, and every row without a doc_id.
+
+    Rows that repeat a doc_id count as one only if their texts are equal too;
+    each further text of a doc_id is compared like a document of its own.
+    """
+    hashed = F.xxhash64("text")
+    ids = docs.filter("doc_id is not null").groupBy(F.col("doc_id").alias("_id"))
+    ids = ids.agg(F.count("*").alias("_rows"), F.min(hashed).alias("_first"))
+    repeated = materialized(ids.filter("_rows > 1").select("_id", "_first"))
+    several = not repeated.isEmpty()
+    key = F.col("doc_id").cast("long")
+    rows = docs
+    if several:
+        rows = with_summary(docs, repeated, F.col("doc_id") == F.col("_id"))
+        key = F.when(hashed != F.col("_first"), F.xxhash64("doc_id", "text")).otherwise(key)
+    rows = rows.withColumn("_key", key)
+    found = near_duplicates(rows.select(F.col("_key").alias("doc_id"), "text"), percent, width)
+    dropped = materialized(found.filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct())
+    left = with_summary(rows, dropped, F.col("_key") == F.col("_dropped"), "left_anti")
+    if several:
+        left = left.filter("_id is null").union(left.filter("_id is not null").dropDuplicates(["_key"]))
+    return left.select(docs.columns)
 
 
 def _clusters(classes: DataFrame, least: float) -> DataFrame:
