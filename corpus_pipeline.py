@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltcensus.llm.language_id import identify, train_models
-from voltcensus.llm.mixing import mix_sources, repeated
+from voltcensus.llm.mixing import mix_sources, number_copies, repeated
 from voltcensus.llm.near_duplicates import drop_near_duplicates
 from voltcensus.llm.quality_rules import keep_good, learn_ratios
 from voltcensus.llm.queries import piece_vocabulary
@@ -40,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Two sampled encodings of every document."""
-    return encode(docs, piece_vocabulary(), "doc_id")
+    """Two sampled encodings of every row; repeats of a document get samples of their own."""
+    return encode(number_copies(docs), piece_vocabulary(), ["doc_id", "copy"])
 
 
 STAGES = [

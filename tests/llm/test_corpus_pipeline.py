@@ -58,3 +58,11 @@ def test_texts_that_agree_to_80_percent_are_near_duplicates(spark):
     rows = [(1, changed()), (2, changed(20, 50)), (3, changed(10, 35, 80))]  # 0.82 and 0.74 like the first
     kept = corpus_pipeline.keep_distinct(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert {r.doc_id for r in kept.collect()} == {1, 3}
+
+
+def test_repeats_of_a_document_get_samples_of_their_own(spark):
+    text = " ".join(["thanedble", "understanding", "internationally"] * 10)
+    docs = spark.createDataFrame([(i, text) for i in (1, 2, 1, 2, 1)], "doc_id long, text string")
+    rows = corpus_pipeline.tokenize(spark, docs, "").collect()
+    assert sorted({(r.doc_id, r.copy) for r in rows}) == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1)]
+    assert len({tuple(r.ids) for r in rows}) == len(rows) == 10

@@ -129,3 +129,9 @@ def repeated(mixed: DataFrame) -> DataFrame:
     times = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     copies = F.explode(F.array_repeat(F.lit(1), times))
     return mixed.select("*", copies.alias("_copy")).drop("_copy", "size", "source_size", "target", "taken")
+
+
+def number_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``copy``, which numbers the rows of equal doc_id and text from 0."""
+    same = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("doc_id")
+    return docs.withColumn("copy", F.row_number().over(same) - 1)

@@ -238,7 +238,7 @@ def sample_text(choices: Choices, units: np.ndarray, free: list[Path], top: floa
     return found, max(p.values.max(initial=-np.inf) for p in found)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2, seed: int = 17) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, key: str | list[str], samples: int = 2, seed: int = 17) -> DataFrame:
     """``docs`` without ``text``, one row for each of up to ``samples`` distinct segmentations of the text.
 
     Adds ``sample`` (from 0), ``ids`` (piece ids), ``log_prob`` and
@@ -247,10 +247,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2,
     out; weights of exp(log_prob - log_inclusion) make unbiased estimates. A
     text with fewer segmentations gives all of them, but for any whose chances
     together are below one in 10**12. Null and empty texts give
-    one without pieces. Rows with equal keys and texts give equal samples.
+    one without pieces. Rows with equal ``key`` columns and texts give equal samples.
     Columns of ``docs`` named like the new ones are replaced.
     """
     added = ["sample", "ids", "log_prob", "log_inclusion"]
+    keys = [key] if isinstance(key, str) else key
     rest = docs.drop("text", *added)
     names, width = [*rest.columns, *added], len(rest.columns)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -296,7 +297,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, key: str, samples: int = 2,
 
     made = StructType.fromDDL("sample int, ids array<int>, log_prob double, log_inclusion double")
     schema = StructType([*rest.schema.fields, *made.fields])
-    keyed = docs.select(*rest.columns, F.xxhash64(F.lit(seed), F.col(key)).alias("_key"), "text")
+    keyed = docs.select(*rest.columns, F.xxhash64(F.lit(seed), *keys).alias("_key"), "text")
     return keyed.mapInArrow(sample, schema)
 
 
