@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltcensus.llm.fill_in_middle import fill_in_middle, restore
 from voltcensus.llm.language_id import identify, train_models
 from voltcensus.llm.lm_scoring import score_texts
 from voltcensus.llm.mixing import mix_sources
@@ -15,9 +17,11 @@ from voltcensus.llm.nearest_vectors import nearest
 from voltcensus.llm.quality_rules import judge, learn_ratios
 from voltcensus.llm.segmentation import decode, encode
 from voltcensus.llm.sharding import assign_shards, number_slots
+from voltcensus.llm.similar_vectors import similar_vectors
 from voltcensus.llm.subwords import Vocabulary, load_vocabulary
-from voltcensus.llm.tables import table
+from voltcensus.llm.tables import materialized, table, with_summary
 from voltcensus.llm.token_counts import count_tokens
+from voltcensus.llm.vector_codes import learn_codes
 
 
 def piece_vocabulary(folder: str | None = None) -> Vocabulary:
@@ -91,3 +95,32 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     placed = number_slots(assign_shards(docs, "doc_id", 16), "doc_id")
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_infills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its cuts, and checksums of it and of the text restored from it."""
+    made = fill_in_middle(table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, what it loses and what all of its label lose together."""
+    coded, codebooks = learn_codes(table(spark, folder, "embeddings"), ["vec_id", "label"])
+    of_label = materialized(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return with_summary(coded, of_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.95 or more, each named by the one to keep."""
+    return similar_vectors(table(spark, folder, "embeddings").select("vec_id", "embedding"))
