@@ -12,7 +12,8 @@ import pytest
 
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
 from voltcensus.schema import COLUMNS, FIELDS
-from voltcensus.sources.csv_files import header_fields, read_positional, read_records, scan_lines, scan_splits
+from voltcensus.sources import csv_files
+from voltcensus.sources.csv_files import header_fields, line_counts, read_positional, read_records, scan_lines, scan_splits
 
 BOM = "\ufeff"
 REORDERED = "DOL Vehicle ID,VIN (1-10),Make,Model,Model Year,County,City,State,Postal Code,Electric Vehicle Type," \
@@ -274,13 +275,70 @@ def test_file_names_are_read_literally(spark, tmp_path):
     assert read_records(spark, os.path.join(folder, "drop*.csv")).count() == 2
 
 
-def test_other_splits_than_scanned_fail_loudly(spark, tmp_path):
-    folder = write_files(tmp_path / "cut", {"cut.csv": HEADER + "\n" + (_record(HEADER, VIN="V") + "\n") * 300})
+def test_settings_may_change_between_the_passes(spark, tmp_path):
+    rows = [_record(HEADER, VIN=f"V{i:03d}", Electric_Utility="TWO\nLINES" if i % 3 else "ONE") for i in range(300)]
+    folder = write_files(tmp_path / "cut", {"cut.csv": HEADER + "\n" + "\n".join(rows) + "\n"})
+    names = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.minPartitionNum"]
+    previous = {name: spark.conf.get(name, None) for name in names}
+    try:
+        spark.conf.set(names[0], "4096")
+        splits = scan_splits(spark, folder)
+        for size, cores in [("2048", "1"), ("1m", "50")]:
+            spark.conf.set(names[0], size)
+            spark.conf.set(names[1], cores)
+            records = read_records(spark, folder, splits=splits).collect()
+            assert sorted(r["VIN"] for r in records) == [f"V{i:03d}" for i in range(300)]
+            assert {r["Electric_Utility"] for r in records} == {"TWO\nLINES", "ONE"}
+    finally:
+        for name, value in previous.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_a_file_that_grew_since_the_scan_fails_loudly(spark, tmp_path):
+    content = HEADER + "\n" + (_record(HEADER, VIN="V") + "\n") * 300
+    folder = write_files(tmp_path / "grown", {"grown.csv": content})
     splits = scan_splits(spark, folder)
+    write_files(folder, {"grown.csv": content * 2})
+    with pytest.raises(Exception, match="split otherwise"):
+        read_records(spark, folder, splits=splits).count()
+
+
+@pytest.mark.parametrize("size", ["300", "1m"])
+def test_invalid_bytes_leave_records_whole(spark, tmp_path, size):
+    # Made-up records with a byte of another encoding beside quotes, commas and line breaks.
+    texts = ['CAF\ue000 "X", INC', "TWO\n\ue000LINES", "\ue000\n", '"\ue000"', ",\ue000,", "\ue000"]
+    rows = [_record(HEADER, VIN=f"V{i:03d}", City="x\ue000", Electric_Utility=texts[i % 6]) for i in range(60)]
+    intact = HEADER + "\n" + "\n".join(rows) + "\n"
+    folder = write_files(tmp_path / "latin", {"latin.csv": intact.encode().replace("\ue000".encode(), b"\xe9")})
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    try:
+        expected = collections.Counter(brute_force_records(intact.replace("\ue000", "\ufffd").encode()))
+        for read in (read_records, read_positional):
+            assert collections.Counter(tuple(r[c] for c in COLUMNS) for r in read(spark, folder).collect()) == expected
+        stats = scan_lines(spark, folder).first().asDict()
+        assert {k: stats[k] for k in ("records", "bom")} == {"records": 60, "bom": False}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_a_quote_that_never_closes_names_its_file(spark, tmp_path, monkeypatch):
+    # Made-up file in which one quote is never closed.
+    content = HEADER + "\n" + 'V1,"open\n' + "V2,County,City\n" * 2000
+    folder = write_files(tmp_path / "open", {"open.csv": content, "fine.csv": SAMPLE_CSV})
+    monkeypatch.setattr(csv_files, "LONGEST_FIELD_BYTES", 10_000)
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        with pytest.raises(Exception, match="split otherwise"):
-            read_records(spark, folder, splits=splits).count()
+        with pytest.raises(ValueError, match="open.csv.*may never close"):
+            read_records(spark, folder)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_lines_are_counted_without_python(spark, delivered, capsys):
+    counts = line_counts(spark, delivered)
+    got = {r["file_path"].rpartition("/")[2]: r["lines"] for r in counts.collect()}
+    assert got == {name: brute_force_stats(text.encode())["lines"] for name, text in FILES.items()}
+    counts.explain()
+    assert "Arrow" not in capsys.readouterr().out

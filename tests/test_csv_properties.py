@@ -2,7 +2,7 @@
 
 Each example writes made-up files with random headers (subsets, orders, an
 extra and a lower-cased name), fields holding commas, quotes, line breaks and
-carriage returns, unquoted fields with quotes inside, blank lines, short and
+carriage returns and invalid bytes, unquoted fields with quotes inside, blank lines, short and
 long rows, LF and CRLF line ends, also mixed, and an optional byte-order mark, then reads them with small splits so that files span several
 tasks.
 """
@@ -24,7 +24,9 @@ from voltcensus.schema import COLUMNS, FIELDS
 from voltcensus.sources.csv_files import read_records, scan_lines
 
 HEADERS = [h for h, _, _ in FIELDS]
-FIELD_TEXT = st.text(alphabet=["a", "Z", " ", ",", '"', "\n", "\r", "7", "é"], max_size=6)
+# Written as a byte that is not valid UTF-8 where it stands, as when another encoding slipped in.
+INVALID = "\ue000"
+FIELD_TEXT = st.text(alphabet=["a", "Z", " ", ",", '"', "\n", "\r", "7", "é", INVALID], max_size=6)
 
 
 @st.composite
@@ -57,7 +59,9 @@ def _row(fields) -> str:
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(files=st.lists(delivered_file(), min_size=1, max_size=3), split=st.sampled_from([256, 1024, 1 << 20]))
 def test_generated_files_match_a_sequential_parse(spark, files, split):
-    folder = write_files(tempfile.mkdtemp(prefix="run-", dir="/tmp"), {f"f{i}.csv": t for i, t in enumerate(files)})
+    folder = write_files(tempfile.mkdtemp(prefix="run-", dir="/tmp"), {
+        f"f{i}.csv": t.encode().replace(INVALID.encode(), b"\xff") for i, t in enumerate(files)
+    })
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
     try:
@@ -67,7 +71,7 @@ def test_generated_files_match_a_sequential_parse(spark, files, split):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     expected_records = collections.Counter()
     for i, text in enumerate(files):
-        data = text.encode("utf-8")
+        data = text.replace(INVALID, "\ufffd").encode()
         expected = brute_force_stats(data)
         assert {k: stats[f"f{i}.csv"][k] for k in expected} == expected
         expected_records.update(brute_force_records(data))

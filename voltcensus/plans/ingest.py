@@ -58,11 +58,12 @@ def scan_source(spark: SparkSession, source: str | list[str]) -> SourceScan:
     """
     splits = scan_splits(spark, source)
     files = file_statistics(splits).checkpoint()
-    listed = spark.read.text(require_paths(spark, source)).inputFiles()
-    if len(listed) > files.count():  # only a file without lines gives no row
+    source_files = spark.read.text(require_paths(spark, source))
+    # The list of files stays in the JVM unless one is missing; only a file without lines gives no row.
+    if len(source_files._jdf.inputFiles()) > files.count():
         found = {row["file_path"].rpartition("/")[2] for row in files.select("file_path").toLocalIterator()}
-        empty = sorted({path.rpartition("/")[2] for path in listed} - found)
-        raise ReconciliationError(f"{len(listed) - len(found)} source files without even a header: {empty[:NAMED_FILES]}")
+        empty = sorted({path.rpartition("/")[2] for path in source_files.inputFiles()} - found)
+        raise ReconciliationError(f"{len(empty)} source files without even a header: {empty[:NAMED_FILES]}")
     return SourceScan(splits, files)
 
 

@@ -15,7 +15,12 @@ many tasks whatever its records hold:
 CSV dialect: comma separator, double quotes, doubled quotes inside quoted
 fields, quoted fields may span lines. A quote opens a field only at the field's
 start; elsewhere it is text. Blank lines are not records; a CR before LF and a
-leading byte-order mark are not data.
+leading byte-order mark are not data. Bytes that are not valid UTF-8 read as the
+replacement character and change nothing around them.
+
+Both passes run in one session of their own, which has the caller's settings but
+keeps them, so files are cut alike even if settings change or executors come and
+go in between.
 """
 
 from __future__ import annotations
@@ -45,6 +50,10 @@ UTF8_BOM_BYTES = 3
 # Split tables of at most this many narrow rows are sent to every executor.
 BROADCAST_SPLITS = 100_000
 
+# A record is put together in one task. More text than this of a file in splits without
+# the start or end of any record means a quote that never closes.
+LONGEST_FIELD_BYTES = 512 * 1024 * 1024
+
 _COUNTS = ["lines", "bytes", "cr_lines", "ends_0", "ends_1", "continued_0", "continued_1", "blank_0", "blank_1"]
 _SPLIT_SCHEMA = (
     "file_path string, file_size bigint, block_start bigint, block_length bigint, first_line string, "
@@ -112,7 +121,7 @@ def _summarize_splits(sep: str):
                     row["first_line"] = first
                 blank = pc.is_in(values, pa.array(["", "\r"])).to_numpy(zero_copy_only=False)
                 row["lines"] += len(values)
-                row["bytes"] += pc.sum(pc.binary_length(values)).as_py() + len(values)
+                row["bytes"] += pc.sum(lines.column("size")).as_py() + len(values)
                 row["cr_lines"] += pc.sum(pc.ends_with(values, "\r")).as_py()
                 for state in ("0", "1"):
                     inside = _quote_states(values, patterns, row[f"ends_{state}"])
@@ -152,16 +161,34 @@ def require_paths(spark: SparkSession, path: str | list[str]) -> list[str]:
     return paths
 
 
+def _steady_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings that ``spark`` has now, and with a fixed number of cores to cut files for."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    cores = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.minPartitionNum", str(cores))
+    return session
+
+
 def _text(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(require_paths(spark, path)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_block_length").alias("block_length"),
-        F.col("value"),
+        F.make_valid_utf8("value").alias("value"),
+        F.octet_length("value").alias("size"),
     )
 
 
+def line_counts(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_path`` and ``lines`` of every file under ``path`` that has any."""
+    text = spark.read.option("lineSep", "\n").text(require_paths(spark, path))
+    return text.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("lines"))
+
+
 def scan_splits(spark: SparkSession, path: str | list[str], sep: str = ",") -> DataFrame:
     """One row per split of the files under ``path``, written to the shared folder.
 
@@ -169,7 +196,7 @@ def scan_splits(spark: SparkSession, path: str | list[str], sep: str = ",") -> D
     ``ends_inside`` whether it ends in one. Only these rows are shuffled.
     """
     shared_root(spark)
-    splits = _text(spark, path).mapInArrow(_summarize_splits(sep), _SPLIT_SCHEMA)
+    splits = _text(_steady_session(spark), path).mapInArrow(_summarize_splits(sep), _SPLIT_SCHEMA)
     order = Window.partitionBy("file_path").orderBy("block_start")
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     sets, flips = F.col("ends_0") == F.col("ends_1"), (F.col("ends_0") > F.col("ends_1")).cast("bigint")
@@ -281,14 +308,25 @@ def _join_lines(sep: str, skip_header: bool):
     return join
 
 
-def _records(spark: SparkSession, path: str | list[str], splits: DataFrame, sep: str, header: bool) -> DataFrame:
+def _require_closed_quotes(edges: DataFrame) -> None:
+    """Raise for a file of which too much lies in splits that neither begin nor end a record."""
+    swallowed = edges.where("inside and ends_inside and continued = lines").groupBy("file_path").agg(F.sum("bytes").alias("bytes"))
+    found = swallowed.where(F.col("bytes") > LONGEST_FIELD_BYTES).first()
+    if found:
+        raise ValueError(f"{found['file_path']}: {found['bytes']} bytes lie inside quotes; one may never close")
+
+
+def _records(path: str | list[str], splits: DataFrame, sep: str, header: bool) -> DataFrame:
     """``file_path``, ``places`` and the text of every record; ``splits`` has ``places`` of each file."""
     keys = ["file_path", "block_start", "block_length"]
-    wanted = splits.select(*keys, "inside", "ends_inside", "places")
-    text = _text(spark, path).drop("file_size")
-    edges = wanted.where("inside or ends_inside").checkpoint()
-
-    # States are known for the splits of the scan; settings that cut files otherwise must not lose lines.
+    wanted = splits.select(*keys, "inside", "places")
+    text = _text(splits.sparkSession, path).drop("file_size", "size")
+    edges = splits.where("inside or ends_inside").checkpoint()
+    crossed = not edges.isEmpty()
+    if crossed:
+        _require_closed_quotes(edges)
+
+    # States are known for the splits of the scan; a file that has changed since then must not lose lines.
     known = F.coalesce("inside", F.raise_error(F.lit("files are split otherwise than when they were scanned")).cast("boolean"))
 
     def joined(some: DataFrame, how: str) -> DataFrame:
@@ -301,14 +339,14 @@ def _records(spark: SparkSession, path: str | list[str], splits: DataFrame, sep:
         return rows.mapInArrow(_join_lines(sep, header), _RECORD_SCHEMA)
 
     whole = joined(wanted, "left").where(F.col("part") == WHOLE).select("file_path", "places", "record")
-    if edges.isEmpty():
+    if not crossed:
         return whole
     # A record that crosses edges begins in one split and ends in a later one.
     begins = F.sum((F.col("part") == BEGUN).cast("int")).over(
         Window.partitionBy("file_path").orderBy("block_start", F.col("part") == BEGUN)
     )
     crossing = (
-        joined(edges, "inner").where(F.col("part") != WHOLE)
+        joined(edges.select(wanted.columns), "inner").where(F.col("part") != WHOLE)
         .withColumn("_nth", begins)
         .groupBy("file_path", "places", "_nth")
         .agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("block_start", "record"))),
@@ -348,7 +386,7 @@ def read_records(spark: SparkSession, path: str | list[str], *, splits: DataFram
     width = files.agg(F.max(F.array_max("places"))).first()[0]
     if width is None:
         return _empty_records(spark)
-    return _parsed(_records(spark, path, splits.join(files, "file_path"), ",", True), width + 1, ",")
+    return _parsed(_records(path, splits.join(files, "file_path"), ",", True), width + 1, ",")
 
 
 def read_positional(
@@ -362,7 +400,7 @@ def read_positional(
     if splits is None:
         splits = scan_splits(spark, path, sep)
     places = F.array(*[F.lit(i) for i in range(len(COLUMNS))])
-    return _parsed(_records(spark, path, splits.withColumn("places", places), sep, header), len(COLUMNS), sep)
+    return _parsed(_records(path, splits.withColumn("places", places), sep, header), len(COLUMNS), sep)
 
 
 def _empty_records(spark: SparkSession) -> DataFrame:
