@@ -10,28 +10,35 @@ HEADER = (
     "DOL Vehicle ID,Vehicle Location,Electric Utility,2020 Census Tract"
 )
 
-# Invented registrations; no vehicle, place or utility here is real.
-SAMPLE_ROWS = [
-    "9ZQXA1EB4L,Marrowby,Istdale,WA,98001,2020,VOLTARA,ARC 3,All-Electric Vehicle (BEV),"
-    "Eligible,322,0,14,104000001,POINT (-120.5 46.5),NORTHGRID,53000000901",
-    "9ZQXA1EA7K,Tessaly,Lorvale,CA,91001,2019,VOLTARA,ARC 3,All-Electric Vehicle (BEV),"
-    "Eligible,220,0,,104000002,POINT (-117.1 32.7),,06000005102",
-    "7KLMN0FL9M,Dunmere,Orton,OR,97001,2021,HALDEN,H60,Plug-in Hybrid Vehicle (PHEV),"
-    "Not eligible,22,0,,104000003,POINT (-123.1 44.0),,41000002401",
-]
-
-SAMPLE_CSV = HEADER + "\n" + "\n".join(SAMPLE_ROWS) + "\n"
+BATTERY, HYBRID = "All-Electric Vehicle (BEV)", "Plug-in Hybrid Vehicle (PHEV)"
 
+# A made-up delivery company's vans and cars in two made-up towns, some with fields left open.
 SAMPLE_TYPED = [
-    ("9ZQXA1EB4L", "Marrowby", "Istdale", "WA", "98001", 2020, "VOLTARA", "ARC 3", "All-Electric Vehicle (BEV)",
-     "Eligible", 322, 0, "14", 104000001, "POINT (-120.5 46.5)", "NORTHGRID", "53000000901"),
-    ("9ZQXA1EA7K", "Tessaly", "Lorvale", "CA", "91001", 2019, "VOLTARA", "ARC 3", "All-Electric Vehicle (BEV)",
-     "Eligible", 220, 0, None, 104000002, "POINT (-117.1 32.7)", None, "06000005102"),
-    ("7KLMN0FL9M", "Dunmere", "Orton", "OR", "97001", 2021, "HALDEN", "H60", "Plug-in Hybrid Vehicle (PHEV)",
-     "Not eligible", 22, 0, None, 104000003, "POINT (-123.1 44.0)", None, "41000002401"),
+    ("VAN0000001", "Quillon", "Peatmoor", "WA", "98277", 2012, "MERROW", "Carryall", BATTERY, "Not researched",
+     None, None, "39", 700300, "POINT (-122.61 48.29)", "SKERRY PUD", "53057950400"),
+    ("VAN0000002", "Quillon", "Peatmoor", "WA", "98277", 2012, "MERROW", "Carryall", BATTERY, "Long range",
+     61, 24500, "39", 700301, None, "SKERRY PUD", "53057950400"),
+    ("CAR0000001", "Ostley", "Saltreach", "WA", "98501", 2018, "TAMBER", "Finch", HYBRID, "Short range",
+     17, 31250, None, 812, "POINT (-122.9 47.03)", "TIDEWAY || SKERRY PUD", None),
+    ("CAR0000002", "Ostley", "Saltreach", "WA", "98502", None, "TAMBER", "Finch", HYBRID, None,
+     0, 0, "22", None, "POINT EMPTY", None, "53067010200"),
+    ("VAN0000003", "Quillon", "Peatmoor", "WA", "98277", 2024, "MERROW", "Carryall", BATTERY, "Long range",
+     240, 0, "10", 913555, "POINT (-122.61 48.29)", "SKERRY PUD", "53057950400"),
 ]
 
 
+def csv_line(row: tuple, **changes: str) -> str:
+    """A typed row as a CSV record; no field may need quotes."""
+    from voltcensus.schema import COLUMNS
+
+    fields = {c: "" if v is None else str(v) for c, v in zip(COLUMNS, row, strict=True)} | changes
+    return ",".join(fields[c] for c in COLUMNS)
+
+
+SAMPLE_ROWS = [csv_line(row) for row in SAMPLE_TYPED]
+SAMPLE_CSV = HEADER + "\n" + "\n".join(SAMPLE_ROWS) + "\n"
+
+
 def typed_row(**values):
     """A typed table row with every column NULL except those given."""
     from voltcensus.schema import COLUMNS

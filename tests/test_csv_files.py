@@ -48,7 +48,7 @@ FILES = {
     + _record(HEADER, VIN="A4", City="Long") + ",extra,fields\n"
     + _record(HEADER, VIN="A5", Electric_Utility="BLANK\n\nINSIDE", City="Q") + "\n",
     "crlf_bom.csv": BOM + REORDERED + "\r\n"
-    + _record(REORDERED, VIN="B1", City="Norby", DOL_Vehicle_ID="104000001") + "\r\n"
+    + _record(REORDERED, VIN="B1", City="Norby", DOL_Vehicle_ID="700300") + "\r\n"
     + "\r\n"
     + _record(REORDERED, VIN="B2", City="Norby", Electric_Utility="CR\r\nLF") + "\r\n",
     "header_only.csv": HEADER + "\n",
@@ -142,7 +142,7 @@ def test_records_bind_by_each_files_header(spark, delivered):
     by_vin = {r["VIN"]: r for r in records.collect()}
     assert by_vin["C1"]["City"] is None and by_vin["C1"]["Model_Year"] is None
     assert by_vin["D1"]["City"] == "Orton" and by_vin["D1"]["Electric_Utility"] is None
-    assert by_vin["B1"]["DOL_Vehicle_ID"] == "104000001" and by_vin["B1"]["City"] == "Norby"
+    assert by_vin["B1"]["DOL_Vehicle_ID"] == "700300" and by_vin["B1"]["City"] == "Norby"
     assert by_vin["B2"]["Electric_Utility"] == "CR\nLF"
     assert by_vin["A1"]["Electric_Utility"] == 'UTIL "X", INC'
     assert by_vin["A5"]["Electric_Utility"] == "BLANK\n\nINSIDE"
@@ -173,7 +173,7 @@ def test_many_splits_of_one_file_chain_quote_state(spark, tmp_path):
 def test_positional_read_ignores_header_names(spark, delivered):
     # The reordered header puts DOL Vehicle ID first; a positional read ignores that.
     records = read_positional(spark, os.path.join(delivered, "crlf_bom.csv")).collect()
-    assert [r["VIN"] for r in records] == ["104000001", None]
+    assert [r["VIN"] for r in records] == ["700300", None]
     assert [r["County"] for r in records] == ["B1", "B2"]
 
 
@@ -181,7 +181,7 @@ def test_header_fields_parse_quoted_names():
     assert header_fields('a,"b,c",d') == ["a", "b,c", "d"]
 
 
-def test_sample_file_reads_three_records(spark, tmp_path):
+def test_sample_file_reads_every_record(spark, tmp_path):
     folder = write_files(tmp_path / "sample", {"sample.csv": SAMPLE_CSV})
     records = read_records(spark, folder).collect()
     assert sorted(r["VIN"] for r in records) == sorted(row.split(",")[0] for row in SAMPLE_ROWS)
@@ -217,8 +217,8 @@ def test_duplicate_header_last_wins_and_zero_byte_file_adds_nothing(spark, tmp_p
 def test_file_names_with_spaces(spark, tmp_path):
     folder = write_files(tmp_path / "names", {"drop file 1.csv": SAMPLE_CSV, "a+b%41.csv": SAMPLE_CSV})
     stats = {r["file_name"]: r["records"] for r in scan_lines(spark, folder).collect()}
-    assert stats == {"drop file 1.csv": 3, "a+b%41.csv": 3}
-    assert read_records(spark, folder).count() == 6
+    assert stats == {"drop file 1.csv": 5, "a+b%41.csv": 5}
+    assert read_records(spark, folder).count() == 10
 
 
 def test_invalid_utf8_is_replaced_not_fatal(spark, tmp_path):

@@ -22,7 +22,7 @@ def test_end_to_end_writes_reports(spark, tmp_path):
     ]
     expected = reports.all_reports(read_table(spark, table))
     assert sorted(stacked.collect(), key=str) == sorted(expected.collect(), key=str)
-    assert sorted(read_year_output(spark, out).collect()) == [(2019, 1), (2020, 1), (2021, 1)]
+    assert sorted(read_year_output(spark, out).collect()) == [(2012, 2), (2018, 1), (2024, 1)]
     # Rerunning replaces the table, so the reports do not double.
     again = run(spark, source, table, out)
     assert sorted(again.collect(), key=str) == sorted(expected.collect(), key=str)
@@ -48,5 +48,5 @@ def test_report_job_logs_a_summary_per_report(spark, tmp_path, caplog):
         run_reports(spark, table, str(tmp_path / "out")).count()
     lines = [r.getMessage() for r in caplog.records if r.name == "voltcensus.plans.pipeline"]
     assert len(lines) == 4
-    assert any(line.startswith("cars_per_city: 3 rows, 2 columns") for line in lines)
-    assert any(line.startswith("top_three_vehicles: 2 rows, 3 columns, first rows ['VOLTARA|ARC 3|2'") for line in lines)
+    assert any(line.startswith("cars_per_city: 2 rows, 2 columns") for line in lines)
+    assert any(line.startswith("top_three_vehicles: 2 rows, 3 columns, first rows ['MERROW|Carryall|3'") for line in lines)

@@ -22,12 +22,12 @@ def rows(df):
 
 
 def test_sample_reports(sample):
-    assert sorted(rows(reports.cars_per_city(sample))) == [("Istdale", 1), ("Lorvale", 1), ("Orton", 1)]
-    assert rows(reports.top_three_vehicles(sample)) == [("VOLTARA", "ARC 3", 2), ("HALDEN", "H60", 1)]
+    assert sorted(rows(reports.cars_per_city(sample))) == [("Peatmoor", 3), ("Saltreach", 2)]
+    assert rows(reports.top_three_vehicles(sample)) == [("MERROW", "Carryall", 3), ("TAMBER", "Finch", 2)]
     assert sorted(rows(reports.top_vehicle_per_postal_code(sample))) == [
-        ("91001", "VOLTARA", "ARC 3", 1), ("97001", "HALDEN", "H60", 1), ("98001", "VOLTARA", "ARC 3", 1)
+        ("98277", "MERROW", "Carryall", 3), ("98501", "TAMBER", "Finch", 1), ("98502", "TAMBER", "Finch", 1)
     ]
-    assert sorted(rows(reports.cars_per_model_year(sample))) == [(2019, 1), (2020, 1), (2021, 1)]
+    assert rows(reports.cars_per_model_year(sample)) == [(2012, 2), (2018, 1), (2024, 1), (None, 1)]
 
 
 @pytest.fixture(scope="module")

@@ -12,7 +12,7 @@ from voltcensus.sources.sinks import read_year_partitions, write_parquet, write_
 def test_parquet_sink_replaces_earlier_output(spark, tmp_path):
     path = str(tmp_path / "out" / "electric_cars_per_city")
     write_parquet(spark.createDataFrame([("Old", 1, "x")], "a string, b bigint, c string"), path)
-    report = spark.createDataFrame([("Seattle", 150), ("Tacoma", 120), (None, 90)], "City string, num_electric_cars bigint")
+    report = spark.createDataFrame([("Saltreach", 7), (None, 4), ("", 2), ("Peatmoor", 2)], "City string, num_electric_cars bigint")
     write_parquet(report, path)
     back = spark.read.parquet(path)
     assert back.columns == ["City", "num_electric_cars"]
@@ -22,15 +22,15 @@ def test_parquet_sink_replaces_earlier_output(spark, tmp_path):
 
 def test_year_partitions_skip_null_and_keep_absent_years(spark, tmp_path):
     path = str(tmp_path / "cars_by_model_year")
-    first = spark.createDataFrame([(2021, 100), (2020, 150), (None, 7)], "Model_Year int, num_cars bigint")
+    first = spark.createDataFrame([(2009, 3), (None, 8), (2013, 41), (2017, 1)], "Model_Year int, num_cars bigint")
     write_year_partitions(first, path)
-    assert sorted(n for n in os.listdir(path) if not n.startswith(("_", "."))) == ["model_year=2020", "model_year=2021"]
-    second = spark.createDataFrame([(2021, 5), (2022, 9)], "Model_Year int, num_cars bigint")
+    assert sorted(n for n in os.listdir(path) if not n.startswith(("_", "."))) == ["model_year=2009", "model_year=2013", "model_year=2017"]
+    second = spark.createDataFrame([(2013, 6), (2026, 2)], "Model_Year int, num_cars bigint")
     write_year_partitions(second, path)
     back = read_year_partitions(spark, path)
-    assert dict(back.collect()) == {2020: 150, 2021: 5, 2022: 9}
+    assert dict(back.collect()) == {2009: 3, 2013: 6, 2017: 1, 2026: 2}
     assert back.schema.simpleString() == "struct<Model_Year:int,num_cars:bigint>"
-    assert len([f for f in os.listdir(os.path.join(path, "model_year=2021")) if f.endswith(".parquet")]) == 1
+    assert len([f for f in os.listdir(os.path.join(path, "model_year=2013")) if f.endswith(".parquet")]) == 1
 
 
 def test_year_range_reads_only_matching_partitions(spark, tmp_path, capsys):

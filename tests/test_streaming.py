@@ -38,12 +38,12 @@ def test_stream_ingest_and_aggregates_survive_restarts(spark, tmp_path):
 
     write_files(watch, {"first drop.csv": SAMPLE_CSV})
     run_all()
-    assert read_table(spark, table).count() == 3
+    assert read_table(spark, table).count() == 5
     write_files(watch, {"second.csv": REORDERED_CSV, "third.csv": HEADER + "\n"})
     run_all()
     run_all()  # a restart with nothing new changes nothing
     table_rows = read_table(spark, table)
-    assert table_rows.count() == 5
+    assert table_rows.count() == 7
 
     expected_city = _bag(reports.cars_per_city(table_rows))
     assert _bag(spark.read.parquet(outputs["city"])) == expected_city
@@ -66,7 +66,7 @@ def test_replayed_batch_loads_nothing_twice(spark, tmp_path):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
     start_ingest(spark, watch, table, checkpoint).awaitTermination()
-    assert read_table(spark, table).count() == 3
+    assert read_table(spark, table).count() == 5
 
 
 def test_state_partitions_leave_the_session_alone(spark, tmp_path):
@@ -76,7 +76,7 @@ def test_state_partitions_leave_the_session_alone(spark, tmp_path):
     start_ingest(spark, str(tmp_path / "drop"), table, str(tmp_path / "i")).awaitTermination()
     start_city_counts(spark, table, str(tmp_path / "city"), str(tmp_path / "c"), state_partitions=2).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert spark.read.parquet(str(tmp_path / "city")).count() == 3
+    assert spark.read.parquet(str(tmp_path / "city")).count() == 2
 
 
 def test_no_file_is_lost_for_age_name_or_a_second_stream(spark, tmp_path):
@@ -91,7 +91,7 @@ def test_no_file_is_lost_for_age_name_or_a_second_stream(spark, tmp_path):
     for n, folder in enumerate([folders[0], str(tmp_path / "south*")]):
         for _ in range(2):  # the second start finds nothing new
             start_ingest(spark, folder, table, str(tmp_path / f"ckpt-{n}"), max_files_per_batch=1).awaitTermination()
-    assert read_table(spark, table).count() == 12
+    assert read_table(spark, table).count() == 20
 
 
 def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
@@ -99,7 +99,7 @@ def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
 
     table, drop = str(tmp_path / "table"), write_files(tmp_path / "drop", {"all.csv": SAMPLE_CSV})
     one = write_files(tmp_path / "one", {"one.csv": HEADER + "\n" + SAMPLE_ROWS[0] + "\n"})
-    for mode, source, rows in (("append", drop, 3), ("replace", one, 1), ("append", drop, 4)):
+    for mode, source, rows in (("append", drop, 5), ("replace", one, 1), ("append", drop, 6)):
         load(spark, source, table, mode=mode)
         for name, start in (("city", start_city_counts), ("years", start_year_partitions)):
             start(spark, table, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), state_partitions=2).awaitTermination()

@@ -45,7 +45,7 @@ def test_load_id_makes_append_idempotent(spark, tmp_path):
     rows = spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA)
     assert append(spark, location, rows, load_id="batch-1")
     assert not append(spark, location, rows, load_id="batch-1")
-    assert read_table(spark, location).count() == 3
+    assert read_table(spark, location).count() == 5
     with pytest.raises(ValueError):
         append(spark, location, rows, load_id="../escape")
 
@@ -95,7 +95,7 @@ def test_staged_rows_are_invisible(spark, tmp_path):
     location = _location(tmp_path)
     append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
     _write_staged(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA), "seg-stopped")
-    assert read_table(spark, location).count() == 3
+    assert read_table(spark, location).count() == 5
 
 
 def test_registered_table_answers_sql(spark, tmp_path):
@@ -107,7 +107,7 @@ def test_registered_table_answers_sql(spark, tmp_path):
     append(spark, location, spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA))
     spark.sql("REFRESH TABLE registrations_under_test")
     got = spark.sql("SELECT City, COUNT(*) FROM registrations_under_test GROUP BY City").collect()
-    assert sorted(tuple(r) for r in got) == [("Istdale", 1), ("Lorvale", 1), ("Orton", 1)]
+    assert sorted(tuple(r) for r in got) == [("Peatmoor", 3), ("Saltreach", 2)]
     spark.sql("DROP TABLE registrations_under_test")
 
 
@@ -127,5 +127,5 @@ def test_replace_is_published_by_one_rename(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FileSystem, "rename", watched)
     one = spark.createDataFrame(SAMPLE_TYPED[:1], TABLE_SCHEMA)
     assert replace(spark, location, one, load_id="monthly")
-    assert seen == [3, 1]
+    assert seen == [5, 1]
     assert replace(spark, location, one, load_id="monthly") is None
