@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from voltcensus.sources.sinks import read_year_partitions, write_parquet, write_year_partitions
+from voltcensus.sources.generations import current_generation
+from voltcensus.sources.sinks import read_parquet, read_year_partitions, write_parquet, write_year_partitions
 
 
 def test_parquet_sink_replaces_earlier_output(spark, tmp_path):
@@ -14,10 +15,10 @@ def test_parquet_sink_replaces_earlier_output(spark, tmp_path):
     write_parquet(spark.createDataFrame([("Old", 1, "x")], "a string, b bigint, c string"), path)
     report = spark.createDataFrame([("Saltreach", 7), (None, 4), ("", 2), ("Peatmoor", 2)], "City string, num_electric_cars bigint")
     write_parquet(report, path)
-    back = spark.read.parquet(path)
+    back = read_parquet(spark, path)
     assert back.columns == ["City", "num_electric_cars"]
     assert sorted(back.collect(), key=str) == sorted(report.collect(), key=str)
-    assert all(name.endswith(".snappy.parquet") for name in os.listdir(path) if name.startswith("part-"))
+    assert all(name.endswith(".snappy.parquet") for name in os.listdir(current_generation(spark, path)) if name.startswith("part-"))
 
 
 def test_year_partitions_skip_null_and_keep_absent_years(spark, tmp_path):
@@ -58,4 +59,4 @@ def test_failed_report_keeps_the_earlier_one(spark, tmp_path):
     failing = spark.range(1000).selectExpr("if(id = 999, raise_error('made to fail'), id) as id")
     with pytest.raises(Exception, match="made to fail"):
         write_parquet(failing, path)
-    assert spark.read.parquet(path).count() == 3
+    assert read_parquet(spark, path).count() == 3

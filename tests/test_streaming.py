@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
 from voltcensus.plans import reports
-from voltcensus.sources.sinks import read_year_partitions
+from voltcensus.sources.sinks import read_parquet, read_year_partitions
 from voltcensus.sources.table import read_table
 from voltcensus.streaming.file_arrivals import (
     start_city_counts,
@@ -46,10 +46,10 @@ def test_stream_ingest_and_aggregates_survive_restarts(spark, tmp_path):
     assert table_rows.count() == 7
 
     expected_city = _bag(reports.cars_per_city(table_rows))
-    assert _bag(spark.read.parquet(outputs["city"])) == expected_city
+    assert _bag(read_parquet(spark, outputs["city"])) == expected_city
     expected_years = _bag(reports.drop_null_year(reports.cars_per_model_year(table_rows)))
     assert _bag(read_year_partitions(spark, outputs["years"])) == expected_years
-    assert _bag(spark.read.parquet(outputs["top"])) == _bag(reports.top_vehicle_per_postal_code(table_rows))
+    assert _bag(read_parquet(spark, outputs["top"])) == _bag(reports.top_vehicle_per_postal_code(table_rows))
 
 
 def test_replayed_batch_loads_nothing_twice(spark, tmp_path):
@@ -76,7 +76,7 @@ def test_state_partitions_leave_the_session_alone(spark, tmp_path):
     start_ingest(spark, str(tmp_path / "drop"), table, str(tmp_path / "i")).awaitTermination()
     start_city_counts(spark, table, str(tmp_path / "city"), str(tmp_path / "c"), state_partitions=2).awaitTermination()
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
-    assert spark.read.parquet(str(tmp_path / "city")).count() == 2
+    assert read_parquet(spark, str(tmp_path / "city")).count() == 2
 
 
 def test_no_file_is_lost_for_age_name_or_a_second_stream(spark, tmp_path):
@@ -103,5 +103,5 @@ def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
         load(spark, source, table, mode=mode)
         for name, start in (("city", start_city_counts), ("years", start_year_partitions)):
             start(spark, table, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), state_partitions=2).awaitTermination()
-        assert spark.read.parquet(str(tmp_path / "city")).selectExpr("sum(num_electric_cars)").first()[0] == rows
+        assert read_parquet(spark, str(tmp_path / "city")).selectExpr("sum(num_electric_cars)").first()[0] == rows
         assert read_year_partitions(spark, str(tmp_path / "years")).selectExpr("sum(num_cars)").first()[0] == rows

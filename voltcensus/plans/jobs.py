@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import blank_to_null, conform, map_columns, parse_integers, type_records
-from voltcensus.operators.frequency import tie_break
+from voltcensus.operators.frequency import count_by, tie_break
 from voltcensus.operators.summary import summarize
 from voltcensus.plans import register, reports
 from voltcensus.schema import COLUMNS, INTEGER_COLUMNS
@@ -187,7 +187,8 @@ GROUP BY Model_Year
 def result_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column count and first five rows of the cars-per-city report."""
     shared_root(spark)
-    city = reports.cars_per_city(registration_table(spark, data_dir)).checkpoint()  # counted and previewed
+    # Counted and previewed from one result; a sorted one would be computed twice, first to find its ranges.
+    city = count_by(registration_table(spark, data_dir), ["City"], "num_electric_cars").checkpoint()
     return summarize(city, "cars_per_city", [F.col("num_electric_cars").desc(), *tie_break(["City"])])
 
 

@@ -1,6 +1,8 @@
 """Parquet outputs of the reports.
 
-* :func:`write_parquet` replaces whatever was at a path with one result.
+* :func:`write_parquet` replaces whatever was published at a path with one
+  result, and :func:`read_parquet` reads the latest. A run that stops at any
+  moment leaves the earlier result readable (see ``generations.py``).
 * :func:`write_year_partitions` writes per-year counts under
   ``model_year=<year>`` directories and replaces only the years it holds
   (dynamic partition overwrite), so years absent from this run keep their
@@ -13,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.plans.reports import drop_null_year
-from voltcensus.session import shared_root
+from voltcensus.sources.generations import publish, require_generation
 
 YEAR_PARTITION = "model_year"
 YEAR_COUNTS_SCHEMA = "num_cars bigint, model_year int"
 
 
 def write_parquet(result: DataFrame, path: str) -> None:
-    """Write ``result`` at ``path`` as snappy Parquet, replacing earlier output.
+    """Publish ``result`` at ``path`` as snappy Parquet; until it is complete readers find the earlier output."""
+    publish(result.sparkSession, path, lambda folder: result.write.option("compression", "snappy").parquet(folder))
 
-    The result is computed in full first, so one that fails leaves the earlier output as it was.
-    """
-    shared_root(result.sparkSession)
-    result.checkpoint().write.mode("overwrite").option("compression", "snappy").parquet(path)
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """The result that :func:`write_parquet` last published at ``path``."""
+    return spark.read.parquet(require_generation(spark, path))
 
 
 def write_year_partitions(year_counts: DataFrame, path: str, *, keep_other_years: bool = True) -> None:

@@ -34,9 +34,9 @@ from pyspark.sql import functions as F
 
 from voltcensus.schema import COLUMN_TYPES, COLUMNS, SOURCE_FILE_COLUMN, TABLE_DDL, TABLE_SCHEMA
 from voltcensus.sources.fs import FileSystem
+from voltcensus.sources.generations import current_generation, generation, publish
 
 SEGMENT_PREFIX = "seg-"
-GENERATION_PREFIX = "gen-"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -69,16 +69,6 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(current)
 
 
-def _generation(location: str, number: int) -> str:
-    return f"{location.rstrip('/')}/{GENERATION_PREFIX}{number:09d}"
-
-
-def current_generation(spark: SparkSession, location: str) -> str | None:
-    """The directory that readers of the table use, or None if it has none yet."""
-    names = [n for n in FileSystem(spark, location).list_names(location) if n.startswith(GENERATION_PREFIX)]
-    return f"{location.rstrip('/')}/{max(names)}" if names else None
-
-
 def segments(spark: SparkSession, location: str) -> list[str]:
     """Names of the committed segments, oldest first."""
     current = current_generation(spark, location)
@@ -112,7 +102,7 @@ def create_table(spark: SparkSession, location: str) -> bool:
         return False
     if fs.list_names(location):
         raise FileExistsError(f"{location} holds something other than a registration table")
-    fs.mkdirs(_generation(location, 0))
+    fs.mkdirs(generation(location, 0))
     return True
 
 
@@ -144,10 +134,8 @@ def replace(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str
     segment = _segment_name(load_id)
     if load_id is not None and committed_segment(spark, location, load_id):
         return None
-    staging = _write_staged(spark, location, rows, segment)
-    number = int(current_generation(spark, location).rpartition(GENERATION_PREFIX)[2]) + 1
-    FileSystem(spark, location).rename(staging, _generation(location, number))
-    return f"{_generation(location, number)}/{segment}"
+    write_segment = lambda folder: to_table_columns(rows).write.option("compression", "snappy").parquet(f"{folder}/{segment}")
+    return f"{publish(spark, location, write_segment, keep_earlier=True)}/{segment}"
 
 
 def _segment_name(load_id: str | None) -> str:

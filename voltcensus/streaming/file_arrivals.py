@@ -21,7 +21,8 @@ Two kinds of streaming query, chained through the typed table:
   afresh when a query is started after a replace). Their sinks are idempotent, so a
   replayed batch writes the same result again:
 
-  - city counts: complete output, the whole result rewritten per batch;
+  - city counts: complete output, the whole result published anew per batch
+    (read it with :func:`voltcensus.sources.sinks.read_parquet`);
   - year partitions: update output, only the years a batch touched are
     rewritten (dynamic partition overwrite), the NULL year never;
   - top vehicle per postal code: complete output of the (code, make,
@@ -46,8 +47,9 @@ from pyspark.sql.streaming import StreamingQuery
 from voltcensus.operators.frequency import pick_best
 from voltcensus.plans.ingest import load
 from voltcensus.schema import TABLE_SCHEMA
+from voltcensus.sources.generations import current_generation
 from voltcensus.sources.sinks import write_parquet, write_year_partitions
-from voltcensus.sources.table import SEGMENT_PREFIX, create_table, current_generation
+from voltcensus.sources.table import SEGMENT_PREFIX, create_table
 
 
 # The fixed schema of the binaryFile source; only ``path`` is ever selected.
