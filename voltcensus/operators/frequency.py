@@ -66,9 +66,10 @@ def top_per_group(df: DataFrame, group: str, keys: Sequence[str], name: str) ->
     return pick_best(count_by(df, [group, *keys], name), group, keys, name)
 
 
-def pick_best(counts: DataFrame, group: str, keys: Sequence[str], name: str) -> DataFrame:
-    """Winner per group from rows already counted as ``name``, by the same rank."""
-    winners = counts.groupBy(group).agg(
+def pick_best(counts: DataFrame, group: str | Sequence[str], keys: Sequence[str], name: str) -> DataFrame:
+    """Winner per group of one or more columns from rows already counted as ``name``, by the same rank."""
+    groups = [group] if isinstance(group, str) else list(group)
+    winners = counts.groupBy(*groups).agg(
         F.min_by(F.struct(*[F.col(k) for k in keys], F.col(name)), _rank_key(name, keys)).alias("_winner")
     )
-    return winners.select(F.col(group), *[F.col(f"_winner.{c}").alias(c) for c in [*keys, name]])
+    return winners.select(*groups, *[F.col(f"_winner.{c}").alias(c) for c in [*keys, name]])

@@ -18,6 +18,8 @@ a group of its own.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -96,9 +98,10 @@ _STACKED_KEYS = (("City", "string"), ("Postal_Code", "string"), ("Make", "string
                  ("Model_Year", "int"))
 
 
-def _stacked_part(result: DataFrame, label: str, count_column: str) -> DataFrame:
+def _stacked_part(result: DataFrame, label: str, count_column: str, keep: Sequence[str]) -> DataFrame:
     present = set(result.columns)
     return result.select(
+        *keep,
         F.lit(label).alias("report"),
         *[(F.col(c) if c in present else F.lit(None)).cast(t).alias(c) for c, t in _STACKED_KEYS],
         F.col(count_column).cast("bigint").alias("count"),
@@ -106,14 +109,14 @@ def _stacked_part(result: DataFrame, label: str, count_column: str) -> DataFrame
 
 
 def stack_reports(
-    city: DataFrame, top_three: DataFrame, per_postal: DataFrame, per_year: DataFrame
+    city: DataFrame, top_three: DataFrame, per_postal: DataFrame, per_year: DataFrame, *, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Stack the four report results into one frame labelled by report."""
+    """Stack the four report results into one frame labelled by report, after the columns ``keep`` that all have."""
     return (
-        _stacked_part(city, "cars_per_city", "num_electric_cars")
-        .unionByName(_stacked_part(top_three, "top_three_vehicles", "popularity"))
-        .unionByName(_stacked_part(per_postal, "top_vehicle_per_postal_code", "popularity"))
-        .unionByName(_stacked_part(per_year, "cars_per_model_year", "num_cars"))
+        _stacked_part(city, "cars_per_city", "num_electric_cars", keep)
+        .unionByName(_stacked_part(top_three, "top_three_vehicles", "popularity", keep))
+        .unionByName(_stacked_part(per_postal, "top_vehicle_per_postal_code", "popularity", keep))
+        .unionByName(_stacked_part(per_year, "cars_per_model_year", "num_cars", keep))
     )
 
 

@@ -56,10 +56,16 @@ from voltcensus.sources.table import SEGMENT_PREFIX, create_table
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _trigger(writer, trigger: dict | None):
+def with_trigger(writer, trigger: dict | None):
+    """``writer`` with ``trigger``, by default processing what is there and then stopping."""
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a checkpoint keeps for its stream, the same after every restart."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
 def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: str, *,
                  name_filter: str | None = None, max_files_per_batch: int = 10_000,
                  trigger: dict | None = None) -> StreamingQuery:
@@ -82,12 +88,11 @@ def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: st
         paths = sorted(r["path"] for r in batch.collect())
         if paths:
             session = batch.sparkSession
-            # The id that the checkpoint keeps for this stream, the same after every restart.
-            stream = json.loads(session.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+            stream = stream_id(session, checkpoint)
             load(session, paths, table, mode="append", load_id=f"stream-{stream}-batch-{batch_id:012d}")
 
     writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def _stateful_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
@@ -134,7 +139,7 @@ def start_city_counts(spark: SparkSession, table: str, output: str, checkpoint:
             "checkpointLocation", _state_location(spark, table, checkpoint)
         )
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_year_partitions(spark: SparkSession, table: str, output: str, checkpoint: str, *,
@@ -151,7 +156,7 @@ def start_year_partitions(spark: SparkSession, table: str, output: str, checkpoi
     writer = counts.writeStream.outputMode("update").foreachBatch(write_years).option(
         "checkpointLocation", _state_location(spark, table, checkpoint)
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
 
 
 def start_top_vehicle_per_postal_code(spark: SparkSession, table: str, output: str, checkpoint: str, *,
@@ -170,4 +175,4 @@ def start_top_vehicle_per_postal_code(spark: SparkSession, table: str, output: s
             "checkpointLocation", _state_location(spark, table, checkpoint)
         )
     )
-    return _trigger(writer, trigger).start()
+    return with_trigger(writer, trigger).start()
