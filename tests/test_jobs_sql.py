@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from voltcensus.plans import jobs
+from voltcensus.plans import analyses, jobs
 
 CASES = [
     (jobs.cars_per_city, jobs.CARS_PER_CITY_SQL),
@@ -31,6 +31,12 @@ CASES = [
     (jobs.cars_in_year_range, jobs.CARS_IN_YEAR_RANGE_SQL),
     (jobs.cars_per_city_and_state, jobs.CARS_PER_CITY_AND_STATE_SQL),
     (jobs.repeated_table_rows, jobs.REPEATED_TABLE_ROWS_SQL),
+    (analyses.cars_within_radius, analyses.CARS_WITHIN_RADIUS_SQL),
+    (analyses.place_name_variants, analyses.PLACE_NAME_VARIANTS_SQL),
+    (analyses.range_percentiles, analyses.RANGE_PERCENTILES_SQL),
+    (analyses.column_dependencies, analyses.COLUMN_DEPENDENCIES_SQL),
+    (analyses.registration_cube, analyses.REGISTRATION_CUBE_SQL),
+    (analyses.cars_per_utility, analyses.CARS_PER_UTILITY_SQL),
 ]
 
 

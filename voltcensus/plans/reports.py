@@ -88,6 +88,33 @@ def repeated_rows(table: DataFrame) -> DataFrame:
     )
 
 
+def registration_cube(table: DataFrame) -> DataFrame:
+    """Registrations by county, make and vehicle type with all subtotals and the grand total.
+
+    ``all_counties``, ``all_makes`` and ``all_types`` say which columns a row
+    totals over; a NULL without its flag is a group of its own. Rows are counted
+    by all three columns first, and only those counts are added up eight times.
+    """
+    keys = {"County": "all_counties", "Make": "all_makes", "Electric_Vehicle_Type": "all_types"}
+    cells = count_by(table, list(keys), "num_cars")
+    totals = [F.grouping(key).cast("boolean").alias(flag) for key, flag in keys.items()]
+    return cells.cube(*keys).agg(*totals, F.sum("num_cars").alias("num_cars"))
+
+
+def cars_per_utility(table: DataFrame) -> DataFrame:
+    """Cars that each utility has to supply, and how many of them name another one too.
+
+    A car may name several utilities, separated by ``||``, and counts once for
+    each; cars that name none are the group NULL.
+    """
+    listed = F.transform(F.split("Electric_Utility", r"\|\|"), lambda name: F.trim(name))
+    names = F.array_distinct(F.filter(F.coalesce(listed, F.array()), lambda name: name != ""))
+    counted = count_by(table.select(names.alias("names")), ["names"], "cars")
+    named = counted.select(F.explode_outer("names").alias("utility"), "cars", F.size("names").alias("named"))
+    shared = F.sum(F.when(F.col("named") > 1, F.col("cars")).otherwise(0))
+    return named.groupBy("utility").agg(F.sum("cars").alias("num_cars"), shared.alias("shared_cars"))
+
+
 def drop_null_year(year_counts: DataFrame) -> DataFrame:
     """Per-year counts without the NULL-year group, as written by year."""
     return year_counts.where(F.col("Model_Year").isNotNull())
