@@ -12,7 +12,7 @@ from voltcensus.functions.conform import in_range, whole_number_text
 from voltcensus.plans.ingest import ingest, load, per_file_check, scan_source, typed_with_source
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS
 from voltcensus.sources.csv_files import read_records
-from voltcensus.sources.table import create_table, read_table, write
+from voltcensus.sources.table import create_table, read_table, rows_of_load, write
 
 
 def ingest_each(spark: SparkSession, source: str | list[str], table: str) -> DataFrame:
@@ -34,29 +34,50 @@ def ingest_each(spark: SparkSession, source: str | list[str], table: str) -> Dat
     return per_file_check(spark, scan.files, segment).select("file_name", "source_rows", "table_rows", "matches")
 
 
+def _by_name(paths: Iterable[str]) -> dict[str, str]:
+    """Each path by its file's name, by which loads know it; two files of one name are an error."""
+    found: dict[str, str] = {}
+    for path in paths:
+        name = path.rstrip("/").rpartition("/")[2]
+        if found.setdefault(name, path) != path:
+            raise ValueError(f"two files have the name {name}: {found[name]} and {path}")
+    return found
+
+
+def _digest(names: Iterable[str]) -> str:
+    return hashlib.sha256("/".join(sorted(names)).encode()).hexdigest()
+
+
 def append_days(spark: SparkSession, days: Iterable[tuple[str, list[str]]], table: str) -> list[tuple]:
     """Append each day's files as one load, in the order given, and check it before the next.
 
     Returns (day, files, source_records, rows_before, rows_after, matches) for
-    each. A difference raises; the days before it stay. A job started again
-    skips the days that are in the table.
+    each. A difference raises; the days before it stay. A day that is started
+    again loads only those of its files that the table lacks, be it after a
+    stop or because a file came late; the others count with the rows they have.
     """
+    create_table(spark, table)
     done = []
     for day, paths in days:
-        before = read_table(spark, table).count()
-        row = ingest(spark, paths, table, by="files", load_id=f"day-{day}")
-        after = read_table(spark, table).count()
-        done.append((day, len(paths), row["source_records"], before, after, row["source_records"] == after - before))
+        named, before = _by_name(paths), read_table(spark, table).count()
+        loaded = rows_of_load(spark, table, f"day-{day}")
+        new = {name: path for name, path in named.items() if name not in loaded}
+        records, matches = sum(loaded.get(name, 0) for name in named), True
+        if new:
+            row = ingest(spark, list(new.values()), table, by="files", load_id=f"day-{day}-{_digest(new)}")
+            records, matches = records + row["source_records"], row["matches"]
+        done.append((day, len(named), records, before, read_table(spark, table).count(), matches))
     return done
 
 
 def append_backlog(spark: SparkSession, paths: Iterable[str], table: str) -> int:
-    """Append each file as its own load, known by its name; return how many were not in the table yet."""
-    added = 0
-    for path in paths:
-        name = hashlib.sha256(path.rstrip("/").rpartition("/")[2].encode()).hexdigest()
-        added += load(spark, path, table, load_id=f"file-{name}") is not None
-    return added
+    """Append each file as its own load, known by its name; return how many were not in the table yet.
+
+    Two files of one name in a backlog are an error, since the second would never be loaded.
+    """
+    return sum(
+        load(spark, path, table, load_id=f"file-{_digest([name])}") is not None for name, path in _by_name(paths).items()
+    )
 
 
 def rejected_integers(spark: SparkSession, source: str | list[str]) -> DataFrame:

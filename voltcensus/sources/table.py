@@ -28,6 +28,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,21 @@ def rows_per_source_file(spark: SparkSession, segment: str) -> DataFrame:
     )
 
 
+def rows_of_load(spark: SparkSession, location: str, load_id: str) -> dict[str, int]:
+    """File name to rows for the files of ``load_id`` and of loads named after it with a hyphen, such as ``<load_id>-2``.
+
+    Files that gave no rows are absent.
+    """
+    own = _segment_name(load_id)
+    names = [n for n in segments(spark, location) if n == own or n.startswith(f"{own}-")]
+    found: dict[str, int] = {}
+    for name in names:
+        for row in rows_per_source_file(spark, f"{current_generation(spark, location)}/{name}").collect():
+            file = unquote((row["file_path"] or "").rpartition("/")[2])
+            found[file] = found.get(file, 0) + row["table_rows"]
+    return found
+
+
 def register_table(spark: SparkSession, name: str, location: str) -> None:
     """Expose the table's present generation to SQL under ``name``; call it again after a replace."""
     create_table(spark, location)
