@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltcensus.llm.tables import materialized
+from voltcensus.llm.tables import BROADCAST_ROWS, materialized
+
+HUB_EDGES = 500
+"""A node with more edges than this is a hub, unless so many are that they could not all be broadcast."""
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,34 +17,46 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternating star operations (Kiveris et al., 2014): each node points its
     larger neighbours, then its smaller ones, at the smallest it knows, until
     every edge points at its component's smallest node. Edges never grow in
-    number, minima are aggregated before they are shuffled, and each round is
-    written to the checkpoint folder. Edges with a null end or from a node to
-    itself are ignored.
+    number, and each round is written to the checkpoint folder. What a node
+    knows is aggregated before it is shuffled; the edges of hubs then stay where
+    they are, so no task gets all edges of the centre of a large component.
+    Edges with a null end or from a node to itself are ignored.
     """
     stars = materialized(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
     )
     state = None
     while state != (state := _fingerprint(stars)):
-        stars = materialized(_small_star(_large_star(stars)))
+        stars = materialized(_small_star(_large_star(stars, state[0]), state[0]))
     leaves = stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(stars.select("low", "low").distinct())
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
-    """Equal for equal sets of edges, and almost surely different otherwise."""
+    """The number of edges first; equal for equal sets of edges, and almost surely different otherwise."""
     folded = [F.bit_xor(F.xxhash64("high", "low")), F.bit_xor(F.xxhash64("low", "high"))]
     return tuple(edges.agg(F.count("*"), *folded).first())
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _with_least(edges: DataFrame, total: int) -> DataFrame:
+    """``edges`` (``node``, ``next``) with ``least``, the smallest of a node and its neighbours in ``next``.
+
+    ``total`` edges have fewer than ``BROADCAST_ROWS`` hubs.
+    """
+    known = edges.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"), F.count("*").alias("edges"))
+    is_hub = F.col("edges") > max(HUB_EDGES, 2 * total // BROADCAST_ROWS)
+    hubs = F.broadcast(known.filter(is_hub).drop("edges"))
+    others = edges.join(hubs, "node", "left_anti").join(known.filter(~is_hub).drop("edges"), "node")
+    return edges.join(hubs, "node").unionByName(others)
+
+
+def _large_star(edges: DataFrame, total: int) -> DataFrame:
     both = edges.union(edges.select("low", "high")).toDF("node", "next")
-    least = both.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"))
-    return both.join(least, "node").filter("next > node").select(F.col("next").alias("high"), F.col("least").alias("low"))
+    moved = _with_least(both, total).filter("next > node")
+    return moved.select(F.col("next").alias("high"), F.col("least").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
-    joined = edges.join(least, "high")
-    moved = joined.filter("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    return moved.union(least.select("high", F.col("least").alias("low"))).distinct()
+def _small_star(edges: DataFrame, total: int) -> DataFrame:
+    known = _with_least(edges.toDF("node", "next"), total)
+    moved = known.filter("next <> least").select(F.col("next").alias("high"), F.col("least").alias("low"))
+    return moved.union(known.select(F.col("node").alias("high"), F.col("least").alias("low"))).distinct()
