@@ -35,3 +35,17 @@ def test_empty_tables(spark):
     vectors = spark.createDataFrame([(1, [1.0])], "vec_id long, embedding array<float>")
     assert nv.nearest(vectors, vectors).count() == 0
     assert nv.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
+
+
+def test_pivots_spare_most_products():
+    rng = np.random.default_rng(9)
+    rows = np.round(256 * (rng.normal(size=(40, 16))[rng.integers(0, 40, 5000)] + 0.05 * rng.normal(size=(5000, 16))))
+    rows *= 256 / np.linalg.norm(rows, axis=1, keepdims=True)
+    rows = np.floor(rows)
+    block = nv.Block(np.arange(5000), rows, nv.pivot_distances(rows, rows[: nv.PIVOTS]))
+    asked = nv.Block(*(part[:50] for part in block))
+    found, evaluated = nv.search_block(asked, block, 5)
+    assert evaluated < 0.1 * 50 * 5000
+    products = rows[:50] @ rows.T
+    products[np.arange(50), np.arange(50)] = -np.inf
+    assert sorted(p for _, _, p in found) == sorted(np.sort(products, axis=1)[:, -5:].ravel())
