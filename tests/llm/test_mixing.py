@@ -70,3 +70,11 @@ def test_repeated_documents(documents):
     times = {r.doc_id: r["count"] for r in copies.groupBy("doc_id").count().collect()}
     for row in mixed.collect():
         assert abs(times.get(row.doc_id, 0) - row.taken / row.size) <= 0.5
+
+
+def test_any_other_columns_pass_through(documents):
+    names = ["rest", "passes", "cut_id", "cut_draw", "_draw", "_source", "weight", "cap", "target", "dotted.name"]
+    docs = documents(rows_of({"a": 30, "b": 20})).withColumns({name: F.lit("kept") for name in names})
+    mixed = mix_sources(docs)
+    assert mixed.columns == ["doc_id", "text", "source", *(n for n in names if n != "target"), "size", "source_size", "target", "taken"]
+    assert {r["rest"] + r["dotted.name"] for r in mixed.collect()} == {"keptkept"}

@@ -16,17 +16,15 @@ def greedy(text, pieces, longest):
 
 
 def test_counts(spark, vocabulary, odd_texts):
-    pieces = {p for p in vocabulary.pieces if p}
-    texts = [*odd_texts, "unbelievable internationalization of thanedbleness", "thththt ttthhh", "Straßenbahnhaltestelle"]
+    pieces = {p for p in vocabulary.pieces if p and b" " not in p[1:]}
+    texts = [*odd_texts, "unbelievable internationalization of thanedbleness", "thththt ttthhh", "Straßenbahnhaltestelle", "  two", "   ", "\n\n x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "'x' as n_tokens")
     found = count_tokens(docs, vocabulary)
     assert found.columns == ["doc_id", "n_tokens"]
     counts = {r.doc_id: r.n_tokens for r in found.collect()}
     longest = max(map(len, pieces))
     for doc_id, text in enumerate(texts):
-        expected = greedy(text or "", pieces, longest)
-        first_space = bool(text) and text[0] in " \t\n\r\x0b\x0c"
-        assert counts[doc_id] in ({expected, expected - 1} if first_space else {expected}), text
+        assert counts[doc_id] == greedy(text or "", pieces, longest), text
     assert count_tokens(docs.limit(0), vocabulary).count() == 0
 
 

@@ -81,7 +81,9 @@ def mix_sources(
     )
 
     cut = _cuts(sized, buckets, plan, bucket)
-    rows = docs.withColumns({"size": word_count(F.col("text")), "_draw": draw})
+    # The documents' own columns travel as one, so their names can't clash with those of the plan.
+    own = F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_document")
+    rows = docs.select(own, "source", "doc_id", word_count(F.col("text")).alias("size"), draw.alias("_draw"))
     rows = with_summary(rows, cut.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     order, at = F.struct("_draw", "doc_id"), F.struct("cut_draw", "cut_id")
     extra = (
@@ -90,7 +92,7 @@ def mix_sources(
         .otherwise(0)
     )
     taken = (F.col("passes") * F.col("size") + extra).cast("long")
-    return rows.withColumn("taken", taken).select(*docs.columns, "size", "source_size", "target", "taken")
+    return rows.withColumn("taken", taken).select("_document.*", "size", "source_size", "target", "taken")
 
 
 def _cuts(sized: DataFrame, buckets: DataFrame, plan: DataFrame, bucket: Column) -> DataFrame:

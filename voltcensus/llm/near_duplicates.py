@@ -248,6 +248,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, width: int = 5) -> DataF
     Null texts and texts without words have no shingles and are linked with
     nothing. Rows with equal texts are always linked; of rows that repeat a
     doc_id, all are kept or none. A null doc_id takes no part: it is kept, in no component.
+    Ids are whole numbers; any other doc_id is an error.
     A ``percent`` too low for the hash functions to find every link, below 11, is an error.
     """
     n_bands, band_rows, least = candidate_rule(percent)

@@ -59,10 +59,12 @@ class Automaton:
 
 
 def build_automaton(vocabulary: Vocabulary) -> Automaton:
-    """The automaton of all pieces; since every single byte is one, some token always matches."""
+    """The automaton of all pieces without inner spaces; since every single byte is one, some token always matches."""
     children: list[dict[int, int]] = [{}]
     whole = [False]
     for piece in vocabulary.pieces:
+        if b" " in piece[1:]:
+            continue
         node = 0
         for byte in piece:
             if byte not in children[node]:
