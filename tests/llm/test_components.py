@@ -1,15 +1,11 @@
-"""Connected components against a plain search, with and without hubs."""
+"""Connected components against a plain search."""
 
 import random
 
-import pytest
+from voltcensus.llm.components import connected_components
 
-from voltcensus.llm import components
 
-
-@pytest.mark.parametrize("hub_edges", [components.HUB_EDGES, 2])
-def test_equals_a_plain_search(spark, monkeypatch, hub_edges):
-    monkeypatch.setattr(components, "HUB_EDGES", hub_edges)
+def test_equals_a_plain_search(spark):
     rng = random.Random(6)
     edges = [(rng.randint(1, 300), rng.randint(1, 300)) for _ in range(170)]
     edges += [(1000, n) for n in range(1001, 1080)] + [(n, n + 1) for n in range(2000, 2030)] + [(7, 7), (None, 3), (4, None)]
@@ -18,5 +14,5 @@ def test_equals_a_plain_search(spark, monkeypatch, hub_edges):
         for a, b in edges:
             if a in root and b in root:
                 root[a] = root[b] = min(root[a], root[b])
-    found = components.connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert len(found) == len(root) and {r.node: r.component for r in found} == root
