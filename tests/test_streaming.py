@@ -99,9 +99,9 @@ def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
 
     table, drop = str(tmp_path / "table"), write_files(tmp_path / "drop", {"all.csv": SAMPLE_CSV})
     one = write_files(tmp_path / "one", {"one.csv": HEADER + "\n" + SAMPLE_ROWS[0] + "\n"})
-    for mode, source, rows in (("append", drop, 5), ("replace", one, 1), ("append", drop, 6)):
+    for mode, source, rows, dated in (("append", drop, 5, 4), ("replace", one, 1, 1), ("append", drop, 6, 5)):
         load(spark, source, table, mode=mode)
         for name, start in (("city", start_city_counts), ("years", start_year_partitions)):
             start(spark, table, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), state_partitions=2).awaitTermination()
         assert read_parquet(spark, str(tmp_path / "city")).selectExpr("sum(num_electric_cars)").first()[0] == rows
-        assert read_year_partitions(spark, str(tmp_path / "years")).selectExpr("sum(num_cars)").first()[0] == rows
+        assert read_year_partitions(spark, str(tmp_path / "years")).selectExpr("sum(num_cars)").first()[0] == dated
