@@ -1,11 +1,11 @@
-"""Deliveries of many files: days that are started again, late files, and names that occur twice."""
+"""Deliveries of many files: days that are started again, late files, names that occur twice, and withdrawals."""
 
 from __future__ import annotations
 
 import pytest
 
-from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, write_files
-from voltcensus.plans.deliveries import append_backlog, append_days
+from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED, write_files
+from voltcensus.plans.deliveries import append_backlog, append_days, withdraw_days, withdraw_incomplete
 from voltcensus.sources.table import read_table
 
 
@@ -31,3 +31,28 @@ def test_a_backlog_never_skips_a_second_file_of_one_name(spark, tmp_path):
         append_backlog(spark, paths, table)
     assert append_backlog(spark, paths[:1], table) == 1 and append_backlog(spark, paths[:1], table) == 0
     assert read_table(spark, table).count() == 5
+
+
+def test_incomplete_files_are_withdrawn_and_can_come_again(spark, tmp_path):
+    lacking = SAMPLE_CSV.replace("Electric Utility", "electric utility")
+    files = {"good.csv": SAMPLE_CSV, "bom.csv": b"\xef\xbb\xbf" + SAMPLE_CSV.replace("\n", "\r\n").encode(),
+             "a b+c.csv": lacking, "none.csv": HEADER.replace("State,", "") + "\n"}
+    drop, table = write_files(tmp_path / "drop", files), str(tmp_path / "table")
+    paths = [f"{drop}/{name}" for name in files]
+    assert append_backlog(spark, paths, table) == 4
+    assert withdraw_incomplete(spark, drop, table) == {"a b+c.csv": 5, "none.csv": 0}
+    assert sorted(map(tuple, read_table(spark, table).collect()), key=str) == sorted(SAMPLE_TYPED * 2, key=str)
+    assert withdraw_incomplete(spark, drop, table) == {}
+    write_files(drop, {"a b+c.csv": SAMPLE_CSV})
+    assert append_backlog(spark, paths[:3], table) == 1
+    assert read_table(spark, table).count() == 15
+
+
+def test_days_are_withdrawn_with_their_late_files(spark, tmp_path):
+    drop = write_files(tmp_path / "drop", {f"{n}.csv": SAMPLE_CSV for n in range(4)})
+    table = str(tmp_path / "table")
+    days = [(f"2025-03-0{n + 1}", [f"{drop}/{n}.csv"]) for n in range(3)]
+    append_days(spark, days, table)
+    append_days(spark, [("2025-03-02", [f"{drop}/1.csv", f"{drop}/3.csv"])], table)
+    assert withdraw_days(spark, table, "2025-03-02", "2025-03-02") == {"2025-03-02": 10}
+    assert [row[3:] for row in append_days(spark, days, table)] == [(10, 10, True), (10, 15, True), (15, 15, True)]

@@ -129,3 +129,34 @@ def test_replace_is_published_by_one_rename(spark, tmp_path, monkeypatch):
     assert replace(spark, location, one, load_id="monthly")
     assert seen == [5, 1]
     assert replace(spark, location, one, load_id="monthly") is None
+
+
+def test_withdrawal_is_all_or_nothing_and_every_reader_sees_it(spark, tmp_path, monkeypatch):
+    from voltcensus.sources.fs import FileSystem
+    from voltcensus.sources.table import load_ids, register_table, withdraw
+    from voltcensus.streaming.file_arrivals import start_city_counts
+    from voltcensus.sources.sinks import read_parquet
+
+    location, rows = _location(tmp_path), spark.createDataFrame(SAMPLE_TYPED, TABLE_SCHEMA)
+    for load_id in "abcd":
+        append(spark, location, rows, load_id=load_id)
+    begun = read_table(spark, location)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(FileSystem, "rename", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            withdraw(spark, location, ["a", "c"])
+    assert read_table(spark, location).count() == 20
+    assert withdraw(spark, location, ["a", "c", "unknown"]) == {"a": 5, "c": 5}
+    assert withdraw(spark, location, ["a", "c"]) == {}
+    assert withdraw(spark, location, ["d"]) == {"d": 5}
+    assert begun.count() == 20 and load_ids(spark, location) == ["b"]
+    assert append(spark, location, rows, load_id="b") is None and append(spark, location, rows, load_id="a")
+    assert _bag(read_table(spark, location)) == sorted(SAMPLE_TYPED * 2)
+    register_table(spark, "registrations_kept", location)
+    assert spark.sql("SELECT COUNT(*) FROM registrations_kept").first()[0] == 10
+    spark.sql("DROP TABLE registrations_kept")
+    output = str(tmp_path / "cities")
+    start_city_counts(spark, location, output, str(tmp_path / "progress"), state_partitions=2).awaitTermination()
+    assert _bag(read_parquet(spark, output)) == [("Peatmoor", 6), ("Saltreach", 4)]
+    assert withdraw(spark, location, ["a", "b"]) == {"a": 5, "b": 5}
+    assert read_table(spark, location).count() == 0

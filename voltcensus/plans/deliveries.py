@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from voltcensus.functions.conform import in_range, whole_number_text
 from voltcensus.plans.ingest import ingest, load, per_file_check, scan_source, typed_with_source
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS
-from voltcensus.sources.csv_files import read_records
-from voltcensus.sources.table import create_table, read_table, rows_of_load, write
+from voltcensus.sources.csv_files import incomplete_files, read_records
+from voltcensus.sources.table import create_table, load_ids, read_table, rows_of_load, withdraw, write
 
 
 def ingest_each(spark: SparkSession, source: str | list[str], table: str) -> DataFrame:
@@ -70,14 +70,42 @@ def append_days(spark: SparkSession, days: Iterable[tuple[str, list[str]]], tabl
     return done
 
 
+def _file_load(name: str) -> str:
+    """The load id of a file that is its own load."""
+    return f"file-{_digest([name])}"
+
+
 def append_backlog(spark: SparkSession, paths: Iterable[str], table: str) -> int:
     """Append each file as its own load, known by its name; return how many were not in the table yet.
 
     Two files of one name in a backlog are an error, since the second would never be loaded.
     """
-    return sum(
-        load(spark, path, table, load_id=f"file-{_digest([name])}") is not None for name, path in _by_name(paths).items()
-    )
+    return sum(load(spark, path, table, load_id=_file_load(name)) is not None for name, path in _by_name(paths).items())
+
+
+def withdraw_incomplete(spark: SparkSession, source: str | list[str], table: str) -> dict[str, int]:
+    """Take back the loads of all files under ``source`` that lack a column of the table, all or none.
+
+    For files that :func:`append_backlog` loaded. Returns each withdrawn file's
+    name and number of rows. Corrected files can then be appended under the
+    same names.
+    """
+    names = {_file_load(row["file_name"]): row["file_name"] for row in incomplete_files(spark, source).toLocalIterator()}
+    return {names[load_id]: rows for load_id, rows in withdraw(spark, table, names).items()}
+
+
+def withdraw_days(spark: SparkSession, table: str, first: str, last: str) -> dict[str, int]:
+    """Take back what :func:`append_days` loaded for the days ``first`` to ``last``, all or none.
+
+    Days are written as they were for the appends, such as 2025-03-01, and
+    compared as text. Returns the rows withdrawn for each day that had a load;
+    the days can be appended again.
+    """
+    days = {load_id: load_id.removeprefix("day-").rpartition("-")[0] for load_id in load_ids(spark, table) if load_id.startswith("day-")}
+    found: dict[str, int] = {}
+    for load_id, rows in withdraw(spark, table, [i for i, day in days.items() if first <= day <= last]).items():
+        found[days[load_id]] = found.get(days[load_id], 0) + rows
+    return found
 
 
 def rejected_integers(spark: SparkSession, source: str | list[str]) -> DataFrame:

@@ -256,6 +256,19 @@ def header_fields(header: str) -> list[str]:
     return rows[0] if rows else []
 
 
+def incomplete_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """``file_name`` and ``missing``, the source headers that the file lacks, for every file that lacks any."""
+
+    @F.udf("array<string>")
+    def missing(header):
+        present = set(header_fields(header))
+        return [name for name, _, _ in FIELDS if name not in present]
+
+    # One row per file, so a plain Python function is enough here.
+    files = scan_lines(spark, path).select("file_name", missing("header").alias("missing"))
+    return files.where(F.size("missing") > 0)
+
+
 WHOLE, BEGUN, CONTINUED, ENDED = range(4)
 _RECORD_SCHEMA = "file_path string, block_start bigint, places array<int>, part int, record string"
 

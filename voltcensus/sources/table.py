@@ -3,6 +3,7 @@
 Layout of a table location ``T`` (an empty generation is an empty table)::
 
     T/gen-<n>/seg-<stamp>-<id>/part-*.parquet   committed rows, one directory per load
+    T/gen-<n>/_kept-gen-<m>-seg-<stamp>-<id>/   empty; that load of generation m belongs to n as well
     T/_staging-<id>/                            a load being written (hidden)
 
 Spark's file readers skip names that start with ``_`` or ``.``, so staging and
@@ -15,6 +16,8 @@ Readers use the generation with the highest number. Appends add segments to it;
 a replace writes the next generation beside it and publishes that with one
 rename, so a reader sees the old rows or the new ones, never both. Earlier
 generations stay for readers that have begun; delete them when none is left.
+:func:`withdraw` takes loads back by publishing a generation that names those
+that stay, so no row is copied; keep the generations that it names.
 The table assumes one writer at a time.
 
 ``append(..., load_id=...)`` makes an append idempotent: the segment is named
@@ -28,6 +31,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +42,8 @@ from voltcensus.sources.fs import FileSystem
 from voltcensus.sources.generations import current_generation, generation, publish
 
 SEGMENT_PREFIX = "seg-"
+LOAD_PREFIX = f"{SEGMENT_PREFIX}load-"
+KEPT_PREFIX = "_kept-"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -61,20 +67,45 @@ def to_table_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def _segment_places(spark: SparkSession, location: str) -> dict[str, str]:
+    """Each committed segment's name and its place below ``location``, oldest first."""
+    current = current_generation(spark, location)
+    places = {}
+    for name in FileSystem(spark, location).list_names(current) if current else []:
+        if name.startswith(SEGMENT_PREFIX):
+            places[name] = f"{current.rpartition('/')[2]}/{name}"
+        elif name.startswith(KEPT_PREFIX):
+            number, _, kept = name.removeprefix(KEPT_PREFIX).partition(f"-{SEGMENT_PREFIX}")
+            places[SEGMENT_PREFIX + kept] = f"{number}/{SEGMENT_PREFIX}{kept}"
+    return dict(sorted(places.items()))
+
+
+def segments_pattern(spark: SparkSession, location: str) -> str:
+    """A path pattern for the table's segments, those that later appends add included."""
+    current = current_generation(spark, location).rpartition("/")[2]
+    kept = [place for place in _segment_places(spark, location).values() if not place.startswith(f"{current}/")]
+    own = f"{current}/{SEGMENT_PREFIX}*"
+    return f"{location.rstrip('/')}/" + (f"{{{','.join([own, *kept])}}}" if kept else own)
+
+
+def _data_path(spark: SparkSession, location: str) -> str:
+    """What to read for the table's rows: its generation's folder, or a pattern if that keeps earlier segments."""
+    current, pattern = current_generation(spark, location), segments_pattern(spark, location)
+    return pattern if pattern.endswith("}") else current
+
+
 def read_table(spark: SparkSession, location: str) -> DataFrame:
     """Every committed row of the table, with the declared schema.
 
     A location without generations is read as plain Parquet files.
     """
-    current = current_generation(spark, location) or location
-    return spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(current)
+    path = _data_path(spark, location) if current_generation(spark, location) else location
+    return spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def segments(spark: SparkSession, location: str) -> list[str]:
     """Names of the committed segments, oldest first."""
-    current = current_generation(spark, location)
-    names = FileSystem(spark, location).list_names(current) if current else []
-    return [n for n in names if n.startswith(SEGMENT_PREFIX)]
+    return list(_segment_places(spark, location))
 
 
 def _write_staged(spark: SparkSession, location: str, rows: DataFrame, segment: str) -> str:
@@ -144,13 +175,45 @@ def _segment_name(load_id: str | None) -> str:
         return f"{SEGMENT_PREFIX}{_new_id()}"
     if not _LOAD_ID.match(load_id):
         raise ValueError(f"load_id may hold only letters, digits, '_', '.', '-': {load_id!r}")
-    return f"{SEGMENT_PREFIX}load-{load_id}"
+    return f"{LOAD_PREFIX}{load_id}"
 
 
 def committed_segment(spark: SparkSession, location: str, load_id: str) -> str | None:
     """The segment that holds the rows of ``load_id``, or None if they are not in the table."""
-    name = _segment_name(load_id)
-    return f"{current_generation(spark, location)}/{name}" if name in segments(spark, location) else None
+    place = _segment_places(spark, location).get(_segment_name(load_id))
+    return place and f"{location.rstrip('/')}/{place}"
+
+
+def load_ids(spark: SparkSession, location: str) -> list[str]:
+    """The ids of the loads in the table that were given one."""
+    return [n.removeprefix(LOAD_PREFIX) for n in segments(spark, location) if n.startswith(LOAD_PREFIX)]
+
+
+def withdraw(spark: SparkSession, location: str, ids: Iterable[str]) -> dict[str, int]:
+    """Take the loads ``ids`` back out of the table, all or none; return the rows that each had.
+
+    Rows go with their load, not by their content, so equal rows of other loads
+    stay. The other loads keep their ids, and a withdrawn one can be loaded
+    again. Ids that the table does not hold are left out, so a second call
+    changes nothing. No row is rewritten: the cost is a few metadata calls for
+    each load that stays, and a count of the rows that go.
+    """
+    places, root = _segment_places(spark, location), location.rstrip("/")
+    gone = {load_id: places.pop(_segment_name(load_id)) for load_id in set(ids) if _segment_name(load_id) in places}
+    if not gone:
+        return {}
+    name = F.regexp_extract("_metadata.file_path", f".*/{LOAD_PREFIX}([^/]+)/", 1)
+    rows = spark.read.schema(TABLE_SCHEMA).parquet(*[f"{root}/{place}" for place in gone.values()])
+    counts = dict(rows.groupBy(name).count().collect())
+    files = FileSystem(spark, location)
+
+    def keep_others(folder: str) -> None:
+        files.mkdirs(folder)
+        for place in places.values():
+            files.mkdirs(f"{folder}/{KEPT_PREFIX}{place.replace('/', '-')}")
+
+    publish(spark, location, keep_others, keep_earlier=True)
+    return {load_id: counts.get(load_id, 0) for load_id in sorted(gone)}
 
 
 def write(
@@ -180,19 +243,19 @@ def rows_of_load(spark: SparkSession, location: str, load_id: str) -> dict[str,
     Files that gave no rows are absent.
     """
     own = _segment_name(load_id)
-    names = [n for n in segments(spark, location) if n == own or n.startswith(f"{own}-")]
+    places = [p for n, p in _segment_places(spark, location).items() if n == own or n.startswith(f"{own}-")]
     found: dict[str, int] = {}
-    for name in names:
-        for row in rows_per_source_file(spark, f"{current_generation(spark, location)}/{name}").collect():
+    for place in places:
+        for row in rows_per_source_file(spark, f"{location.rstrip('/')}/{place}").collect():
             file = unquote((row["file_path"] or "").rpartition("/")[2])
             found[file] = found.get(file, 0) + row["table_rows"]
     return found
 
 
 def register_table(spark: SparkSession, name: str, location: str) -> None:
-    """Expose the table's present generation to SQL under ``name``; call it again after a replace."""
+    """Expose the table's present generation to SQL under ``name``; call it again after a replace or a withdrawal."""
     create_table(spark, location)
-    path = FileSystem(spark, location).qualify(current_generation(spark, location))
+    path = FileSystem(spark, location).qualify(_data_path(spark, location))
     quoted = path.replace("\\", "\\\\").replace("'", "\\'")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(

@@ -49,7 +49,7 @@ from voltcensus.plans.ingest import load
 from voltcensus.schema import TABLE_SCHEMA
 from voltcensus.sources.generations import current_generation
 from voltcensus.sources.sinks import write_parquet, write_year_partitions
-from voltcensus.sources.table import SEGMENT_PREFIX, create_table
+from voltcensus.sources.table import create_table, segments_pattern
 
 
 # The fixed schema of the binaryFile source; only ``path`` is ever selected.
@@ -115,7 +115,7 @@ def table_stream(spark: SparkSession, table: str) -> DataFrame:
     """The committed segments of the table's present generation as a stream of rows."""
     create_table(spark, table)
     reader = spark.readStream.schema(TABLE_SCHEMA).option("maxFileAge", "36500d")
-    return reader.parquet(f"{current_generation(spark, table)}/{SEGMENT_PREFIX}*/")
+    return reader.parquet(segments_pattern(spark, table))
 
 
 def _state_location(spark: SparkSession, table: str, checkpoint: str) -> str:
