@@ -15,8 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     larger neighbours, then its smaller ones, at the smallest it knows, until
     every edge points at its component's smallest node. Edges never grow in
     number, minima are aggregated before they are shuffled, and each round is
-    written to the checkpoint folder. Edges with a null end or from a node to
-    itself are ignored.
+    written to the checkpoint folder. The edges of a component's centre may be
+    split over several tasks. Edges with a null end or from a node to itself
+    are ignored.
     """
     stars = materialized(
         edges.filter("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
@@ -34,14 +35,25 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), *folded).first())
 
 
+def _least(edges: DataFrame, node: str, other: str) -> DataFrame:
+    """(``node``, ``least``): the smallest ``other`` that a node has an edge to.
+
+    Spark splits a node with very many edges over several tasks only in joins
+    whose sides are both shuffled for the join. Grouping by a struct sees to
+    that: a result grouped by the node itself would be joined where it lies.
+    """
+    grouped = edges.groupBy(F.struct(node).alias("_of")).agg(F.min(other).alias("least"))
+    return grouped.select(F.col(f"_of.{node}").alias(node), "least")
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.union(edges.select("low", "high")).toDF("node", "next")
-    least = both.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"))
-    return both.join(least, "node").filter("next > node").select(F.col("next").alias("high"), F.col("least").alias("low"))
+    moved = both.join(_least(both, "node", "next"), "node").filter("next > node")
+    return moved.select(F.col("next").alias("high"), F.least("least", "node").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    least = _least(edges, "high", "low")
     joined = edges.join(least, "high")
     moved = joined.filter("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
     return moved.union(least.select("high", F.col("least").alias("low"))).distinct()
