@@ -5,6 +5,9 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+
+from voltcensus.operators import nearby
 from voltcensus.operators.dependencies import column_dependencies
 from voltcensus.operators.name_variants import name_variants
 from voltcensus.operators.nearby import rows_within
@@ -35,6 +38,18 @@ def test_rows_near_the_date_line_the_poles_and_each_other(spark):
     assert got == {text: sum(_metres(p, other) <= 500 for other in points) for text, p in zip(texts, points)}
 
 
+def test_a_crowded_place_is_counted_without_comparing_all_pairs(monkeypatch):
+    compared = []
+    ranges = nearby._ranges
+    monkeypatch.setattr(nearby, "_ranges", lambda *args: (compared.append(len(found[0])) or found for found in ranges(*args)))
+    rng = np.random.default_rng(4)
+    points, weights = rng.uniform(-900, 900, (20_000, 3)) * [0, 1, 1] + [nearby.EARTH_RADIUS, 0, 0], rng.integers(1, 4, 20_000)
+    got = nearby.weight_within(points, weights, points[:500], 500.0)
+    near = ((points[:500, None] - points) ** 2).sum(axis=2) <= 500.0**2
+    assert (got == (near * weights).sum(axis=1)).all()
+    assert sum(compared) < near.sum() / 4
+
+
 def test_names_one_character_apart(spark):
     def apart(a, b):
         if a == b:
