@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED, write_files
+from voltcensus.plans import ingest
 from voltcensus.plans.deliveries import append_backlog, append_days, withdraw_days, withdraw_incomplete
 from voltcensus.sources.table import read_table
 
@@ -56,3 +57,19 @@ def test_days_are_withdrawn_with_their_late_files(spark, tmp_path):
     append_days(spark, [("2025-03-02", [f"{drop}/1.csv", f"{drop}/3.csv"])], table)
     assert withdraw_days(spark, table, "2025-03-02", "2025-03-02") == {"2025-03-02": 10}
     assert [row[3:] for row in append_days(spark, days, table)] == [(10, 10, True), (10, 15, True), (15, 15, True)]
+
+
+def test_many_loads_are_written_in_one_job_up_to_the_first_that_fails(spark, tmp_path, monkeypatch):
+    # The last range is made up for the test: it is out of range, so its file cannot be loaded.
+    fields = SAMPLE_ROWS[0].split(",")
+    fields[10] = "2147483648"
+    files = {f"{n}.csv": SAMPLE_CSV for n in range(5)} | {"5.csv": HEADER + "\n" + ",".join(fields) + "\n", "6.csv": SAMPLE_CSV}
+    drop, table = write_files(tmp_path / "drop", files), str(tmp_path / "table")
+    writes = []
+    stage = ingest.stage_loads
+    monkeypatch.setattr(ingest, "stage_loads", lambda *args: writes.append(args) or stage(*args))
+    assert append_backlog(spark, [f"{drop}/{n}.csv" for n in range(3)], table) == 3 and len(writes) == 1
+    with pytest.raises(Exception, match="OUT_OF_RANGE"):
+        append_backlog(spark, [f"{drop}/{name}" for name in files], table)
+    assert read_table(spark, table).count() == 25
+    assert not [path for path in (tmp_path / "table").iterdir() if path.name.startswith("_staging")]

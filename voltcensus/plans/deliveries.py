@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import in_range, whole_number_text
-from voltcensus.plans.ingest import ingest, load, per_file_check, scan_source, typed_with_source
+from voltcensus.plans.ingest import ingest, load_each, per_file_check, scan_source, typed_with_source
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS
 from voltcensus.sources.csv_files import incomplete_files, read_records
 from voltcensus.sources.table import create_table, load_ids, read_table, rows_of_load, withdraw, write
@@ -80,7 +80,10 @@ def append_backlog(spark: SparkSession, paths: Iterable[str], table: str) -> int
 
     Two files of one name in a backlog are an error, since the second would never be loaded.
     """
-    return sum(load(spark, path, table, load_id=_file_load(name)) is not None for name, path in _by_name(paths).items())
+    create_table(spark, table)
+    known = set(load_ids(spark, table))
+    loads = {_file_load(name): [path] for name, path in _by_name(paths).items() if _file_load(name) not in known}
+    return sum(1 for _ in load_each(spark, loads, table))
 
 
 def withdraw_incomplete(spark: SparkSession, source: str | list[str], table: str) -> dict[str, int]:

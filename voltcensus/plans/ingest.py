@@ -18,10 +18,12 @@ reads one column of the new segment instead of parsing the source again.
 from __future__ import annotations
 
 import logging
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import converts, type_records
@@ -36,7 +38,16 @@ from voltcensus.operators.reconcile import (
 )
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS, SOURCE_FILE_COLUMN
 from voltcensus.sources.csv_files import file_statistics, read_positional, read_records, require_paths, scan_splits
-from voltcensus.sources.table import committed_segment, create_table, read_table, rows_per_source_file, write
+from voltcensus.sources.table import (
+    committed_segment,
+    create_table,
+    discard_staged,
+    publish_load,
+    read_table,
+    rows_per_source_file,
+    stage_loads,
+    write,
+)
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +104,57 @@ def load(spark: SparkSession, source: str | list[str], table: str, *, mode: str
     return write(spark, table, conformed_rows(spark, source, scan), mode, load_id=load_id)
 
 
+# Spark writes a local file's path with one slash or three after its scheme.
+_SCHEME = r"^[^/]*/+"
+
+
+def _place(path: str) -> str:
+    return re.sub(_SCHEME, "/", path)
+
+
+def _place_column(path: str) -> Column:
+    return F.regexp_replace(path, _SCHEME, "/")
+
+
+def load_each(
+    spark: SparkSession, loads: dict[str, list[str]], table: str, *, checked: bool = False
+) -> Iterator[tuple[str, str, DataFrame | None]]:
+    """Append many loads, given as load ids and their source paths, one after the other and each all or nothing.
+
+    Yields each load's id and segment once its rows are visible, before the
+    next one's are; with ``checked`` also the line statistics of its files, as
+    :func:`scan_source` finds them. All loads are read and written in one job,
+    so many small ones cost little more than one large one. If that job fails,
+    the two halves are loaded by themselves: when a load raises, those before
+    it are in the table.
+    """
+    if not loads:
+        return
+    try:
+        paths = list(dict.fromkeys(path for own in loads.values() for path in own))
+        scan = scan_source(spark, paths) if checked else None
+        listed = {path: [_place(file) for file in spark.read.text(require_paths(spark, path)).inputFiles()] for path in paths}
+        owners = [(file, load_id) for load_id, own in loads.items() for path in own for file in listed[path]]
+        owner = F.broadcast(spark.createDataFrame(owners, "_file string, _load string"))
+        rows = conformed_rows(spark, paths, scan).join(owner, _place_column(SOURCE_FILE_COLUMN) == F.col("_file"), "left")
+        known = F.coalesce("_load", F.raise_error(F.concat(F.lit("no load for "), F.col(SOURCE_FILE_COLUMN))).cast("string"))
+        staging = stage_loads(spark, table, rows.withColumn("_load", known), "_load")
+    except Exception:
+        if len(loads) == 1:
+            raise
+        ids = list(loads)
+        for half in (ids[: len(ids) // 2], ids[len(ids) // 2 :]):
+            yield from load_each(spark, {load_id: loads[load_id] for load_id in half}, table, checked=checked)
+        return
+    try:
+        for load_id, own in loads.items():
+            segment = publish_load(spark, table, staging, load_id)
+            files = scan and scan.files.where(_place_column("file_path").isin([file for path in own for file in listed[path]]))
+            yield load_id, segment, files
+    finally:
+        discard_staged(spark, table, staging)
+
+
 def bulk_load(spark: SparkSession, source: str | list[str], table: str, *, sep: str = ",",
               header: bool = True) -> str | None:
     """Strictly append ``source`` to ``table``: columns by position, no junk allowed.
@@ -160,6 +222,14 @@ def per_file_check(spark: SparkSession, files: DataFrame, segment: str | None) -
     return per_file_reconciliation(files, contributed)
 
 
+def check_files(spark: SparkSession, files: DataFrame, segment: str | None) -> Row:
+    """Compare each file's records with its rows in ``segment``; raise on mismatch, else return the totals."""
+    per_file = per_file_check(spark, files, segment).checkpoint()
+    require_files_match(per_file)
+    totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("source_records", "table_rows")]
+    return per_file.agg(*totals, F.lit(True).alias("matches")).first()
+
+
 def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: str = "append",
            by: str = "lines", load_id: str | None = None) -> Row:
     """Create ``table`` if absent, load ``source`` into it, then reconcile.
@@ -185,9 +255,6 @@ def ingest(spark: SparkSession, source: str | list[str], table: str, *, mode: st
     elif by == "records":
         row = check_records(spark, scan.files, table)
     else:
-        per_file = per_file_check(spark, scan.files, segment or committed_segment(spark, table, load_id)).checkpoint()
-        require_files_match(per_file)
-        totals = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("source_records", "table_rows")]
-        row = per_file.agg(*totals, F.lit(True).alias("matches")).first()
+        row = check_files(spark, scan.files, segment or committed_segment(spark, table, load_id))
     log.info("Load reconciled: %s", row.asDict())
     return row

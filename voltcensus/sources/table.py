@@ -34,7 +34,7 @@ import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.schema import COLUMN_TYPES, COLUMNS, SOURCE_FILE_COLUMN, TABLE_DDL, TABLE_SCHEMA
@@ -44,6 +44,7 @@ from voltcensus.sources.generations import current_generation, generation, publi
 SEGMENT_PREFIX = "seg-"
 LOAD_PREFIX = f"{SEGMENT_PREFIX}load-"
 KEPT_PREFIX = "_kept-"
+_LOAD_FOLDER = "load"
 _LOAD_ID = re.compile(r"^[A-Za-z0-9_.-]+$")
 
 
@@ -52,8 +53,8 @@ def _new_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def to_table_columns(df: DataFrame) -> DataFrame:
-    """Bind ``df`` to the table's columns by name, cast them, and add the lineage column.
+def to_table_columns(df: DataFrame, *more: Column) -> DataFrame:
+    """Bind ``df`` to the table's columns by name, cast them, and add the lineage column and any ``more``.
 
     The source-file column is kept when ``df`` has one and NULL otherwise.
     """
@@ -64,6 +65,7 @@ def to_table_columns(df: DataFrame) -> DataFrame:
     return df.select(
         *[F.col(f"`{c}`").cast(COLUMN_TYPES[c]).alias(c) for c in COLUMNS],
         source.cast("string").alias(SOURCE_FILE_COLUMN),
+        *more,
     )
 
 
@@ -156,6 +158,39 @@ def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str
     return target
 
 
+def stage_loads(spark: SparkSession, location: str, rows: DataFrame, load: str) -> str:
+    """Write the rows of many loads in one job, hidden from readers; return the folder for :func:`publish_load`.
+
+    The column ``load`` holds each row's load id.
+    """
+    staging = f"{location.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    try:
+        to_table_columns(rows, F.col(load).alias(_LOAD_FOLDER)).write.option("compression", "snappy").partitionBy(_LOAD_FOLDER).parquet(staging)
+    except BaseException:
+        discard_staged(spark, location, staging)
+        raise
+    return staging
+
+
+def publish_load(spark: SparkSession, location: str, staging: str, load_id: str) -> str:
+    """Make one load of :func:`stage_loads` visible, unless the table has it already; return its segment."""
+    committed = committed_segment(spark, location, load_id)
+    if committed:
+        return committed
+    files, target = FileSystem(spark, location), f"{current_generation(spark, location)}/{_segment_name(load_id)}"
+    staged = f"{staging}/{_LOAD_FOLDER}={load_id}"
+    files.mkdirs(staged)  # a load without rows has no folder yet
+    files.rename(staged, target)
+    return target
+
+
+def discard_staged(spark: SparkSession, location: str, staging: str) -> None:
+    """Remove what is left of a folder that :func:`stage_loads` made in this run."""
+    files = FileSystem(spark, location)
+    if files.exists(staging):
+        files.delete_own(staging)
+
+
 def replace(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str | None = None) -> str | None:
     """Make ``rows`` the table's only rows and return their segment.
 
