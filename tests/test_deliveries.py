@@ -73,3 +73,6 @@ def test_many_loads_are_written_in_one_job_up_to_the_first_that_fails(spark, tmp
         append_backlog(spark, [f"{drop}/{name}" for name in files], table)
     assert read_table(spark, table).count() == 25
     assert not [path for path in (tmp_path / "table").iterdir() if path.name.startswith("_staging")]
+    with pytest.raises(Exception, match="OUT_OF_RANGE"):
+        append_days(spark, [(f"2025-03-0{n + 1}", [f"{drop}/{n}.csv"]) for n in range(4, 7)], str(tmp_path / "days"))
+    assert read_table(spark, str(tmp_path / "days")).count() == 5

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import in_range, whole_number_text
-from voltcensus.plans.ingest import ingest, load_each, per_file_check, scan_source, typed_with_source
+from voltcensus.plans.ingest import check_files, load_each, per_file_check, scan_source, typed_with_source
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS
 from voltcensus.sources.csv_files import incomplete_files, read_records
 from voltcensus.sources.table import create_table, load_ids, read_table, rows_of_load, withdraw, write
@@ -57,16 +57,27 @@ def append_days(spark: SparkSession, days: Iterable[tuple[str, list[str]]], tabl
     stop or because a file came late; the others count with the rows they have.
     """
     create_table(spark, table)
-    done = []
-    for day, paths in days:
-        named, before = _by_name(paths), read_table(spark, table).count()
+    days = [(day, _by_name(paths)) for day, paths in days]
+
+    def missing(day: str, named: dict[str, str]) -> tuple[dict[str, int], dict[str, str]]:
         loaded = rows_of_load(spark, table, f"day-{day}")
-        new = {name: path for name, path in named.items() if name not in loaded}
+        return loaded, {name: path for name, path in named.items() if name not in loaded}
+
+    load_id = lambda day, new: f"day-{day}-{_digest(new)}"
+    wanted = [(day, missing(day, named)[1]) for day, named in days]
+    appends = load_each(spark, {load_id(day, new): list(new.values()) for day, new in wanted if new}, table, checked=True)
+    done, checks, after = [], {}, read_table(spark, table).count()
+    for day, named in days:
+        before, (loaded, new) = after, missing(day, named)
         records, matches = sum(loaded.get(name, 0) for name in named), True
         if new:
-            row = ingest(spark, list(new.values()), table, by="files", load_id=f"day-{day}-{_digest(new)}")
+            while load_id(day, new) not in checks:
+                appended, segment, files = next(appends)
+                checks[appended] = check_files(spark, files, segment)
+            row = checks[load_id(day, new)]
             records, matches = records + row["source_records"], row["matches"]
-        done.append((day, len(named), records, before, read_table(spark, table).count(), matches))
+            after = read_table(spark, table).count()
+        done.append((day, len(named), records, before, after, matches))
     return done
 
 
