@@ -6,6 +6,7 @@ import pytest
 
 from fixtures import HEADER, SAMPLE_CSV, SAMPLE_ROWS, SAMPLE_TYPED, csv_line, write_files
 from voltcensus.operators.reconcile import ReconciliationError
+from voltcensus.plans import ingest as plans_ingest
 from voltcensus.plans.ingest import bulk_load, ingest, load, per_file_check, scan_source
 from voltcensus.schema import COLUMNS as SAMPLE_TYPED_COLUMNS
 from voltcensus.sources.table import read_table
@@ -150,6 +151,17 @@ def test_bulk_load_each_keeps_only_clean_files(spark, tmp_path):
     assert bulk_load_each(spark, source + "/good.csv", table).first()["loaded"]
 
 
+def test_bulk_load_each_leaves_the_records_of_a_file_in_their_tasks(spark, tmp_path, monkeypatch):
+    plans = []
+    write = plans_ingest.write
+    explained = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(plans_ingest, "write", lambda spark, table, rows, mode: plans.append(explained(rows)) or write(spark, table, rows, mode))
+    source = write_files(tmp_path / "in", {"a.csv": SAMPLE_CSV, "b.csv": SAMPLE_CSV})
+    plans_ingest.bulk_load_each(spark, source, str(tmp_path / "table"))
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "hashpartitioning" not in plans[0]
+    assert read_table(spark, str(tmp_path / "table")).count() == 10
+
+
 def test_second_append_passes_its_own_check(spark, tmp_path):
     source = write_files(tmp_path / "in", {"a.csv": SAMPLE_CSV, "b.csv": SAMPLE_CSV})
     table = str(tmp_path / "table")

@@ -30,7 +30,7 @@ def ingest_each(spark: SparkSession, source: str | list[str], table: str) -> Dat
     for column in INTEGER_COLUMNS:
         fits = fits & in_range(F.col(column), COLUMN_TYPES[column])
     sound = records.groupBy("file_path").agg(F.bool_and(fits).alias("sound")).where("sound").checkpoint()
-    segment = write(spark, table, typed_with_source(records.join(sound, "file_path", "left_semi")))
+    segment = write(spark, table, typed_with_source(records.join(F.broadcast(sound), "file_path", "left_semi")))
     return per_file_check(spark, scan.files, segment).select("file_name", "source_rows", "table_rows", "matches")
 
 

@@ -190,7 +190,8 @@ def bulk_load_each(spark: SparkSession, source: str | list[str], table: str, *,
     for column in INTEGER_COLUMNS:
         clean_row = clean_row & converts(F.col(column), COLUMN_TYPES[column])
     verdict = raw.groupBy("file_path").agg(F.bool_and(clean_row).alias("loaded")).checkpoint()
-    clean = raw.join(verdict.where("loaded"), "file_path", "left_semi")
+    # One row per file goes to every task; a join by key would put each file's records into one.
+    clean = raw.join(F.broadcast(verdict.where("loaded")), "file_path", "left_semi")
     write(spark, table, typed_with_source(clean, strict=True), "append")
     rejected = verdict.where("not loaded")
     names = [unquote(r["file_path"].rpartition("/")[2]) for r in rejected.orderBy("file_path").take(NAMED_FILES)]
