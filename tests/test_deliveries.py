@@ -76,3 +76,15 @@ def test_many_loads_are_written_in_one_job_up_to_the_first_that_fails(spark, tmp
     with pytest.raises(Exception, match="OUT_OF_RANGE"):
         append_days(spark, [(f"2025-03-0{n + 1}", [f"{drop}/{n}.csv"]) for n in range(4, 7)], str(tmp_path / "days"))
     assert read_table(spark, str(tmp_path / "days")).count() == 5
+
+
+def test_more_days_take_no_more_jobs(spark, tmp_path):
+    drop = write_files(tmp_path / "drop", {f"{n}.csv": SAMPLE_CSV for n in range(8)})
+    days = [(f"2025-03-0{n + 1}", [f"{drop}/{n}.csv"]) for n in range(8)]
+    jobs = {}
+    for some in (2, 8):
+        spark.sparkContext.setJobGroup(f"append {some} days", "")
+        assert [row[3:] for row in append_days(spark, days[:some], str(tmp_path / f"table-{some}"))] == [(5 * n, 5 * n + 5, True) for n in range(some)]
+        jobs[some] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"append {some} days"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[8] <= jobs[2]

@@ -14,6 +14,8 @@ stacked and folded (never a join), so only two numbers reach the driver when
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -89,13 +91,17 @@ def per_file_reconciliation(files: DataFrame, loaded: DataFrame) -> DataFrame:
 
 def require_files_match(per_file: DataFrame) -> None:
     """Raise naming the first file whose records and loaded rows differ."""
-    bad = per_file.where(F.col("source_records") != F.col("table_rows")).orderBy("file_name").limit(1).collect()
-    if bad:
-        row = bad[0]
-        raise ReconciliationError(
-            f"the table does not hold what {row['file_name']} does: source_records = {row['source_records']}, "
-            f"table_rows = {row['table_rows']}"
-        )
+    require_rows_match(per_file.where(F.col("source_records") != F.col("table_rows")).orderBy("file_name").limit(1).collect())
+
+
+def require_rows_match(per_file: Iterable[Row]) -> None:
+    """Raise naming the first of the files in ``per_file`` whose records and loaded rows differ."""
+    for row in per_file:
+        if row["source_records"] != row["table_rows"]:
+            raise ReconciliationError(
+                f"the table does not hold what {row['file_name']} does: source_records = {row['source_records']}, "
+                f"table_rows = {row['table_rows']}"
+            )
 
 
 def line_record_audit(files: DataFrame) -> DataFrame:

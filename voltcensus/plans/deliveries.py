@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltcensus.functions.conform import in_range, whole_number_text
-from voltcensus.plans.ingest import check_files, load_each, per_file_check, scan_source, typed_with_source
+from voltcensus.operators.reconcile import ReconciliationError, require_rows_match
+from voltcensus.plans.ingest import load_each, per_file_check, scan_source, typed_with_source
 from voltcensus.schema import COLUMN_TYPES, INTEGER_COLUMNS
 from voltcensus.sources.csv_files import incomplete_files, read_records
-from voltcensus.sources.table import create_table, load_ids, read_table, rows_of_load, withdraw, write
+from voltcensus.sources.table import create_table, load_ids, read_table, rows_of_loads, withdraw, write
 
 
 def ingest_each(spark: SparkSession, source: str | list[str], table: str) -> DataFrame:
@@ -58,26 +59,27 @@ def append_days(spark: SparkSession, days: Iterable[tuple[str, list[str]]], tabl
     """
     create_table(spark, table)
     days = [(day, _by_name(paths)) for day, paths in days]
-
-    def missing(day: str, named: dict[str, str]) -> tuple[dict[str, int], dict[str, str]]:
-        loaded = rows_of_load(spark, table, f"day-{day}")
-        return loaded, {name: path for name, path in named.items() if name not in loaded}
-
+    loaded = rows_of_loads(spark, table, [f"day-{day}" for day, _ in days])
+    missing = lambda day, named: {name: path for name, path in named.items() if name not in loaded[f"day-{day}"]}
     load_id = lambda day, new: f"day-{day}-{_digest(new)}"
-    wanted = [(day, missing(day, named)[1]) for day, named in days]
+    wanted = [(day, missing(day, named)) for day, named in days]
     appends = load_each(spark, {load_id(day, new): list(new.values()) for day, new in wanted if new}, table, checked=True)
     done, checks, after = [], {}, read_table(spark, table).count()
     for day, named in days:
-        before, (loaded, new) = after, missing(day, named)
-        records, matches = sum(loaded.get(name, 0) for name in named), True
+        before, new, own = after, missing(day, named), loaded[f"day-{day}"]
+        records = sum(own.get(name, 0) for name in named)
         if new:
             while load_id(day, new) not in checks:
-                appended, segment, files = next(appends)
-                checks[appended] = check_files(spark, files, segment)
-            row = checks[load_id(day, new)]
-            records, matches = records + row["source_records"], row["matches"]
-            after = read_table(spark, table).count()
-        done.append((day, len(named), records, before, after, matches))
+                appended, _, files = next(appends)
+                require_rows_match(files)
+                checks[appended] = files
+            added = {row["file_name"]: row["table_rows"] for row in checks[load_id(day, new)]}
+            records, after = records + sum(added.values()), before + sum(added.values())
+            own.update({name: rows for name, rows in added.items() if rows})
+        done.append((day, len(named), records, before, after, True))
+    held = read_table(spark, table).count()
+    if held != after:
+        raise ReconciliationError(f"the table does not hold what its loads added: expected rows = {after}, table_rows = {held}")
     return done
 
 

@@ -42,10 +42,11 @@ from voltcensus.sources.table import (
     committed_segment,
     create_table,
     discard_staged,
-    publish_load,
+    publish_loads,
     read_table,
     rows_per_source_file,
     stage_loads,
+    staged_rows,
     write,
 )
 
@@ -116,15 +117,23 @@ def _place_column(path: str) -> Column:
     return F.regexp_replace(path, _SCHEME, "/")
 
 
+def _listed_files(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """The places of the files that each path stands for: itself, or those of a folder or pattern."""
+    files = lambda some: [_place(file) for file in spark.read.text(require_paths(spark, some)).inputFiles()]
+    single = {unquote(file): file for file in files(paths)}
+    return {path: [single[_place(path)]] if _place(path) in single else files(path) for path in paths}
+
+
 def load_each(
     spark: SparkSession, loads: dict[str, list[str]], table: str, *, checked: bool = False
-) -> Iterator[tuple[str, str, DataFrame | None]]:
+) -> Iterator[tuple[str, str, list[Row]]]:
     """Append many loads, given as load ids and their source paths, one after the other and each all or nothing.
 
     Yields each load's id and segment once its rows are visible, before the
-    next one's are; with ``checked`` also the line statistics of its files, as
-    :func:`scan_source` finds them. All loads are read and written in one job,
-    so many small ones cost little more than one large one. If that job fails,
+    next one's are; with ``checked`` also ``file_name``, ``source_records`` and
+    ``table_rows`` of each of its files, counted from the rows as written. All
+    loads are read, written and counted together, so many small ones cost little
+    more than one large one. If the job that writes them fails,
     the two halves are loaded by themselves: when a load raises, those before
     it are in the table.
     """
@@ -133,7 +142,7 @@ def load_each(
     try:
         paths = list(dict.fromkeys(path for own in loads.values() for path in own))
         scan = scan_source(spark, paths) if checked else None
-        listed = {path: [_place(file) for file in spark.read.text(require_paths(spark, path)).inputFiles()] for path in paths}
+        listed = _listed_files(spark, paths)
         owners = [(file, load_id) for load_id, own in loads.items() for path in own for file in listed[path]]
         owner = F.broadcast(spark.createDataFrame(owners, "_file string, _load string"))
         rows = conformed_rows(spark, paths, scan).join(owner, _place_column(SOURCE_FILE_COLUMN) == F.col("_file"), "left")
@@ -147,10 +156,16 @@ def load_each(
             yield from load_each(spark, {load_id: loads[load_id] for load_id in half}, table, checked=checked)
         return
     try:
-        for load_id, own in loads.items():
-            segment = publish_load(spark, table, staging, load_id)
-            files = scan and scan.files.where(_place_column("file_path").isin([file for path in own for file in listed[path]]))
-            yield load_id, segment, files
+        counted: dict[str, list[Row]] = {load_id: [] for load_id in loads}
+        if scan:
+            files = scan.files.join(owner, _place_column("file_path") == F.col("_file")).withColumnRenamed("_load", "load")
+            found = files.join(staged_rows(spark, table, staging, loads), ["load", "file_path"], "left").select(
+                "load", "file_name", F.col("records").alias("source_records"), F.coalesce("table_rows", F.lit(0)).alias("table_rows")
+            )
+            for row in found.orderBy("file_name").collect():  # one short row for each of the given files
+                counted[row["load"]].append(row)
+        for load_id, segment in publish_loads(spark, table, staging, loads):
+            yield load_id, segment, counted[load_id]
     finally:
         discard_staged(spark, table, staging)
 

@@ -31,7 +31,7 @@ from __future__ import annotations
 import datetime as _dt
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,7 +159,7 @@ def append(spark: SparkSession, location: str, rows: DataFrame, *, load_id: str
 
 
 def stage_loads(spark: SparkSession, location: str, rows: DataFrame, load: str) -> str:
-    """Write the rows of many loads in one job, hidden from readers; return the folder for :func:`publish_load`.
+    """Write the rows of many loads in one job, hidden from readers; return the folder for :func:`publish_loads`.
 
     The column ``load`` holds each row's load id.
     """
@@ -172,16 +172,30 @@ def stage_loads(spark: SparkSession, location: str, rows: DataFrame, load: str)
     return staging
 
 
-def publish_load(spark: SparkSession, location: str, staging: str, load_id: str) -> str:
-    """Make one load of :func:`stage_loads` visible, unless the table has it already; return its segment."""
-    committed = committed_segment(spark, location, load_id)
-    if committed:
-        return committed
-    files, target = FileSystem(spark, location), f"{current_generation(spark, location)}/{_segment_name(load_id)}"
-    staged = f"{staging}/{_LOAD_FOLDER}={load_id}"
-    files.mkdirs(staged)  # a load without rows has no folder yet
-    files.rename(staged, target)
-    return target
+def publish_loads(spark: SparkSession, location: str, staging: str, ids: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Make the loads of :func:`stage_loads` visible one by one, but for those that the table has; yield each id and segment.
+
+    The table's segments are listed once for each generation, not for each load.
+    """
+    files, root, listed, places = FileSystem(spark, location), location.rstrip("/"), None, {}
+    for load_id in ids:
+        current, segment = current_generation(spark, location), _segment_name(load_id)
+        if current != listed:
+            listed, places = current, _segment_places(spark, location)
+        if segment not in places:
+            staged = f"{staging}/{_LOAD_FOLDER}={load_id}"
+            files.mkdirs(staged)  # a load without rows has no folder yet
+            files.rename(staged, f"{current}/{segment}")
+            places[segment] = f"{current.rpartition('/')[2]}/{segment}"
+        yield load_id, f"{root}/{places[segment]}"
+
+
+def staged_rows(spark: SparkSession, location: str, staging: str, ids: Iterable[str]) -> DataFrame:
+    """``load``, ``file_path`` and ``table_rows``: what each load adds with :func:`publish_loads`, or has in the table already."""
+    places = _segment_places(spark, location)
+    committed = {load_id: places[_segment_name(load_id)] for load_id in ids if _segment_name(load_id) in places}
+    rows = _rows_by_load(spark, [staging]).where(~F.col("load").isin(list(committed)))
+    return rows.union(_rows_by_load(spark, [f"{location.rstrip('/')}/{place}" for place in committed.values()])) if committed else rows
 
 
 def discard_staged(spark: SparkSession, location: str, staging: str) -> None:
@@ -272,18 +286,34 @@ def rows_per_source_file(spark: SparkSession, segment: str) -> DataFrame:
     )
 
 
-def rows_of_load(spark: SparkSession, location: str, load_id: str) -> dict[str, int]:
-    """File name to rows for the files of ``load_id`` and of loads named after it with a hyphen, such as ``<load_id>-2``.
+def _rows_by_load(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """``load``, ``file_path`` and ``table_rows`` for the loads in ``folders``, committed or staged.
+
+    Reads only the lineage column.
+    """
+    load = F.regexp_extract("_metadata.file_path", f".*/(?:{LOAD_PREFIX}|{_LOAD_FOLDER}=)([^/]+)/", 1)
+    rows = spark.read.schema(f"{SOURCE_FILE_COLUMN} string").option("recursiveFileLookup", "true").parquet(*folders)
+    return rows.groupBy(load.alias("load"), F.col(SOURCE_FILE_COLUMN).alias("file_path")).agg(F.count(F.lit(1)).alias("table_rows"))
+
+
+def rows_of_loads(spark: SparkSession, location: str, ids: Iterable[str]) -> dict[str, dict[str, int]]:
+    """File name to rows for each of ``ids``, with the loads named after it with a hyphen, such as ``<load_id>-2``.
 
-    Files that gave no rows are absent.
+    Files that gave no rows are absent. All loads are counted in one job.
     """
-    own = _segment_name(load_id)
-    places = [p for n, p in _segment_places(spark, location).items() if n == own or n.startswith(f"{own}-")]
-    found: dict[str, int] = {}
-    for place in places:
-        for row in rows_per_source_file(spark, f"{location.rstrip('/')}/{place}").collect():
-            file = unquote((row["file_path"] or "").rpartition("/")[2])
-            found[file] = found.get(file, 0) + row["table_rows"]
+    found: dict[str, dict[str, int]] = {load_id: {} for load_id in ids}
+    owners, folders = {}, []
+    for name, place in _segment_places(spark, location).items():
+        load = name.removeprefix(LOAD_PREFIX)
+        ends = [*(m.start() for m in re.finditer("-", load)), len(load)]
+        own = [load[:end] for end in ends if load[:end] in found] if name.startswith(LOAD_PREFIX) else []
+        if own:
+            owners[load] = own
+            folders.append(f"{location.rstrip('/')}/{place}")
+    for row in _rows_by_load(spark, folders).collect() if folders else []:
+        file = unquote((row["file_path"] or "").rpartition("/")[2])
+        for load_id in owners[row["load"]]:
+            found[load_id][file] = found[load_id].get(file, 0) + row["table_rows"]
     return found
 
 
