@@ -38,7 +38,11 @@ class FileSystem:
         """Names of the entries directly under ``path``; empty if it is absent."""
         if not self.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(path)))
+        # One text holds all paths, since every call into the JVM takes its time; no path holds a NUL.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._fs.listStatus(self._path(path)))
+        each = self._jvm.org.apache.commons.collections4.IteratorUtils.getIterator(paths)
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.join(each, "\0")
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0")) if joined else []
 
     def rename(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, failing if the target exists."""
