@@ -342,3 +342,12 @@ def test_lines_are_counted_without_python(spark, delivered, capsys):
     assert got == {name: brute_force_stats(text.encode())["lines"] for name, text in FILES.items()}
     counts.explain()
     assert "Arrow" not in capsys.readouterr().out
+
+
+def test_filters_on_parsed_columns_do_not_parse_records_again(spark, tmp_path):
+    from voltcensus.functions.conform import type_records
+
+    source = write_files(tmp_path / "drop", {"all.csv": SAMPLE_CSV})
+    rows = type_records(read_records(spark, source)).where("DOL_Vehicle_ID is not null")
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
+    assert rows.count() == 4

@@ -373,8 +373,9 @@ def _parsed(records: DataFrame, width: int, sep: str) -> DataFrame:
     schema = ", ".join(f"_c{i} string" for i in range(max(width, 1)))
     options = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxCharsPerColumn": "-1"}
     options["inputBufferSize"] = "4096"  # allocated for every record, and a million characters unless set
-    fields = records.select("file_path", "places", F.from_csv("record", F.lit(schema), options).alias("_fields"))
-    listed: Column = F.array(*[F.col(f"_fields._c{i}") for i in range(max(width, 1))])
+    # As a table function the parser runs once for each record; a filter on parsed columns would repeat an expression.
+    fields = records.select("file_path", "places", F.inline(F.array(F.from_csv("record", F.lit(schema), options))))
+    listed: Column = F.array(*[F.col(f"_c{i}") for i in range(max(width, 1))])
     rows = fields.select("file_path", "places", listed.alias("_values"))
     return rows.select("file_path", *[F.get("_values", F.get("places", F.lit(i))).alias(c) for i, c in enumerate(COLUMNS)])
 
