@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 
+from fixtures import typed_row
 from voltcensus.operators import nearby
 from voltcensus.operators.dependencies import column_dependencies
 from voltcensus.operators.name_variants import name_variants
@@ -118,3 +119,12 @@ def test_records_find_their_vehicle_after_a_move(spark):
     got = find_vehicles(table(asked), table([*known, *twins, dict.fromkeys(TABLE_SCHEMA.names) | {"DOL_Vehicle_ID": 99}]))
     assert got.columns == TABLE_SCHEMA.names
     assert sorted((r.DOL_Vehicle_ID for r in got.collect()), key=str) == [0, 1, 3, 3, None, None, None, None]
+
+
+def test_vehicle_keys_are_shuffled_as_numbers_and_never_mixed(spark):
+    from voltcensus.plans.linkage import KEYS, _key
+
+    empty = spark.createDataFrame([typed_row(VIN="CAR0000001")], TABLE_SCHEMA)
+    keys = empty.select(*[_key(n).alias(str(n)) for n in range(len(KEYS))])
+    assert {kind for _, kind in keys.dtypes} == {"bigint"}
+    assert len(set(keys.first())) == len(KEYS)  # keys of equal texts but other fields differ

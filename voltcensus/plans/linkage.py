@@ -33,10 +33,10 @@ KEYS = (
 )
 
 
-def _key(fields: tuple[str, ...]) -> Column:
-    """A short text that is equal for records equal in VIN and ``fields``, NULL included."""
-    texts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("VIN", *fields)]
-    return F.md5(F.concat_ws("\x1f", *texts))
+def _key(nth: int) -> Column:
+    """64 bits of hash that are equal for records equal in VIN and the fields of the ``nth`` key, NULL included."""
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("VIN", *KEYS[nth])]
+    return F.xxhash64(F.concat_ws("\x1f", F.lit(str(nth)), *texts))
 
 
 def find_vehicles(records: DataFrame, known: DataFrame) -> DataFrame:
@@ -46,15 +46,15 @@ def find_vehicles(records: DataFrame, known: DataFrame) -> DataFrame:
     get equal ids. A record without a VIN, or without anything but a VIN, is not
     taken for any vehicle, and an id that ``records`` has already is not used.
     """
-    keys = F.array(*[F.struct(F.lit(n).alias("nth"), _key(fields).alias("key")) for n, fields in enumerate(KEYS)])
+    keys = F.array(*[_key(n) for n in range(len(KEYS))])
     listed = known.where(F.col(VEHICLE).isNotNull() & F.col("VIN").isNotNull()).select(VEHICLE, F.explode(keys).alias("_k"))
     vehicles = listed.groupBy("_k").agg(F.min(VEHICLE).alias("_low"), F.max(VEHICLE).alias("_high"))
 
     described = F.coalesce(*[F.col(c).cast("string") for c in (*PLACE, *CAR)]).isNotNull() & F.col("VIN").isNotNull()
     texts = records.select(*[c for c in COLUMNS if c != VEHICLE]).where(described).distinct()
-    asked = texts.select(_key(KEYS[0]).alias("_record"), F.explode(keys).alias("_k"))
+    asked = texts.select(_key(0).alias("_record"), F.posexplode(keys).alias("_nth", "_k"))
     decided = asked.join(vehicles, "_k").groupBy("_record").agg(
-        F.min_by(F.when(F.col("_low") == F.col("_high"), F.col("_low")), F.col("_k.nth")).alias("_vehicle")
+        F.min_by(F.when(F.col("_low") == F.col("_high"), F.col("_low")), F.col("_nth")).alias("_vehicle")
     )
-    found = records.withColumn("_own", _key(KEYS[0])).join(decided, F.col("_own") == F.col("_record"), "left")
+    found = records.withColumn("_own", _key(0)).join(decided, F.col("_own") == F.col("_record"), "left")
     return found.select(*[F.col("_vehicle").alias(VEHICLE) if c == VEHICLE else F.col(c) for c in records.columns])
