@@ -105,3 +105,23 @@ def test_aggregates_start_afresh_after_a_replace(spark, tmp_path):
             start(spark, table, str(tmp_path / name), str(tmp_path / f"{name}-ckpt"), state_partitions=2).awaitTermination()
         assert read_parquet(spark, str(tmp_path / "city")).selectExpr("sum(num_electric_cars)").first()[0] == rows
         assert read_year_partitions(spark, str(tmp_path / "years")).selectExpr("sum(num_cars)").first()[0] == dated
+
+
+def test_arrived_files_are_read_together_and_shown_a_few_at_a_time(spark, tmp_path):
+    import os
+
+    from voltcensus.sources.table import load_ids, withdraw
+
+    watch, table, checkpoint = str(tmp_path / "drop"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    write_files(watch, {f"{n}.csv": SAMPLE_CSV for n in range(5)})
+    start_ingest(spark, watch, table, checkpoint, max_files_per_batch=2).awaitTermination()
+    loads = load_ids(spark, table)
+    commits = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+    assert (len(loads), commits) == (3, ["0"])
+    # As after a stop between two of the loads: the restart adds only the one that is missing.
+    assert withdraw(spark, table, [loads[1]]) == {loads[1]: 10}
+    for name in ("0", ".0.crc"):
+        os.remove(os.path.join(checkpoint, "commits", name))
+    start_ingest(spark, watch, table, checkpoint, max_files_per_batch=2).awaitTermination()
+    assert sorted(load_ids(spark, table)) == sorted(loads)
+    assert read_table(spark, table).count() == 25

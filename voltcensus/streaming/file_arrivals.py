@@ -4,12 +4,14 @@ Two kinds of streaming query, chained through the typed table:
 
 * :func:`start_ingest` watches a drop folder. The stream lists new files
   (``binaryFile`` with only the path selected, so file contents are not read
-  by the listing) and each micro-batch loads its files with the batch loader
-  (:func:`voltcensus.plans.ingest.load`), each bound by its own header, into
-  a table segment named after the stream and the batch. The checkpoint records
-  which files each batch holds, and a batch that is replayed after a restart
-  finds its segment already committed and skips it: every file is loaded
-  exactly once, and a file's rows become visible together. Late files load
+  by the listing). Each micro-batch takes the files that have arrived and loads
+  them, each bound by its own header, with the batch loader
+  (:func:`voltcensus.plans.ingest.load_each`): all are read and written in one
+  job and then become visible a few files at a time, in table segments named
+  after the stream and the batch. The checkpoint records which files each batch
+  holds, and a batch that is replayed after a restart skips the segments that
+  are already committed: every file is loaded exactly once, and a file's rows
+  become visible together. Late files load
   like any other, however old; nothing is dropped for lateness. For that the
   source remembers every file it has seen, about 200 bytes each; move loaded
   files out of the folder and start a new checkpoint when they are many millions.
@@ -45,16 +47,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltcensus.operators.frequency import pick_best
-from voltcensus.plans.ingest import load
+from voltcensus.plans.ingest import load_each
 from voltcensus.schema import TABLE_SCHEMA
 from voltcensus.sources.generations import current_generation
 from voltcensus.sources.sinks import write_parquet, write_year_partitions
-from voltcensus.sources.table import create_table, segments_pattern
+from voltcensus.sources.table import create_table, load_ids, segments_pattern
 
 
-# The fixed schema of the binaryFile source; only ``path`` is ever selected.
+# The fixed schema of the binaryFile source; ``content`` is never selected.
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# How many arrived files a micro-batch reads at most; their names pass through the driver.
+FILES_PER_TRIGGER = 10_000
+
 
 def with_trigger(writer, trigger: dict | None):
     """``writer`` with ``trigger``, by default processing what is there and then stopping."""
@@ -71,6 +76,8 @@ def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: st
                  trigger: dict | None = None) -> StreamingQuery:
     """Load every file that appears in ``watch_dir`` into ``table``, once.
 
+    At most ``max_files_per_batch`` files become visible together, in the order
+    of their arrival; reading them is one job for up to ``FILES_PER_TRIGGER``.
     ``name_filter`` (such as ``*.csv``) leaves other files alone. Several
     streams may feed one table, each with its own checkpoint, as long as they
     do not write at the same time.
@@ -78,18 +85,24 @@ def start_ingest(spark: SparkSession, watch_dir: str, table: str, checkpoint: st
     create_table(spark, table)
     reader = (
         spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-        .option("maxFileAge", "36500d").option("maxFilesPerTrigger", max_files_per_batch)
+        .option("maxFileAge", "36500d").option("maxFilesPerTrigger", max(FILES_PER_TRIGGER, max_files_per_batch))
     )
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    arrivals = reader.load(watch_dir).select("path")
+    arrivals = reader.load(watch_dir).select("modificationTime", "path")
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r["path"] for r in batch.collect())
+        # The listing may name a file more than once.
+        paths = [r["path"] for r in sorted(set(batch.collect()))]
         if paths:
             session = batch.sparkSession
-            stream = stream_id(session, checkpoint)
-            load(session, paths, table, mode="append", load_id=f"stream-{stream}-batch-{batch_id:012d}")
+            first = f"stream-{stream_id(session, checkpoint)}-batch-{batch_id:012d}"
+            groups = [paths[i : i + max_files_per_batch] for i in range(0, len(paths), max_files_per_batch)]
+            loads = {f"{first}-{n}" if n > 1 else first: group for n, group in enumerate(groups, 1)}
+            for committed in loads.keys() & set(load_ids(session, table)):
+                del loads[committed]
+            for _ in load_each(session, loads, table):
+                pass  # each load is visible by now
 
     writer = arrivals.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
