@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
+from collections import Counter
 
 import numpy as np
 
 from fixtures import typed_row
-from voltcensus.operators import nearby
+from voltcensus.operators import dependencies, nearby
 from voltcensus.operators.dependencies import column_dependencies
 from voltcensus.operators.name_variants import name_variants
 from voltcensus.operators.nearby import rows_within
@@ -16,6 +18,8 @@ from voltcensus.operators.percentiles import percentiles
 from voltcensus.plans.distinct_vehicles import distinct_by_period, store_summaries
 from voltcensus.plans.linkage import find_vehicles
 from voltcensus.schema import TABLE_SCHEMA
+from voltcensus.session import shared_root
+from voltcensus.sources.fs import FileSystem
 
 from fixtures import SAMPLE_TYPED
 
@@ -96,6 +100,26 @@ def test_planted_rules_and_their_exceptions(spark):
     assert sorted(tuple(r) for r in nothing.collect()) == [("city", "code", 0, 0, 0), ("code", "city", 0, 0, 0)]
 
 
+def test_rules_between_rare_and_common_values_store_no_pairs(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "COMMON_VALUES", 20)  # common: more than 20 of these 400 rows
+    rng, columns = random.Random(5), ["id", "place", "make", "kind"]
+    pick = lambda n: rng.choice([None, 0, 1, rng.randrange(n)])
+    rows = [(i if i % 9 else None, rng.randrange(150), pick(60), pick(3)) for i in range(380)]
+    rows += rng.choices(rows, k=20)
+    root = shared_root(spark)
+    before = FileSystem(spark, root).list_names(root)
+    found = column_dependencies(spark.createDataFrame(rows, "id int, place int, make int, kind int"), columns)
+    got = {(r.determinant, r.dependent): tuple(r)[2:] for r in found.collect()}
+    assert FileSystem(spark, root).list_names(root) == before
+    for (i, one), (j, other) in itertools.permutations(enumerate(columns), 2):
+        most = {}
+        for (value, _), n in Counter((r[i], r[j]) for r in rows if r[i] is not None).items():
+            most[value] = max(n, most.get(value, 0))
+        held = sum(r[i] is not None for r in rows)
+        assert got.pop((one, other)) == (held, len(most), held - sum(most.values())), (one, other)
+    assert not got
+
+
 def test_periods_from_stored_summaries(spark, tmp_path):
     path = str(tmp_path / "summaries")
     rows = [("m1", i) for i in range(3000)] + [("m2", i) for i in range(2000, 4000)] * 2 + [("m3", None)]
